@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import flows, geometry, profile, route_plan, routes, stations, travel_time
+from spokes.operators import flows, geometry, isochrones, profile, route_plan, routes, stations, travel_time
 from spokes.operators import trips as trip_ops
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
 
@@ -301,3 +301,38 @@ def route_cache_upsert_table(spark: SparkSession, data_dir: str, force: bool = F
 
 def trip_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_ops.trip_rejects(read_trips(spark, data_dir), read_trip_files(spark, data_dir))
+
+
+# ---- isochrones ----------------------------------------------------------
+
+def _isochrone_inputs(spark: SparkSession, data_dir: str):
+    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
+    st = travel_time.isochrone_stations(kept)
+    matrix = travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
+                                            travel_time.median_speed(kept))
+    return st, matrix
+
+
+def station_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
+    return isochrones.station_triangulation(travel_time.isochrone_stations(kept))
+
+
+def travel_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    st, matrix = _isochrone_inputs(spark, data_dir)
+    return isochrones.travel_time_grid(matrix, st)
+
+
+def isochrone_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    st, matrix = _isochrone_inputs(spark, data_dir)
+    return isochrones.isochrone_polygons(isochrones.travel_time_grid(matrix, st))
+
+
+def isochrone_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return isochrones.isochrone_bands(isochrone_polygons(spark, data_dir))
+
+
+def isochrones_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    st, matrix = _isochrone_inputs(spark, data_dir)
+    polygons = isochrones.isochrone_polygons(isochrones.travel_time_grid(matrix, st))
+    return isochrones.isochrones_by_station(polygons, st)

@@ -1,0 +1,29 @@
+"""Streaming jobs over a data folder, drained to completion.
+
+Each reads the folder's trip Parquet files as a file stream, runs until all
+present input is consumed and returns the current result.  Pass ``out_dir``
+to keep the result and checkpoint between runs; a rerun then only processes
+files that arrived since.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokes.streaming import jobs
+
+
+def monthly_duration_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.monthly_duration_stream(spark, data_dir, out_dir)
+
+
+def route_pair_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.route_pair_counts_stream(spark, data_dir, out_dir)
+
+
+def station_hourly_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.station_hourly_counts_stream(spark, data_dir, out_dir)
+
+
+def trips_ingest_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.ingest_incremental(spark, data_dir, data_dir, out_dir)
