@@ -13,6 +13,6 @@ FROM (SELECT list_filter([
         CASE WHEN start_station_latitude IS NULL THEN 'start_station_latitude' END,
         CASE WHEN start_station_longitude IS NULL THEN 'start_station_longitude' END,
         CASE WHEN start_station_name IS NULL THEN 'start_station_name' END,
-        CASE WHEN started_at IS NULL THEN 'started_at' END], x -> x IS NOT NULL) AS null_columns
+        CASE WHEN started_at IS NULL THEN 'started_at' END], lambda x: x IS NOT NULL) AS null_columns
       FROM trips)
 GROUP BY null_columns

@@ -19,7 +19,7 @@ WITH t AS (
            CASE WHEN d IS NULL THEN 'no_destination' END,
            CASE WHEN duration IS NULL THEN 'no_duration' END,
            CASE WHEN o IS NULL THEN 'no_origin' END,
-           CASE WHEN o IS NOT NULL AND o = d THEN 'round_trip' END], x -> x IS NOT NULL) AS reasons
+           CASE WHEN o IS NOT NULL AND o = d THEN 'round_trip' END], lambda x: x IS NOT NULL) AS reasons
   FROM t
 )
 SELECT file_path, rec_index, reasons FROM r WHERE len(reasons) > 0
