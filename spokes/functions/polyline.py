@@ -9,6 +9,11 @@ longitude, in units of 1e-5 degree.
 final characters of a value (codes 63 to 94), so one value is the pattern
 ``[_-~]*[?-^]``.  A polyline is well formed when it is a whole sequence of such
 values and holds an even number of them.
+
+Decoding one value is an unrolled sum over at most ``MAX_GROUPS`` characters
+(enough for any 64-bit value), so it compiles into whole-stage code instead of
+running an interpreted lambda per character.  A value needing more groups
+cannot be represented and makes its polyline malformed.
 """
 
 from __future__ import annotations
@@ -21,61 +26,52 @@ from spokes.functions.columns import as_col
 VALUE_PATTERN = "[_-~]*[?-^]"
 WHOLE_PATTERN = "^(?:[_-~]*[?-^])+$"
 PRECISION = 1e5
+# 13 groups of 5 bits cover every 64-bit value.
+MAX_GROUPS = 13
 
 
-def _chunk_value(chunk: Column) -> Column:
-    """Unsigned integer carried by one value's characters."""
-    positions = F.sequence(F.lit(0), F.length(chunk) - 1)
-    return F.aggregate(
-        positions,
-        F.lit(0).cast("bigint"),
-        lambda acc, i: acc + F.call_function(
-            "shiftleft",
-            ((F.ascii(chunk.substr(i + 1, F.lit(1))) - 63).bitwiseAND(31)).cast("bigint"),
-            i * 5,
-        ),
-    )
-
-
-def _unzigzag(n: Column) -> Column:
-    return F.when(n.bitwiseAND(1) == 1, -(F.shiftright(n, 1) + 1)).otherwise(F.shiftright(n, 1))
-
+def value_chunks(poly: str | Column) -> Column:
+    """The encoded values of a polyline as text chunks, or null when malformed.
 
-def polyline_deltas(poly: str | Column) -> Column:
-    """``array<struct<dlat: bigint, dlon: bigint>>`` of vertex deltas, or null.
-
-    Null when the text is null, empty, ends inside a value, contains a
-    character outside the alphabet, or leaves a latitude without longitude.
+    Malformed: null or empty text, a character outside the alphabet, text
+    ending inside a value, an odd number of values (a latitude without its
+    longitude), or a value longer than ``MAX_GROUPS`` characters.
     """
     p = as_col(poly)
-    values = F.transform(F.regexp_extract_all(p, F.lit(VALUE_PATTERN), 0),
-                         lambda ch: _unzigzag(_chunk_value(ch)))
-    pairs = F.transform(
-        F.sequence(F.lit(0), (F.size(values) / 2).cast("int") - 1),
-        lambda i: F.struct(F.try_element_at(values, i * 2 + 1).alias("dlat"),
-                           F.try_element_at(values, i * 2 + 2).alias("dlon")),
-    )
-    ok = p.rlike(WHOLE_PATTERN) & (F.size(values) % 2 == 0)
-    return F.when(ok, pairs)
+    chunks = F.regexp_extract_all(p, F.lit(VALUE_PATTERN), 0)
+    too_long = rf"[_-~]{{{MAX_GROUPS},}}"
+    ok = p.rlike(WHOLE_PATTERN) & ~p.rlike(too_long) & (F.size(chunks) % 2 == 0)
+    return F.when(ok, chunks)
+
+
+def chunk_value(chunk: str | Column) -> Column:
+    """Signed integer carried by one value's characters (zigzag decoded)."""
+    ch = as_col(chunk)
+    n = F.lit(0).cast("bigint")
+    for i in range(MAX_GROUPS):
+        group = ((F.ascii(F.substring(ch, i + 1, 1)) - 63).bitwiseAND(31)).cast("bigint")
+        n = n + F.when(F.length(ch) > i, F.shiftleft(group, 5 * i)).otherwise(F.lit(0).cast("bigint"))
+    return F.when(n.bitwiseAND(1) == 1, -(F.shiftright(n, 1) + 1)).otherwise(F.shiftright(n, 1))
 
 
 def decode_polyline(poly: str | Column) -> Column:
-    """``array<struct<lat: double, lon: double>>`` of decoded vertices, or null.
+    """``array<struct<lat: double, lon: double>>`` of one polyline's vertices, or null.
 
-    Running sums are built with one pass of ``aggregate``; use the
-    vertex-table operator for long paths, which sums with a window instead.
+    For one path at a time (a lookup, a single route); tables of routes go
+    through the vertex-table operator, which decodes each value once and sums
+    with a window.
     """
-    deltas = polyline_deltas(poly)
+    values = F.transform(value_chunks(poly), lambda ch: chunk_value(ch))
     init = F.struct(F.lit(0).cast("bigint").alias("lat"), F.lit(0).cast("bigint").alias("lon"),
                     F.array().cast("array<struct<lat:double,lon:double>>").alias("pts"))
-    merged = F.aggregate(
-        deltas, init,
-        lambda acc, d: F.struct(
-            (acc["lat"] + d["dlat"]).alias("lat"),
-            (acc["lon"] + d["dlon"]).alias("lon"),
-            F.array_append(acc["pts"], F.struct(
-                ((acc["lat"] + d["dlat"]) / PRECISION).alias("lat"),
-                ((acc["lon"] + d["dlon"]) / PRECISION).alias("lon"))).alias("pts"),
-        ),
-    )
-    return F.when(deltas.isNotNull(), merged["pts"])
+
+    def step(acc, pair):
+        lat = acc["lat"] + F.get(pair, 0)
+        lon = acc["lon"] + F.get(pair, 1)
+        return F.struct(lat.alias("lat"), lon.alias("lon"),
+                        F.array_append(acc["pts"], F.struct((lat / PRECISION).alias("lat"),
+                                                            (lon / PRECISION).alias("lon"))).alias("pts"))
+
+    pairs = F.transform(F.sequence(F.lit(0), (F.size(values) / 2).cast("int") - 1),
+                        lambda i: F.slice(values, i * 2 + 1, 2))
+    return F.when(values.isNotNull(), F.aggregate(pairs, init, step)["pts"])

@@ -1,9 +1,10 @@
 """Route geometry: vertex tables, sideways offsets and extents.
 
-Polylines are decoded with built-in array functions (no Python); running sums
-of the deltas and neighbour lookups use windows partitioned by route, so each
-route's vertices are handled together in one task and routes spread over the
-cluster.
+Polylines are decoded with built-in functions (no Python).  The compact route
+rows (one encoded string per route) are hash-partitioned by route once; the
+exploded values inherit that partitioning, so the running sums and the
+neighbour lookups over each route's vertices need no second shuffle of the
+much larger vertex rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.functions.polyline import PRECISION, polyline_deltas
+from spokes.functions.polyline import PRECISION, chunk_value, value_chunks
 
 PAIR = ["origin_id", "dest_id"]
 # Degrees per metre used for the sideways shift, on both axes.
@@ -19,13 +20,27 @@ METRES_PER_DEGREE = 55000.0
 
 
 def route_vertices(routes: DataFrame, path: str = "encodedPolyline") -> DataFrame:
-    """One row per decoded vertex: ``origin_id, dest_id, seq, lat, lon``."""
-    d = routes.select(*PAIR, F.posexplode(polyline_deltas(path)).alias("seq", "dd"))
-    w = (Window.partitionBy(*PAIR).orderBy("seq")
+    """One row per decoded vertex: ``origin_id, dest_id, seq, lat, lon``.
+
+    Value ``k`` of a polyline is a latitude delta when ``k`` is even and a
+    longitude delta when odd; vertex ``k // 2`` is the running sum of each
+    axis up to its longitude value.
+    """
+    chunks = (routes.select(*PAIR, F.col(path).alias("_poly"))
+              .repartition(*PAIR)
+              .select(*PAIR, value_chunks("_poly").alias("_chunks"))
+              .where(F.col("_chunks").isNotNull()))
+    values = chunks.select(*PAIR, F.posexplode("_chunks").alias("_k", "_chunk")).select(
+        *PAIR, "_k", chunk_value("_chunk").alias("_v"))
+    w = (Window.partitionBy(*PAIR).orderBy("_k")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return d.select(*PAIR, F.col("seq").cast("int").alias("seq"),
-                    (F.sum("dd.dlat").over(w) / PRECISION).alias("lat"),
-                    (F.sum("dd.dlon").over(w) / PRECISION).alias("lon"))
+    is_lat = F.col("_k") % 2 == 0
+    summed = values.select(*PAIR, "_k",
+                           F.sum(F.when(is_lat, F.col("_v"))).over(w).alias("_lat"),
+                           F.sum(F.when(~is_lat, F.col("_v"))).over(w).alias("_lon"))
+    return summed.where(~is_lat).select(
+        *PAIR, (F.col("_k") / 2).cast("int").alias("seq"),
+        (F.col("_lat") / PRECISION).alias("lat"), (F.col("_lon") / PRECISION).alias("lon"))
 
 
 def route_offset(vertices: DataFrame, metres: float = 12.0) -> DataFrame:
