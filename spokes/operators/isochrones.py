@@ -4,11 +4,12 @@ Pipeline (all per network of stations):
 
 1. ``station_triangulation`` -- Delaunay triangles over station locations in
    raw degrees.  The triangles incident to a station p are found from p's
-   point of view: inverting every other station around p turns "circle
-   through p, a, b holds no other station" into "a'b' is a convex-hull edge of
-   the inverted stations with p's side inside".  Each station is one group of
-   a grouped map holding the N station coordinates, so the work spreads over
-   stations; a triangle found from its three corners is kept once.
+   point of view: inverting nearby stations around p turns "circle through
+   p, a, b holds no other station" into "a'b' is a convex-hull edge of the
+   inverted stations with p's side inside".  Candidates come from the grid
+   cells around p, widening only for stars that cannot yet be certified, so
+   each station's group holds its neighbourhood rather than the whole
+   network; a triangle found from its three corners is kept once.
 2. ``travel_time_grid`` -- each grid point is located in its triangle with a
    bounding-box bucket join, giving three barycentric weights per point,
    computed once for all origins.  Each origin's grid is then a join of those
@@ -31,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokes.session import checkpoint_root
+
 # The grouped-map functions below run in Python workers; shipping this module
 # by value lets workers run them without the package being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,51 +78,121 @@ def _hull_ccw(pts: np.ndarray) -> list[int]:
     return lower[:-1] + upper[:-1]
 
 
-def _star(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Delaunay triangles incident to one centre station.
+def _star_rows(cid, cx: float, cy: float, ids: np.ndarray, xs: np.ndarray, ys: np.ndarray,
+               radius: float, final: bool) -> tuple[list[list[str]], bool]:
+    """Delaunay triangles incident to one centre, from a candidate set.
 
-    ``pdf`` holds the centre (``cid, cx, cy``) repeated with every station
-    (``id, x, y``).
+    Inverting the candidates around the centre p turns "the circle through
+    p, a, b holds no other candidate" into "a'b' is a convex-hull edge of the
+    inverted candidates with p's side inside".  The star is certain for the
+    whole station set when it closes around p (p inside the inverted hull)
+    and every circumcircle lies within ``radius`` of p, because every station
+    within ``radius`` is a candidate.  With ``final`` the candidates are all
+    stations and the star is certain as it is.
     """
-    cid, cx, cy = pdf["cid"].iloc[0], float(pdf["cx"].iloc[0]), float(pdf["cy"].iloc[0])
-    others = pdf[pdf["id"] != cid]
-    empty = pd.DataFrame({"a_id": pd.Series([], dtype=object), "b_id": pd.Series([], dtype=object),
-                          "c_id": pd.Series([], dtype=object)})
-    if len(others) < 2:
-        return empty
-    dx = others["x"].to_numpy(dtype=float) - cx
-    dy = others["y"].to_numpy(dtype=float) - cy
+    dx = xs - cx
+    dy = ys - cy
     r2 = dx * dx + dy * dy
+    keep = r2 > 0
+    dx, dy, r2, ids = dx[keep], dy[keep], r2[keep], ids[keep]
+    if len(ids) < 2:
+        return [], final
     inv = np.column_stack([dx / r2, dy / r2])
-    ids = others["id"].to_numpy()
     hull = _hull_ccw(inv)
     if len(hull) < 2:
-        return empty
-    rows = []
+        return [], final
+    rows, widest = [], 0.0
     for k in range(len(hull)):
         a, b = hull[k], hull[(k + 1) % len(hull)]
         if a == b:
             continue
-        # The centre (origin of the inversion) must lie strictly inside, i.e.
-        # to the left of the counter-clockwise hull edge a -> b.
+        # The centre (origin of the inversion) must lie strictly to the left
+        # of the counter-clockwise hull edge a -> b.
         side = (inv[b, 0] - inv[a, 0]) * (0.0 - inv[a, 1]) - (inv[b, 1] - inv[a, 1]) * (0.0 - inv[a, 0])
         if side > 0:
-            tri = sorted([str(cid), str(ids[a]), str(ids[b])])
-            rows.append(tri)
-    if not rows:
-        return empty
-    return pd.DataFrame(rows, columns=["a_id", "b_id", "c_id"])
+            rows.append(sorted([str(cid), str(ids[a]), str(ids[b])]))
+            # Circumradius of (p, a, b) with p at the origin: |a||b||a - b| / (2 |a x b|).
+            ax, ay, bx, by = dx[a], dy[a], dx[b], dy[b]
+            cross = abs(ax * by - ay * bx)
+            diameter = (math.sqrt(r2[a] * r2[b] * ((ax - bx) ** 2 + (ay - by) ** 2)) / cross
+                        if cross > 0 else math.inf)
+            widest = max(widest, diameter)
+    closed = len(hull) >= 3 and len(rows) == len(hull)
+    return rows, final or (closed and widest <= radius)
+
+
+STAR_SCHEMA = "cid string, a_id string, b_id string, c_id string, certain boolean"
+
+
+def _stars(radius: float, final: bool):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cid = pdf["cid"].iloc[0]
+        rows, certain = _star_rows(cid, float(pdf["cx"].iloc[0]), float(pdf["cy"].iloc[0]),
+                                   pdf["id"].to_numpy(), pdf["x"].to_numpy(dtype=float),
+                                   pdf["y"].to_numpy(dtype=float), radius, final)
+        if not certain:
+            rows = [[None, None, None]]
+        return pd.DataFrame([[cid, *r, certain] for r in rows],
+                            columns=["cid", "a_id", "b_id", "c_id", "certain"])
+    return run
 
 
 TRIANGLE_SCHEMA = "a_id string, b_id string, c_id string"
 
 
-def station_triangulation(stations: DataFrame, broadcast_limit: int = 20000) -> DataFrame:
-    """Delaunay triangles ``a_id < b_id < c_id`` over station locations (lon, lat)."""
-    pts = merged_points(stations)
-    centres = pts.select(F.col("id").alias("cid"), F.col("x").alias("cx"), F.col("y").alias("cy"))
-    everyone = F.broadcast(pts) if pts.count() <= broadcast_limit else pts
-    tri = centres.crossJoin(everyone).groupBy("cid").applyInPandas(_star, TRIANGLE_SCHEMA)
+def station_triangulation(stations: DataFrame, neighbours: float = 9.0) -> DataFrame:
+    """Delaunay triangles ``a_id < b_id < c_id`` over station locations (x = lon, y = lat).
+
+    Each station's star is found from the stations in the 3 x 3 block of
+    grid cells around it (cells of side ``radius``, an equi-join on cell
+    keys, not a cross join).  Stations whose star is not yet certain try
+    again with twice the radius; once the radius spans the whole extent the
+    block holds every station and the remaining stars (typically those on
+    the outer hull) are final.  The first radius expects about
+    ``neighbours`` stations per cell.  Each round's stars are checkpointed
+    to the shared folder, so a lost executor does not replay earlier rounds.
+    """
+    spark = stations.sparkSession
+    checkpoint_root(spark)
+    pts = merged_points(stations).checkpoint(eager=True)
+    ext = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+                  F.min("y").alias("y0"), F.max("y").alias("y1")).first()
+    empty = spark.createDataFrame([], TRIANGLE_SCHEMA)
+    if ext["n"] < 3:
+        return empty
+    span = math.hypot(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"])
+    if span == 0:
+        return empty
+    radius = span * math.sqrt(neighbours / ext["n"])
+    pending = pts.select(F.col("id").alias("cid"), F.col("x").alias("cx"), F.col("y").alias("cy"))
+    found = []
+    while True:
+        final = radius >= span
+        gx = F.floor((F.col("x") - ext["x0"]) / radius).cast("long")
+        gy = F.floor((F.col("y") - ext["y0"]) / radius).cast("long")
+        block = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                          for i in (-1, 0, 1) for j in (-1, 0, 1)])
+        cand = (pts.select("id", "x", "y", gx.alias("_gx"), gy.alias("_gy"), F.explode(block).alias("_o"))
+                .select("id", "x", "y", (F.col("_gx") + F.col("_o.i")).alias("gx"),
+                        (F.col("_gy") + F.col("_o.j")).alias("gy")))
+        centres = pending.select("cid", "cx", "cy",
+                                 F.floor((F.col("cx") - ext["x0"]) / radius).cast("long").alias("gx"),
+                                 F.floor((F.col("cy") - ext["y0"]) / radius).cast("long").alias("gy"))
+        stars = (centres.join(cand, ["gx", "gy"]).select("cid", "cx", "cy", "id", "x", "y")
+                 .groupBy("cid").applyInPandas(_stars(radius, final), STAR_SCHEMA)
+                 .checkpoint(eager=True))
+        found.append(stars.where(F.col("certain") & F.col("a_id").isNotNull()).select("a_id", "b_id", "c_id"))
+        if final:
+            break
+        pending = (stars.where(~F.col("certain")).select("cid")
+                   .join(pts.select(F.col("id").alias("cid"), F.col("x").alias("cx"), F.col("y").alias("cy")),
+                         "cid"))
+        if pending.isEmpty():
+            break
+        radius *= 2.0
+    tri = found[0]
+    for more in found[1:]:
+        tri = tri.unionByName(more)
     return tri.distinct()
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +91,15 @@ def exact_median_value(values: DataFrame, column: str = "speed", accuracy: int =
     values; only then are they sorted, and the middle ranks read off.  Each
     round is one distributed aggregation returning a handful of scalars.
     """
-    v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    v = (values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+         .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _median_of(v, accuracy, max_exact)
+    finally:
+        v.unpersist()
+
+
+def _median_of(v: DataFrame, accuracy: int, max_exact: int) -> float | None:
     n = v.count()
     if n == 0:
         return None

@@ -12,9 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokes.operators import flows, geometry, isochrones, profile, route_plan, routes, stations, travel_time
 from spokes.operators import trips as trip_ops
+from spokes.session import checkpoint_root
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
 
 
+def kept_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips kept by the per-pair outlier filter, checkpointed.
+
+    Several steps read the kept trips (station catalog, medians, the
+    eager median-speed passes, the station count behind the broadcast check),
+    so the filter runs once and its result is saved to the session's shared
+    checkpoint folder; later steps start from there.
+    """
+    checkpoint_root(spark)
+    return travel_time.iqr_kept(read_trips(spark, data_dir)).checkpoint(eager=True)
+
+
 # ---- trips ---------------------------------------------------------------
 
 def trips_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +180,7 @@ def pair_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.median_speed(travel_time.iqr_kept(read_trips(spark, data_dir)))
+    return travel_time.median_speed(kept_trips(spark, data_dir))
 
 
 def median_speed_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +192,7 @@ def isochrone_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
+    kept = kept_trips(spark, data_dir)
     return travel_time.travel_time_matrix(travel_time.isochrone_stations(kept),
                                           travel_time.pair_median_duration(kept),
                                           travel_time.median_speed(kept))
@@ -306,7 +319,7 @@ def trip_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- isochrones ----------------------------------------------------------
 
 def _isochrone_inputs(spark: SparkSession, data_dir: str):
-    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
+    kept = kept_trips(spark, data_dir)
     st = travel_time.isochrone_stations(kept)
     matrix = travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
                                             travel_time.median_speed(kept))
@@ -314,7 +327,7 @@ def _isochrone_inputs(spark: SparkSession, data_dir: str):
 
 
 def station_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
+    kept = kept_trips(spark, data_dir)
     return isochrones.station_triangulation(travel_time.isochrone_stations(kept))
 
 
