@@ -261,8 +261,11 @@ def travel_time_grid(matrix: DataFrame, stations: DataFrame, n: int = GRID_N,
                      lon: tuple[float, float] = GRID_LON) -> DataFrame:
     """Each origin's minutes interpolated onto the grid: ``origin_id, ix, iy, lon, lat, minutes``.
 
-    The grid has ``n * n`` rows by construction, so it is broadcast; the
-    weights are joined to the matrix on the vertex (destination) id.
+    The barycentric weights (at most three per grid point, shared by all
+    origins) are joined to the matrix on the vertex (destination) id and
+    summed per origin and grid point.  Each origin's full grid is generated
+    from the origin row itself (``explode`` of the cell numbers), so points
+    outside the hull get the fill value without joining a grid table.
     """
     spark = matrix.sparkSession
     pts = merged_points(stations)
@@ -274,8 +277,14 @@ def travel_time_grid(matrix: DataFrame, stations: DataFrame, n: int = GRID_N,
             .groupBy("origin_id", "ix", "iy")
             .agg(F.sum(F.col("w") * F.col("minutes")).alias("_v"),
                  F.count_if(F.col("minutes").isNull()).alias("_nulls")))
-    origins = matrix.select("origin_id").distinct()
-    full = origins.crossJoin(F.broadcast(grid))
+    dx = (lon[1] - lon[0]) / (n - 1)
+    dy = (lat[1] - lat[0]) / (n - 1)
+    full = (matrix.select("origin_id").distinct()
+            .select("origin_id", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("_cell"))
+            .select("origin_id", (F.col("_cell") % n).cast("int").alias("ix"),
+                    (F.col("_cell") / n).cast("int").alias("iy"))
+            .select("origin_id", "ix", "iy", (F.lit(lon[0]) + F.col("ix") * dx).alias("lon"),
+                    (F.lit(lat[0]) + F.col("iy") * dy).alias("lat")))
     return (full.join(vals, ["origin_id", "ix", "iy"], "left")
             .select("origin_id", "ix", "iy", "lon", "lat",
                     F.when(F.col("_v").isNotNull() & (F.col("_nulls") == 0), F.col("_v"))

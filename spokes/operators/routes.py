@@ -135,11 +135,14 @@ def route_coverage(pairs: DataFrame, cache: DataFrame, catalog: DataFrame) -> Da
     observed = (pairs.select(*PAIR).join(usable, PAIR, "left")
                 .agg(F.count(F.lit(1)).alias("total"), F.count("_hit").alias("fetched"))
                 .select(F.lit("observed").alias("scope"), "total", "fetched"))
-    n = catalog.agg(F.count(F.lit(1)).alias("n"))
-    fetched_all = (cache_pairs(cache).where(F.col("response").isNotNull())
-                   .agg(F.count(F.lit(1)).alias("fetched")))
-    everything = (n.crossJoin(fetched_all)
-                  .select(F.lit("all").alias("scope"), (F.col("n") * (F.col("n") - 1)).alias("total"), "fetched"))
+    # Stations and cache entries counted in one aggregate over both tables.
+    tally = (catalog.select(F.lit(1).alias("_station"), F.lit(0).alias("_doc"))
+             .unionByName(cache_pairs(cache).where(F.col("response").isNotNull())
+                          .select(F.lit(0).alias("_station"), F.lit(1).alias("_doc")))
+             .agg(F.coalesce(F.sum("_station"), F.lit(0)).cast("bigint").alias("n"),
+                  F.coalesce(F.sum("_doc"), F.lit(0)).cast("bigint").alias("fetched")))
+    everything = tally.select(F.lit("all").alias("scope"), (F.col("n") * (F.col("n") - 1)).alias("total"),
+                              "fetched")
     return (observed.unionByName(everything)
             .select("scope", F.col("total").cast("bigint"), F.col("fetched").cast("bigint"),
                     (F.col("total") - F.col("fetched")).cast("bigint").alias("remaining")))
