@@ -197,17 +197,22 @@ def route_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def routes_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the cache into slim routes and publish them in an envelope.
+    """Flatten the cache into slim routes and publish them as JSON Lines.
 
-    When the cache holds no documents the previous export is left in place.
+    The route table grows with the cache, so it is written in parallel as
+    JSON Lines (one file per partition) rather than as one enveloped
+    document; the run stamp and row count go to ``routes_metadata``.  When
+    the cache holds no documents the previous export is left in place.
     """
     out = _out(spark, out_dir, "routes_export")
     cache = read_route_cache(spark, data_dir)
     slim = routes.routes_slim(cache)
-    if cache.limit(1).count() == 0:
+    if cache.isEmpty():
         return slim
-    sinks.write_envelope(slim, f"{out}/routes")
-    return prepared_scan(spark, f"{out}/routes").select(*slim.columns)
+    sinks.write_json_lines(slim, f"{out}/routes")
+    published = prepared_scan(spark, f"{out}/routes", schema=slim.schema).select(*slim.columns)
+    sinks.write_run_metadata(spark, f"{out}/routes_metadata", rows=published.count())
+    return published
 
 
 # ---- isochrones -------------------------------------------------------------
