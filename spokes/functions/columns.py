@@ -12,9 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Blank characters stripped from both ends of a station id: the Unicode
-# White_Space set plus the ASCII file/group/record/unit separators.
-_BLANK = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-_EDGE_BLANKS = rf"^{_BLANK}+|{_BLANK}+$"
+# White_Space characters (U+0009 to U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000) plus the ASCII
+# file, group, record and unit separators (U+001C to U+001F).
+BLANKS = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+          "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+          "\u2028\u2029\u202f\u205f\u3000"
+          "\u001c\u001d\u001e\u001f")
 
 # A start time is usable when it begins with yyyy-MM-dd, a space or T and
 # HH:mm:ss, all with two-digit fields; a fraction of up to six digits is kept,
@@ -30,7 +34,7 @@ def as_col(c: str | Column) -> Column:
 
 def clean_id(c: str | Column) -> Column:
     """Trim surrounding blanks from an id; empty or null becomes null."""
-    trimmed = F.regexp_replace(as_col(c).cast("string"), _EDGE_BLANKS, "")
+    trimmed = F.btrim(as_col(c).cast("string"), F.lit(BLANKS))
     return F.when(trimmed != "", trimmed)
 
 
@@ -50,12 +54,9 @@ def start_local(c: str | Column = "started_at") -> Column:
     Null unless the text begins with a real date and time in the strict
     ``yyyy-MM-dd[ T]HH:mm:ss`` form.
     """
-    col = as_col(c)
-    date = F.regexp_extract(col, START_TIME_PATTERN, 1)
-    clock = F.regexp_extract(col, START_TIME_PATTERN, 2)
-    frac = F.regexp_extract(col, START_TIME_PATTERN, 3)
-    text = F.concat(date, F.lit(" "), clock, frac)
-    return F.when(date != "", text.try_cast("timestamp_ntz"))
+    # The matched prefix holds one "T" at most (the date/time separator).
+    prefix = F.regexp_extract(as_col(c), START_TIME_PATTERN, 0)
+    return F.when(prefix != "", F.translate(prefix, "T", " ").try_cast("timestamp_ntz"))
 
 
 def haversine_km(lat1: str | Column, lon1: str | Column,

@@ -28,8 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the files give fewer scan tasks.
+
+    A Parquet file with one row group is read by one task, which would leave
+    the row-level work before the first shuffle (id cleaning, time parsing,
+    map-side aggregation) on one core.  Then the rows are dealt round-robin
+    over the session's default parallelism.  A large table already scans in
+    at least that many splits and is returned unchanged, so no extra shuffle
+    is added at scale.  Filters and column pruning still reach the scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    return spread(read_table(spark, data_dir, "trips"))
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
