@@ -73,7 +73,11 @@ def trips_valid(trips: DataFrame, required: tuple[str, ...] = ("duration",) + CO
 
     Zero and negative durations stay, as do 0.0 coordinates.
     """
-    kept = trips.dropna(subset=list(required))
+    # A conjunction of IS NOT NULL tests (unlike dropna) reaches the Parquet scan.
+    present = F.lit(True)
+    for c in required:
+        present = present & F.col(c).isNotNull()
+    kept = trips.where(present)
     return kept.select(
         "file_path", "rec_index",
         clean_id("start_station_id").alias("start_station_id"),
