@@ -119,17 +119,18 @@ def flow_counts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     sinks.write_parquet(flows.day_hour_pair_counts(trips), f"{out}/_day_hour_pairs")
     base = spark.read.parquet(f"{out}/_day_hour_pairs")
 
-    station_hourly = flows.station_hourly_counts(base)
-    route_hourly = flows.route_hourly_counts(base)
+    # Each table rolls up only its own grain from the pre-aggregate.
     sinks.write_parquet(flows.station_totals(base), f"{out}/station_totals")
     sinks.write_parquet(flows.route_pair_counts(base).select("route_key", "count"), f"{out}/route_pair_counts")
     for grain in ("year", "month"):
-        sinks.write_parquet(station_hourly.where(F.col("grain") == grain).drop("grain"), f"{out}/station_by_{grain}")
-        sinks.write_parquet(route_hourly.where(F.col("grain") == grain).drop("grain"), f"{out}/route_by_{grain}")
+        sinks.write_parquet(flows.station_hourly_counts(base, grains=(grain,)).drop("grain"),
+                            f"{out}/station_by_{grain}")
+        sinks.write_parquet(flows.route_hourly_counts(base, grains=(grain,)).drop("grain"),
+                            f"{out}/route_by_{grain}")
     day = F.substring("period", 1, 4)
-    sinks.write_partitions(station_hourly.where(F.col("grain") == "day").drop("grain").withColumn("year", day),
+    sinks.write_partitions(flows.station_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
                            f"{out}/station_by_day", ["year"])
-    sinks.write_partitions(route_hourly.where(F.col("grain") == "day").drop("grain").withColumn("year", day),
+    sinks.write_partitions(flows.route_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
                            f"{out}/route_by_day", ["year"])
 
     processed = base.agg(F.sum("count")).first()[0] or 0
