@@ -5,8 +5,9 @@ Steps: trips with a duration and coordinates between two different stations
 -> complete origin x destination matrix.
 
 The per-pair filter aggregates quartiles by pair (one row per pair, bounded by
-the station pairs, not by trips) and joins them back to the trips; quartiles
-are exact ``percentile`` aggregates over whole-second durations.
+the station pairs, not by trips) and joins them back to the trips, broadcast
+when their counted size allows; quartiles are exact ``percentile`` aggregates
+over whole-second durations.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from spokes.functions import exact_quantiles, haversine_km, safe_speed
 from spokes.operators.stations import first_seen, merge_sides
 from spokes.operators.trips import between_stations, has_coordinates, with_ids
+from spokes.session import checkpoint_root
 
 PAIR = ["origin_id", "dest_id"]
 
@@ -41,10 +43,23 @@ def pair_fences(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
                         F.when(applies, q3 + k * (q3 - q1)).alias("upper"))
 
 
-def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
-    """All columns of the isochrone input rows that survive the per-pair filter."""
+def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5,
+             broadcast_rows: int = 1_000_000) -> DataFrame:
+    """All columns of the isochrone input rows that survive the per-pair filter.
+
+    The fences have one row per directed pair, bounded by the square of the
+    station count rather than by trips.  They are computed once (an
+    aggregation of per-value counts, checkpointed to the shared folder) and
+    counted: up to ``broadcast_rows`` pairs they are broadcast, so the trips
+    are filtered where they are read and never shuffled; beyond that the
+    join is partitioned by pair, where adaptive execution splits the
+    partitions of hot pairs.
+    """
     base = isochrone_input(trips)
-    fences = pair_fences(base, min_n, k)
+    checkpoint_root(base.sparkSession)
+    fences = pair_fences(base, min_n, k).checkpoint(eager=True)
+    if fences.count() <= broadcast_rows:
+        fences = F.broadcast(fences)
     d = F.col("duration")
     keep = F.col("lower").isNull() | ((d >= F.col("lower")) & (d <= F.col("upper")))
     return base.join(fences, PAIR, "inner").where(keep).drop("lower", "upper")

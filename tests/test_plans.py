@@ -56,3 +56,20 @@ def test_grid_has_no_cartesian_product(spark):
     m = spark.createDataFrame([("a", "b", 1.0, "observed")], "origin_id string, dest_id string, minutes double, source string")
     text = plan(isochrones.travel_time_grid(m, st, n=4, lat=(0.0, 1.0), lon=(0.0, 1.0)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_outlier_filter_broadcasts_counted_fences(spark, sf_small):
+    from spokes.operators import travel_time
+    from spokes.sources.tables import read_trips
+
+    small = plan(travel_time.iqr_kept(read_trips(spark, sf_small)))
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = travel_time.iqr_kept(read_trips(spark, sf_small), broadcast_rows=0)
+        assert df.count() > 0
+        assert "SortMergeJoin" in plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
