@@ -156,3 +156,28 @@ def ingest_incremental(spark: SparkSession, source_dir: str, trip_files_dir: str
         return spark.createDataFrame([], LANDED_TRIPS)
     run_available(q)
     return read_landed(spark, table)
+
+
+def ingest_json_incremental(spark: SparkSession, root: str, out_dir: str | None = None,
+                            pattern: str = "*/*/*.json", continuous: bool = False) -> DataFrame:
+    """Land records of newly arrived raw monthly JSON files into the landed trip table.
+
+    The raw-file counterpart of ``ingest_incremental``: each new file under
+    ``root`` (``YYYY/MM/<shard>.json``) is read whole, parsed in any of its
+    layouts and appended once through the exactly-once file sink; a
+    document that does not parse adds no records.  Reruns add nothing.
+    """
+    from spokes.plans.publish import _landed_columns, read_landed
+    from spokes.sources.trip_json import read_trip_json
+
+    base = out_dir.rstrip("/") if out_dir else scratch_dir(spark, "trips_json_ingest")
+    table, ckpt = f"{base}/trips", f"{base}/_checkpoint"
+    landed = _landed_columns(read_trip_json(spark, root, pattern, stream=True))
+    w = (landed.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", ckpt).partitionBy("year", "month"))
+    w = w.trigger(processingTime="1 minute") if continuous else w.trigger(availableNow=True)
+    q = w.start(table)
+    if continuous:
+        return spark.createDataFrame([], LANDED_TRIPS)
+    run_available(q)
+    return read_landed(spark, table)

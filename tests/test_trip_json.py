@@ -40,3 +40,21 @@ def test_layouts_and_truncation(spark, tmp_path):
     assert manifest == {
         "2024/01/a.json": ("array", "ok"), "2024/01/b.json": ("data", "ok"), "2024/02/a.json": ("trips", "ok"),
         "2024/03/a.json": ("empty", "ok"), "2024/04/a.json": ("other", "ok"), "2024/05/a.json": (None, "truncated")}
+
+
+def test_json_files_land_once(spark, tmp_path):
+    from spokes.streaming.jobs import ingest_json_incremental
+
+    root, out = str(tmp_path / "raw"), str(tmp_path / "landed")
+    write(root, "2024/01/a.json", json.dumps([trip(0), trip(1)]))
+    write(root, "2024/02/a.json", json.dumps({"data": [trip(2)]}))
+    first = ingest_json_incremental(spark, root, out)
+    assert first.count() == 3
+    assert ingest_json_incremental(spark, root, out).count() == 3
+    write(root, "2024/03/a.json", json.dumps({"trips": [trip(3), trip(4), trip(5)]}))
+    write(root, "2024/04/a.json", json.dumps([trip(6)])[:-5])
+    got = ingest_json_incremental(spark, root, out)
+    rows = sorted((r.year, r.month, r.src_pos, r.duration) for r in got.collect())
+    assert rows == [(2024, 1, 0, 600), (2024, 1, 1, 601), (2024, 2, 0, 602),
+                    (2024, 3, 0, 603), (2024, 3, 1, 604), (2024, 3, 2, 605)]
+    assert got.where("start_station_id = '47'").count() == 6
