@@ -77,12 +77,12 @@ def route_requests(plan: DataFrame, cache: DataFrame, catalog: DataFrame,
                        F.col("lon").alias("dest_lon"), F.lit(True).alias("_d"))
     r = misses.join(o, "origin_id", "left").join(d, "dest_id", "left")
     unknown = F.col("_o").isNull() | F.col("_d").isNull()
-    check = F.when(unknown, F.raise_error(F.concat(
+    # Checked in a filter: a projected-then-dropped check would be pruned away.
+    known = F.when(unknown, F.raise_error(F.concat(
         F.lit("station not in catalog for route request "), F.col("origin_id"), F.lit(" -> "),
-        F.col("dest_id"))))
-    return r.select(*PAIR, "origin_lat", "origin_lon", "dest_lat", "dest_lon",
-                    F.lit("BICYCLE").alias("travel_mode"), F.lit("METRIC").alias("units"),
-                    check.alias("_check")).drop("_check")
+        F.col("dest_id")))).otherwise(F.lit(True))
+    return r.where(known).select(*PAIR, "origin_lat", "origin_lon", "dest_lat", "dest_lon",
+                                 F.lit("BICYCLE").alias("travel_mode"), F.lit("METRIC").alias("units"))
 
 
 def route_cache_upsert(cache: DataFrame, fetches: DataFrame, force: bool = False) -> DataFrame:
