@@ -24,6 +24,8 @@ from __future__ import annotations
 import json
 import math
 import sys
+import functools
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -58,23 +60,40 @@ def merged_points(stations: DataFrame) -> DataFrame:
             .select("id", "x", "y"))
 
 
-def _hull_ccw(pts: np.ndarray) -> list[int]:
-    """Indices of the convex hull in counter-clockwise order (collinear points dropped)."""
-    order = np.lexsort((pts[:, 1], pts[:, 0]))
+def _orient(p: tuple[int, int, int], q: tuple[int, int, int], r: tuple[int, int, int]) -> int:
+    """Orientation of three points in homogeneous integer form ``(X, Y, W)``, ``W > 0``.
+
+    Positive when ``p, q, r`` turn counter-clockwise, 0 when collinear; exact.
+    """
+    return (p[0] * (q[1] * r[2] - q[2] * r[1]) - p[1] * (q[0] * r[2] - q[2] * r[0])
+            + p[2] * (q[0] * r[1] - q[1] * r[0]))
 
-    def cross(o, a, b):
-        return (pts[a, 0] - pts[o, 0]) * (pts[b, 1] - pts[o, 1]) - (pts[a, 1] - pts[o, 1]) * (pts[b, 0] - pts[o, 0])
 
+def _hull_ccw(pts: list[tuple[int, int, int]]) -> list[int]:
+    """Indices of the strict convex hull, counter-clockwise (collinear points dropped).
+
+    Exact integer arithmetic, so points on a common line are recognised as
+    such whatever the rounding of their coordinates.
+    """
+    def lexicographic(i: int, j: int) -> int:
+        a, b = pts[i], pts[j]
+        dx = a[0] * b[2] - b[0] * a[2]
+        if dx:
+            return -1 if dx < 0 else 1
+        dy = a[1] * b[2] - b[1] * a[2]
+        return -1 if dy < 0 else (1 if dy > 0 else 0)
+
+    order = sorted(range(len(pts)), key=functools.cmp_to_key(lexicographic))
     lower: list[int] = []
     for i in order:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], i) <= 0:
+        while len(lower) >= 2 and _orient(pts[lower[-2]], pts[lower[-1]], pts[i]) <= 0:
             lower.pop()
-        lower.append(int(i))
+        lower.append(i)
     upper: list[int] = []
-    for i in order[::-1]:
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], i) <= 0:
+    for i in reversed(order):
+        while len(upper) >= 2 and _orient(pts[upper[-2]], pts[upper[-1]], pts[i]) <= 0:
             upper.pop()
-        upper.append(int(i))
+        upper.append(i)
     return lower[:-1] + upper[:-1]
 
 
@@ -84,41 +103,86 @@ def _star_rows(cid, cx: float, cy: float, ids: np.ndarray, xs: np.ndarray, ys: n
 
     Inverting the candidates around the centre p turns "the circle through
     p, a, b holds no other candidate" into "a'b' is a convex-hull edge of the
-    inverted candidates with p's side inside".  The star is certain for the
-    whole station set when it closes around p (p inside the inverted hull)
-    and every circumcircle lies within ``radius`` of p, because every station
-    within ``radius`` is a candidate.  With ``final`` the candidates are all
-    stations and the star is certain as it is.
+    inverted candidates with p's side inside".  Candidates on the circle of
+    such an edge invert onto the edge itself; p and they form a cocircular
+    polygon, which every station triangulates the same way: as a fan from
+    the polygon's smallest id.  Coordinates are doubles, which are exact
+    binary fractions; scaled by a common power of two they become integers,
+    and an inverted point is kept as ``(dx, dy, dx^2 + dy^2)`` in homogeneous
+    form, so every test is an exact integer determinant and all stations
+    agree on which points are cocircular.
+
+    The star is certain for the whole station set when it closes around p
+    (p inside the inverted hull) and every circumcircle lies within
+    ``radius`` of p, because every station within ``radius`` is a
+    candidate.  With ``final`` the candidates are all stations and the star
+    is certain as it is.
     """
-    dx = xs - cx
-    dy = ys - cy
-    r2 = dx * dx + dy * dy
-    keep = r2 > 0
-    dx, dy, r2, ids = dx[keep], dy[keep], r2[keep], ids[keep]
-    if len(ids) < 2:
+    ratios = [float(v).as_integer_ratio() for v in (cx, cy, *xs, *ys)]
+    scale = max(den for _, den in ratios)
+    ints = [num * (scale // den) for num, den in ratios]
+    px, py = ints[0], ints[1]
+    n = len(xs)
+    inv: list[tuple[int, int, int]] = []
+    names: list[str] = []
+    offsets: list[tuple[float, float]] = []
+    for k in range(n):
+        dx, dy = ints[2 + k] - px, ints[2 + n + k] - py
+        if dx or dy:
+            inv.append((dx, dy, dx * dx + dy * dy))
+            names.append(str(ids[k]))
+            offsets.append((float(xs[k]) - cx, float(ys[k]) - cy))
+    if len(inv) < 2:
         return [], final
-    inv = np.column_stack([dx / r2, dy / r2])
     hull = _hull_ccw(inv)
     if len(hull) < 2:
         return [], final
-    rows, widest = [], 0.0
+    # Float copies pick the few candidates worth an exact on-edge test.
+    fx = np.array([q[0] / q[2] for q in inv])
+    fy = np.array([q[1] / q[2] for q in inv])
+    origin = (0, 0, 1)
+    centre = str(cid)
+    rows: set[tuple[str, str, str]] = set()
+    widest, facing = 0.0, 0
     for k in range(len(hull)):
         a, b = hull[k], hull[(k + 1) % len(hull)]
-        if a == b:
-            continue
         # The centre (origin of the inversion) must lie strictly to the left
         # of the counter-clockwise hull edge a -> b.
-        side = (inv[b, 0] - inv[a, 0]) * (0.0 - inv[a, 1]) - (inv[b, 1] - inv[a, 1]) * (0.0 - inv[a, 0])
-        if side > 0:
-            rows.append(sorted([str(cid), str(ids[a]), str(ids[b])]))
-            # Circumradius of (p, a, b) with p at the origin: |a||b||a - b| / (2 |a x b|).
-            ax, ay, bx, by = dx[a], dy[a], dx[b], dy[b]
-            cross = abs(ax * by - ay * bx)
-            diameter = (math.sqrt(r2[a] * r2[b] * ((ax - bx) ** 2 + (ay - by) ** 2)) / cross
-                        if cross > 0 else math.inf)
-            widest = max(widest, diameter)
-    closed = len(hull) >= 3 and len(rows) == len(hull)
-    return rows, final or (closed and widest <= radius)
+        if _orient(inv[a], inv[b], origin) <= 0:
+            continue
+        facing += 1
+        fex, fey = fx[b] - fx[a], fy[b] - fy[a]
+        frx, fry = fx - fx[a], fy - fy[a]
+        near = np.abs(fex * fry - fey * frx) <= 1e-9 * np.hypot(fex, fey) * (np.hypot(frx, fry) + 1e-300)
+        on_edge = []
+        for c in np.nonzero(near)[0]:
+            c = int(c)
+            if _orient(inv[a], inv[b], inv[c]) == 0:
+                t = Fraction(inv[c][0], inv[c][2]) - Fraction(inv[a][0], inv[a][2])
+                u = Fraction(inv[c][1], inv[c][2]) - Fraction(inv[a][1], inv[a][2])
+                ex = Fraction(inv[b][0], inv[b][2]) - Fraction(inv[a][0], inv[a][2])
+                ey = Fraction(inv[b][1], inv[b][2]) - Fraction(inv[a][1], inv[a][2])
+                along = (t * ex + u * ey) / (ex * ex + ey * ey)
+                if 0 <= along <= 1:
+                    on_edge.append((along, names[c]))
+        q = [name for _, name in sorted(on_edge)]
+        polygon = [centre] + q
+        m = min(polygon)
+        if m == centre:
+            rows.update(tuple(sorted((centre, q[i], q[i + 1]))) for i in range(len(q) - 1))
+        else:
+            if q[-1] != m:
+                rows.add(tuple(sorted((m, q[-1], centre))))
+            if q[0] != m:
+                rows.add(tuple(sorted((m, centre, q[0]))))
+        # Diameter of the polygon's circle (through p, a, b) with p at the origin.
+        (ax, ay), (bx, by) = offsets[a], offsets[b]
+        cross = abs(ax * by - ay * bx)
+        diameter = (math.sqrt((ax * ax + ay * ay) * (bx * bx + by * by) * ((ax - bx) ** 2 + (ay - by) ** 2)) / cross
+                    if cross > 0 else math.inf)
+        widest = max(widest, diameter)
+    closed = len(hull) >= 3 and facing == len(hull)
+    return [list(r) for r in sorted(rows)], final or (closed and widest <= radius)
 
 
 STAR_SCHEMA = "cid string, a_id string, b_id string, c_id string, certain boolean"

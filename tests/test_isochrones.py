@@ -152,3 +152,42 @@ def test_isochrones_by_station_nests_bands(spark):
                                "id string, name string, lat double, lon double")
     got = {r.id: r.isochrones for r in iso.isochrones_by_station(polys, st).collect()}
     assert got == {"a": {5: "p5", 10: "p10"}, "b": {}}
+
+
+def hull_size(points: dict[str, tuple[float, float]]) -> int:
+    """Points on the boundary of the convex hull, collinear boundary points included."""
+    pts = sorted(set(points.values()))
+
+    def cross(o, a, b):
+        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+    lower, upper = [], []
+    for p in pts:
+        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) < 0:
+            lower.pop()
+        lower.append(p)
+    for p in reversed(pts):
+        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) < 0:
+            upper.pop()
+        upper.append(p)
+    return len(set(lower[:-1] + upper[:-1]))
+
+
+def test_lattice_gives_one_valid_triangulation(spark):
+    # A 5 x 4 lattice: every unit square is four cocircular stations.
+    pts = {f"{i:02d}{j:02d}": (10.70 + i * 0.01, 59.90 + j * 0.01) for i in range(5) for j in range(4)}
+    tris = triangles(spark, pts)
+    n, h = len(pts), hull_size(pts)
+    assert len(tris) == 2 * n - h - 2
+    area = 0.0
+    for a, b, c in tris:
+        (ax, ay), (bx, by), (cx, cy) = pts[a], pts[b], pts[c]
+        area += abs((bx - ax) * (cy - ay) - (by - ay) * (cx - ax)) / 2
+        d = 2 * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
+        ux = ((ax**2 + ay**2) * (by - cy) + (bx**2 + by**2) * (cy - ay) + (cx**2 + cy**2) * (ay - by)) / d
+        uy = ((ax**2 + ay**2) * (cx - bx) + (bx**2 + by**2) * (ax - cx) + (cx**2 + cy**2) * (bx - ax)) / d
+        r2 = (ax - ux) ** 2 + (ay - uy) ** 2
+        for k, (x, y) in pts.items():
+            if k not in (a, b, c):
+                assert (x - ux) ** 2 + (y - uy) ** 2 >= r2 * (1 - 1e-6)
+    assert math.isclose(area, 0.04 * 0.03, rel_tol=1e-6)
