@@ -54,7 +54,7 @@ def _legs(counts: DataFrame) -> DataFrame:
         F.when(F.col("dest_id").isNotNull() & ~F.col("dest_id").eqNullSafe(F.col("origin_id")),
                F.struct(F.col("dest_id").alias("station_id"), F.lit("in").alias("direction"))),
     )
-    return (counts.select("*", F.explode(F.filter(legs, lambda x: x.isNotNull())).alias("leg"))
+    return (counts.select("*", F.explode(F.array_compact(legs)).alias("leg"))
             .select("*", "leg.station_id", "leg.direction").drop("leg"))
 
 

@@ -76,8 +76,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def missing_patterns(table: DataFrame) -> DataFrame:
     """Records per pattern of null columns (names sorted)."""
     names = sorted(table.columns)
-    pattern = F.filter(F.array(*[F.when(F.col(f"`{c}`").isNull(), F.lit(c)) for c in names]),
-                       lambda x: x.isNotNull())
+    pattern = F.array_compact(F.array(*[F.when(F.col(f"`{c}`").isNull(), F.lit(c)) for c in names]))
     return (table.select(pattern.alias("null_columns"))
             .groupBy("null_columns").agg(F.count(F.lit(1)).alias("rows")))
 

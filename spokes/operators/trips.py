@@ -138,7 +138,6 @@ def trip_rejects(trips: DataFrame, trip_files: DataFrame) -> DataFrame:
         ("no_origin", F.col("origin_id").isNull()),
         ("round_trip", F.col("origin_id").isNotNull() & (F.col("origin_id") == F.col("dest_id"))),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
-                       lambda x: x.isNotNull())
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return (t.select("file_path", "rec_index", reasons.alias("reasons"))
             .where(F.size("reasons") > 0))
