@@ -126,24 +126,24 @@ def duration_moments(trips: DataFrame) -> DataFrame:
 def duration_outliers(trips: DataFrame, k: float = 1.5) -> DataFrame:
     """Global Tukey fences on duration in minutes, outlier count and whiskers.
 
-    The quartiles are one aggregate; the fences are joined back as a one-row
-    table and the second pass counts and bounds in one more aggregate.
+    The quartiles are one aggregate, used as a scalar subquery (computed
+    once, then a constant) by the second aggregate, which counts and bounds.
+    No row when there is no duration.
     """
     m = _minutes(trips)
-    fences = (m.agg(exact_quantiles("duration", [0.25, 0.75]).alias("_q"))
-              .select((F.col("_q")[0] / 60.0).alias("q1"), (F.col("_q")[1] / 60.0).alias("q3"))
-              .withColumn("iqr", F.col("q3") - F.col("q1"))
-              .withColumn("lower", F.col("q1") - k * F.col("iqr"))
-              .withColumn("upper", F.col("q3") + k * F.col("iqr")))
+    quartiles = m.agg(exact_quantiles("duration", [0.25, 0.75])).scalar()
+    q1, q3 = quartiles[0] / 60.0, quartiles[1] / 60.0
+    iqr = q3 - q1
+    lower, upper = q1 - k * iqr, q3 + k * iqr
     x = F.col("x")
-    out = (x < F.col("lower")) | (x > F.col("upper"))
-    stats = m.crossJoin(F.broadcast(fences)).groupBy("q1", "q3", "iqr", "lower", "upper").agg(
+    stats = m.agg(
         F.count("x").alias("n"),
-        F.count_if(out).alias("n_outliers"),
-        F.min(F.when(x >= F.col("lower"), x)).alias("whisker_low"),
-        F.max(F.when(x <= F.col("upper"), x)).alias("whisker_high"),
-    )
-    return stats.select("n", "q1", "q3", "iqr", "lower", "upper", "n_outliers",
+        F.count_if((x < lower) | (x > upper)).alias("n_outliers"),
+        F.min(F.when(x >= lower, x)).alias("whisker_low"),
+        F.max(F.when(x <= upper, x)).alias("whisker_high"),
+    ).where(F.col("n") > 0)
+    return stats.select("n", q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"), lower.alias("lower"),
+                        upper.alias("upper"), "n_outliers",
                         (100.0 * F.col("n_outliers") / F.col("n")).alias("pct_outliers"),
                         "whisker_low", "whisker_high")
 
@@ -162,31 +162,30 @@ def duration_histogram(trips: DataFrame, bins: int = 60) -> DataFrame:
 def duration_histogram_equal_width(trips: DataFrame, bins: int = 50, cap_min: float = 60.0) -> DataFrame:
     """``bins`` equal-width bins over the observed range of durations up to ``cap_min``.
 
-    The range is a one-row aggregate, joined back; bins are counted with
-    integer bucket numbers so the last bin is closed.
+    The range is a one-row aggregate used as a scalar subquery; bins are
+    counted with integer bucket numbers so the last bin is closed.  No rows
+    when there is no duration in range.
     """
     m = _minutes(trips).where(F.col("x") <= cap_min)
-    rng = (m.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
-           .where(F.col("lo0").isNotNull())
-           .select(F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo0"),
-                   F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi0"))
-           .withColumn("w", (F.col("hi0") - F.col("lo0")) / bins))
+    a, b = F.col("a"), F.col("b")
+    edges = m.agg(F.min("x").alias("a"), F.max("x").alias("b")).select(
+        F.array(F.when(a == b, a - 0.5).otherwise(a), F.when(a == b, b + 0.5).otherwise(b))).scalar()
+    lo0, hi0 = edges[0], edges[1]
+    w = (hi0 - lo0) / bins
     spark = trips.sparkSession
-    grid = (rng.crossJoin(spark.range(bins).select(F.col("id").cast("int").alias("bin")))
-            .select("bin", "lo0", "hi0", "w",
-                    (F.col("lo0") + F.col("bin") * F.col("w")).alias("lo"),
-                    (F.col("lo0") + (F.col("bin") + 1) * F.col("w")).alias("hi")))
+    grid = (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+            .select("bin", (lo0 + F.col("bin") * w).alias("lo"), (lo0 + (F.col("bin") + 1) * w).alias("hi"))
+            .where(F.col("lo").isNotNull()))
     # A value x belongs to the largest bin whose lower edge is <= x; edges are
     # computed exactly as in the output so that boundaries agree.
-    raw = F.floor((F.col("x") - F.col("lo0")) / F.col("w")).cast("int")
+    raw = F.floor((F.col("x") - lo0) / w).cast("int")
     b0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    lo_b = F.col("lo0") + b0 * F.col("w")
-    hi_b = F.col("lo0") + (b0 + 1) * F.col("w")
+    lo_b = lo0 + b0 * w
+    hi_b = lo0 + (b0 + 1) * w
     fixed = (F.when(F.col("x") < lo_b, b0 - 1)
              .when((F.col("x") >= hi_b) & (b0 < bins - 1), b0 + 1)
              .otherwise(b0))
-    counts = (m.crossJoin(F.broadcast(rng)).select(fixed.alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
+    counts = m.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     return (grid.join(counts, "bin", "left")
             .select("bin", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
@@ -227,8 +226,9 @@ def top_start_stations(trips: DataFrame, n: int = 10) -> DataFrame:
 def eda_report(trips: DataFrame) -> DataFrame:
     """The published profiling report as one nested row.
 
-    Each part is its own small aggregate; the parts are one-row tables joined
-    together, so the trip table is scanned once per part and never collected.
+    Each part is its own small aggregate, attached to the duration statistics
+    row as a scalar subquery, so the trip table is scanned once per part and
+    never collected.
     """
     m = _minutes(trips)
     stats = m.agg(
@@ -254,6 +254,9 @@ def eda_report(trips: DataFrame) -> DataFrame:
         s["station_name"].alias("station_name"), s["trip_count"].alias("trip_count"))).alias("station_trip_counts"))
     hist = duration_histogram(trips).agg(
         F.sort_array(F.collect_list(F.struct("bin_min", "count"))).alias("duration_distribution"))
-    return (stats.crossJoin(monthly).crossJoin(nulls).crossJoin(names).crossJoin(hist)
-            .select("n_trips", "n_months", "duration_stats", "avg_by_month",
-                    "null_counts_per_column", "station_trip_counts", "duration_distribution"))
+    months = monthly.select(F.struct("n_months", "avg_by_month")).scalar()
+    return stats.select("n_trips", months["n_months"].alias("n_months"), "duration_stats",
+                        months["avg_by_month"].alias("avg_by_month"),
+                        nulls.scalar().alias("null_counts_per_column"),
+                        names.scalar().alias("station_trip_counts"),
+                        hist.scalar().alias("duration_distribution"))

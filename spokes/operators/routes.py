@@ -206,8 +206,9 @@ def route_density_weights(counts: DataFrame, lo: float = 0.15, hi: float = 0.9,
                           by: list[str] | None = None) -> DataFrame:
     """Linear line weights from counts onto [lo, hi], per group ``by``.
 
-    The min and max are a small aggregate per group joined back, instead of
-    an unpartitioned window over all routes.  When all counts of a group are
+    The min and max are a small aggregate per group joined back (a scalar
+    subquery without groups), instead of an unpartitioned window over all
+    routes.  When all counts of a group are
     equal the weight is ``lo + count * (hi - lo)``, unclamped.
     """
     by = by or []
@@ -215,8 +216,8 @@ def route_density_weights(counts: DataFrame, lo: float = 0.15, hi: float = 0.9,
         rng = counts.groupBy(*by).agg(F.min("count").alias("_cmin"), F.max("count").alias("_cmax"))
         joined = counts.join(rng, by, "left")
     else:
-        rng = counts.agg(F.min("count").alias("_cmin"), F.max("count").alias("_cmax"))
-        joined = counts.crossJoin(F.broadcast(rng))
+        bounds = counts.agg(F.array(F.min("count"), F.max("count"))).scalar()
+        joined = counts.withColumns({"_cmin": bounds[0], "_cmax": bounds[1]})
     span = F.col("_cmax") - F.col("_cmin")
     weight = (F.when(span == 0, lo + F.col("count") * (hi - lo))
               .otherwise(lo + (F.col("count") - F.col("_cmin")) / span * (hi - lo)))

@@ -195,19 +195,17 @@ def station_pairs(stations: DataFrame, broadcast_limit: int = 20000) -> DataFram
 def travel_time_matrix(stations: DataFrame, medians: DataFrame, speed: DataFrame) -> DataFrame:
     """Minutes for every ordered pair: 0 to itself, observed median, else distance / speed."""
     pairs = station_pairs(stations)
-    spd = speed.select(F.col(speed.columns[0]).alias("_speed"))
-    ok_speed = (F.col("_speed").isNotNull() & (F.col("_speed") != 0)
-                & ~F.col("_speed").isin(math.inf, -math.inf))
+    spd = speed.select(F.col(speed.columns[0])).scalar()
+    ok_speed = spd.isNotNull() & (spd != 0) & ~spd.isin(math.inf, -math.inf)
     dist = haversine_km("o_lat", "o_lon", "d_lat", "d_lon")
-    joined = (pairs.join(medians.select(*PAIR, "duration_sec"), PAIR, "left")
-              .crossJoin(F.broadcast(spd)))
+    joined = pairs.join(medians.select(*PAIR, "duration_sec"), PAIR, "left")
     is_self = F.col("origin_id") == F.col("dest_id")
     observed = F.col("duration_sec").isNotNull()
     return joined.select(
         *PAIR,
         F.when(is_self, F.lit(0.0))
         .when(observed, F.col("duration_sec") / 60.0)
-        .when(ok_speed, dist / F.col("_speed") / 60.0).alias("minutes"),
+        .when(ok_speed, dist / spd / 60.0).alias("minutes"),
         F.when(is_self, F.lit("self")).when(observed, F.lit("observed"))
         .otherwise(F.lit("estimated")).alias("source"),
     )
