@@ -38,10 +38,13 @@ def spread(df: DataFrame) -> DataFrame:
     at least that many splits and is returned unchanged, so no extra shuffle
     is added at scale.  Filters and column pruning still reach the scan.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
