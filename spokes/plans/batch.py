@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import flows, geometry, isochrones, profile, route_plan, routes, stations, travel_time
+from spokes.operators import flows, geometry, isochrones, profile, quality, route_plan, routes, stations, travel_time
 from spokes.operators import trips as trip_ops
 from spokes.session import checkpoint_root
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
@@ -100,6 +100,14 @@ def top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_start_stations(read_trips(spark, data_dir))
 
 
+def start_month_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.start_month_lag(read_trips(spark, data_dir))
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_records(read_trips(spark, data_dir))
+
+
 # ---- flows ---------------------------------------------------------------
 
 def station_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
