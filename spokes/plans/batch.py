@@ -108,6 +108,14 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_records(read_trips(spark, data_dir))
 
 
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_name_history(read_trips(spark, data_dir))
+
+
+def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_location_history(read_trips(spark, data_dir))
+
+
 # ---- flows ---------------------------------------------------------------
 
 def station_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
