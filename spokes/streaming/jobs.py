@@ -12,7 +12,9 @@ records.
 * Count jobs run a stateful streaming aggregation in ``update`` mode.  Each
   micro-batch's changed totals are written as one partition of a change log
   keyed by batch id (a replayed batch overwrites its own partition, so
-  writes are idempotent); the current result is the latest row per key.
+  writes are idempotent), with a snapshot of all totals every few batches;
+  the current result is the latest row per key from the newest snapshot and
+  the batches after it.
 
 ``run_available`` drains whatever input is present with
 ``trigger(availableNow=True)``; pass ``continuous=True`` to keep a query
@@ -56,31 +58,60 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _change_log_writer(path: str):
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest complete snapshot under ``path/snapshot`` (folders ``upto=<id>``)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/snapshot")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
+           if st.isDirectory() and st.getPath().getName().startswith("upto=")
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(ids) if ids else None
+
+
+def current_result(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest value per key: the newest snapshot plus the change-log batches after it."""
+    upto = _latest_snapshot(spark, path)
+    log = spark.read.parquet(f"{path}/log")
+    if upto is not None:
+        snap = (spark.read.parquet(f"{path}/snapshot/upto={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
+    return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+
+
+def _change_log_writer(path: str, keys: list[str], values: list[str], snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+         .partitionBy("batch_id").parquet(f"{path}/log"))
+        if (batch_id + 1) % snapshot_every == 0:
+            (current_result(batch.sparkSession, path, keys, values)
+             .write.mode("overwrite").parquet(f"{path}/snapshot/upto={batch_id}"))
     return write
 
 
-def aggregate_to_change_log(agg: DataFrame, path: str, checkpoint: str,
-                            continuous: bool = False, interval: str = "1 minute") -> StreamingQuery:
-    """Run a streaming aggregation, appending each batch's updated totals to ``path``."""
+def aggregate_to_change_log(agg: DataFrame, path: str, checkpoint: str, keys: list[str],
+                            values: list[str], continuous: bool = False, interval: str = "1 minute",
+                            snapshot_every: int = 20) -> StreamingQuery:
+    """Run a streaming aggregation, appending each batch's updated totals to ``path/log``.
+
+    Every ``snapshot_every`` batches the current totals are also written as
+    ``path/snapshot/upto=<batch id>``, so reading the current result scans
+    one snapshot and at most ``snapshot_every`` log batches however long the
+    query has run.  A replayed batch overwrites its own log partition and
+    snapshot, so writes are idempotent.
+    """
     _use_rocksdb(agg.sparkSession)
     w = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_change_log_writer(path)))
+         .foreachBatch(_change_log_writer(path, keys, values, snapshot_every)))
     w = w.trigger(processingTime=interval) if continuous else w.trigger(availableNow=True)
     return w.start()
 
 
-def current_result(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value per key from a change log written by ``aggregate_to_change_log``."""
-    log = spark.read.parquet(path)
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
-
-
 def _dirs(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
     base = out_dir.rstrip("/") if out_dir else scratch_dir(spark, name)
     return f"{base}/result", f"{base}/_checkpoint"
@@ -97,8 +128,9 @@ def monthly_duration_stream(spark: SparkSession, source_dir: str, out_dir: str |
     t = with_file_month(trip_stream(spark, source_dir, pattern)).where(F.col("duration").isNotNull())
     agg = t.groupBy("year", "month").agg(F.sum("duration").alias("total_seconds"),
                                          F.count("duration").alias("trip_count"))
-    run_available(aggregate_to_change_log(agg, result, ckpt))
-    cur = current_result(spark, result, ["year", "month"], ["total_seconds", "trip_count"])
+    keys, values = ["year", "month"], ["total_seconds", "trip_count"]
+    run_available(aggregate_to_change_log(agg, result, ckpt, keys, values))
+    cur = current_result(spark, result, keys, values)
     avg = F.col("total_seconds") / F.col("trip_count")
     return cur.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("year_month"),
                       avg.alias("avg_trip_seconds"), (avg / 60.0).alias("avg_duration_min"),
@@ -110,8 +142,9 @@ def route_pair_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
     """Directed pair trip counts kept current as trip files arrive."""
     result, ckpt = _dirs(spark, out_dir, "route_pair_counts_stream")
     agg = flows.route_pair_counts(trip_stream(spark, source_dir, pattern)).drop("route_key")
-    run_available(aggregate_to_change_log(agg, result, ckpt))
-    cur = current_result(spark, result, ["origin_id", "dest_id"], ["count"])
+    keys = ["origin_id", "dest_id"]
+    run_available(aggregate_to_change_log(agg, result, ckpt, keys, ["count"]))
+    cur = current_result(spark, result, keys, ["count"])
     return cur.select("origin_id", "dest_id", F.concat_ws("|", "origin_id", "dest_id").alias("route_key"),
                       F.col("count").cast("bigint"))
 
@@ -126,8 +159,8 @@ def station_hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir:
     result, ckpt = _dirs(spark, out_dir, "station_hourly_counts_stream")
     agg = (flows.station_hourly_counts(trip_stream(spark, source_dir, pattern), grains=("day",))
            .drop("grain"))
-    run_available(aggregate_to_change_log(agg, result, ckpt))
     keys = ["period", "station_id", "direction", "hour"]
+    run_available(aggregate_to_change_log(agg, result, ckpt, keys, ["count"]))
     return current_result(spark, result, keys, ["count"]).select(*keys, F.col("count").cast("bigint"))
 
 

@@ -134,3 +134,24 @@ def test_streaming_counts_resume_across_runs(spark, sf_small, tmp_path):
     con.execute(f"CREATE VIEW trips AS SELECT * FROM read_parquet('{sf_small}/trips.parquet')")
     expected = sorted(tuple(r) for r in con.execute(sql_text("route_pair_counts_stream")).fetchall())
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_change_log_snapshots_keep_the_current_result(spark, sf_small, tmp_path):
+    from spokes.operators import flows
+    from spokes.streaming import jobs
+
+    src = tmp_path / "src"
+    os.makedirs(src)
+    table = pq.read_table(f"{sf_small}/trips.parquet")
+    files = sorted(set(table.column("file_path").to_pylist()))
+    for k in range(4):
+        part = pa.array(files[k::4])
+        pq.write_table(table.filter(pc.is_in(table.column("file_path"), value_set=part)), f"{src}/trips_{k}.parquet")
+    out, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
+    keys = ["origin_id", "dest_id"]
+    agg = flows.route_pair_counts(jobs.trip_stream(spark, str(src), max_files_per_trigger=1)).drop("route_key")
+    jobs.run_available(jobs.aggregate_to_change_log(agg, out, ckpt, keys, ["count"], snapshot_every=2))
+    assert sorted(os.listdir(f"{out}/snapshot")) == ["upto=1", "upto=3"]
+    got = jobs.current_result(spark, out, keys, ["count"])
+    expected = batch.route_pair_counts(spark, sf_small).select(*keys, "count")
+    assert spark_rows(got) == spark_rows(expected)
