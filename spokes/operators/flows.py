@@ -141,6 +141,17 @@ def period_timeline(trips: DataFrame) -> DataFrame:
     return periods.select("grain", (F.row_number().over(w) - 1).cast("int").alias("idx"), "period")
 
 
+def period_at(timeline: DataFrame, grain: str, idx: int) -> DataFrame:
+    """The period at position ``idx`` of one grain's timeline, clamped to its ends.
+
+    A position past the last period gives the last one (and a negative one the
+    first), as a period slider does; an empty timeline gives no row.
+    """
+    t = timeline.where(F.col("grain") == grain)
+    last = t.agg(F.max("idx")).scalar()
+    return t.where(F.col("idx") == F.least(F.greatest(F.lit(idx), F.lit(0)), last)).select("grain", "idx", "period")
+
+
 def flow_summary(trips: DataFrame) -> DataFrame:
     """One row: trips processed, distinct active periods, pairs and route years."""
     b = flow_base(trips)

@@ -78,3 +78,12 @@ def test_interpolation_reproduces_a_plane(spark, pts, a, b, c):
     for r in grid:
         if r.minutes != isochrones.FILL_MINUTES:  # inside the hull
             assert math.isclose(r.minutes, a * r.lon + b * r.lat + c, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_period_lookup_clamps_to_the_timeline(spark, sf_small):
+    timeline = batch.period_timeline(spark, sf_small)
+    years = sorted(r.period for r in timeline.where(F.col("grain") == "year").collect())
+    assert flows.period_at(timeline, "year", 0).first().period == years[0]
+    assert flows.period_at(timeline, "year", 10_000).first().period == years[-1]
+    assert flows.period_at(timeline, "year", -3).first().period == years[0]
+    assert flows.period_at(timeline, "week", 0).count() == 0
