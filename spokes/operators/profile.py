@@ -223,40 +223,43 @@ def top_start_stations(trips: DataFrame, n: int = 10) -> DataFrame:
         "station_name", "trip_count")
 
 
-def eda_report(trips: DataFrame) -> DataFrame:
+def eda_report(trips: DataFrame, bins: int = 60) -> DataFrame:
     """The published profiling report as one nested row.
 
-    Each part is its own small aggregate, attached to the duration statistics
-    row as a scalar subquery, so the trip table is scanned once per part and
-    never collected.
+    The global parts -- duration statistics, null counts of every column
+    and the one-minute histogram (bins as conditional counts) -- come from
+    one aggregation over the trips.  The per-month means and the per-name
+    counts need their own groupings and are attached as scalar subqueries,
+    so the trip table is scanned three times and never collected.
     """
-    m = _minutes(trips)
-    stats = m.agg(
-        F.count("x").alias("n_trips"),
+    x = F.col("duration") / 60.0
+    b = F.least(F.floor(x), F.lit(bins - 1)).cast("int")
+    cols = trips.columns
+    stats = trips.agg(
+        F.count("duration").alias("n_trips"),
         F.struct(
-            F.avg("x").alias("mean_min"),
+            F.avg(x).alias("mean_min"),
             (F.median("duration") / 60.0).alias("median_min"),
-            F.stddev_samp("x").alias("std_min"),
-            sample_skewness("x").alias("skewness"),
-            sample_kurtosis("x").alias("kurtosis"),
+            F.stddev_samp(x).alias("std_min"),
+            sample_skewness(x).alias("skewness"),
+            sample_kurtosis(x).alias("kurtosis"),
         ).alias("duration_stats"),
+        F.map_from_arrays(F.array(*[F.lit(c) for c in cols]),
+                          F.array(*[F.count(F.lit(1)) - F.count(F.col(f"`{c}`")) for c in cols])
+                          ).alias("null_counts_per_column"),
+        F.array(*[F.struct(F.lit(k).alias("bin_min"), F.count_if((x >= 0) & (b == k)).alias("count"))
+                  for k in range(bins)]).alias("duration_distribution"),
     )
     monthly = monthly_duration(trips).agg(
         F.count(F.lit(1)).alias("n_months"),
         F.sort_array(F.collect_list(F.struct(
             "year", "month", "avg_duration_min", "trip_count"))).alias("avg_by_month"))
-    nulls = column_profile(trips).agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "nulls"))).alias("null_counts_per_column"))
     names = station_name_counts(trips).agg(
         F.sort_array(F.collect_list(F.struct(
             (-F.col("trip_count")).alias("_neg"), "station_name", "trip_count"))).alias("_names"))
     names = names.select(F.transform("_names", lambda s: F.struct(
         s["station_name"].alias("station_name"), s["trip_count"].alias("trip_count"))).alias("station_trip_counts"))
-    hist = duration_histogram(trips).agg(
-        F.sort_array(F.collect_list(F.struct("bin_min", "count"))).alias("duration_distribution"))
     months = monthly.select(F.struct("n_months", "avg_by_month")).scalar()
     return stats.select("n_trips", months["n_months"].alias("n_months"), "duration_stats",
-                        months["avg_by_month"].alias("avg_by_month"),
-                        nulls.scalar().alias("null_counts_per_column"),
-                        names.scalar().alias("station_trip_counts"),
-                        hist.scalar().alias("duration_distribution"))
+                        months["avg_by_month"].alias("avg_by_month"), "null_counts_per_column",
+                        names.scalar().alias("station_trip_counts"), "duration_distribution")
