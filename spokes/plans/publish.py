@@ -90,6 +90,24 @@ def trips_land(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return read_landed(spark, f"{out}/trips")
 
 
+def land_trip_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land raw monthly JSON trip files (``<root>/YYYY/MM/<shard>.json``) as the typed table.
+
+    The manifest is derived from the files themselves; records of files that
+    do not parse are rejected whole and those files are written to
+    ``rejected_files`` next to the table, as for the Parquet input.
+    """
+    from spokes.sources.trip_json import read_trip_json, read_trip_manifest
+
+    out = _out(spark, out_dir, "trips_land_json")
+    manifest = read_trip_manifest(spark, root)
+    landed, rejected = land_trips(read_trip_json(spark, root), manifest)
+    files = manifest.where(F.col("status") != "ok").select("file_path", F.col("status").alias("reason"))
+    sinks.write_parquet(landed, f"{out}/trips", partition_by=["year", "month"])
+    sinks.write_parquet(rejected.unionByName(files).distinct(), f"{out}/rejected_files")
+    return read_landed(spark, f"{out}/trips")
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed trip table with its declared column order."""
     return spark.read.schema(LANDED_TRIPS).parquet(path).select(*[f.name for f in LANDED_TRIPS.fields])

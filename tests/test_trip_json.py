@@ -58,3 +58,16 @@ def test_json_files_land_once(spark, tmp_path):
     assert rows == [(2024, 1, 0, 600), (2024, 1, 1, 601), (2024, 2, 0, 602),
                     (2024, 3, 0, 603), (2024, 3, 1, 604), (2024, 3, 2, 605)]
     assert got.where("start_station_id = '47'").count() == 6
+
+
+def test_batch_landing_rejects_unparsable_files(spark, tmp_path):
+    from spokes.plans.publish import land_trip_json
+
+    root, out = str(tmp_path / "raw"), str(tmp_path / "landed")
+    write(root, "2024/01/a.json", json.dumps([trip(0), trip(1)]))
+    write(root, "2024/02/a.json", json.dumps({"trips": [trip(2)]}))
+    write(root, "2024/03/a.json", json.dumps([trip(3), trip(4)])[:-30])
+    got = land_trip_json(spark, root, out)
+    assert sorted((r.year, r.month, r.src_pos) for r in got.collect()) == [(2024, 1, 0), (2024, 1, 1), (2024, 2, 0)]
+    rejected = {(r.file_path, r.reason) for r in spark.read.parquet(f"{out}/rejected_files").collect()}
+    assert rejected == {("2024/03/a.json", "truncated")}
