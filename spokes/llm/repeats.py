@@ -11,6 +11,7 @@ but the run isn't, at the ends of repeated passages, are single windows compared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,101 +21,104 @@ from pyspark.sql import functions as F
 from spokes.llm.common import held, saved, slices, text_buffers
 from spokes.llm.shingles import STEP, mixed
 
-#: Bytes of a repeated string, and of the short strings that represent it.
-LENGTH, SHORT = 50, 20
+#: Bytes of a repeated string.
+LENGTH = 50
+#: Bytes of the short strings that represent it, in the order in which they are tried.  Each choice
+#: looks only at what the one before left open, and the last settles everything.
+SHORT = (20, 40, 50)
 _plain = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 256, dtype=np.uint64)
 
 
-def _power(n: int) -> np.uint64:
-    return np.uint64(pow(int(STEP), n, 2**64))
+def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes, by their first byte."""
+    power = lambda n: np.uint64(pow(int(STEP), n, 2**64))
+    part, size, found, done = _plain[raw], 1, None, 0
+    while size <= length:
+        if length & size:  # strings are put together from parts of 1, 2, 4, ... bytes
+            more = part[done:]
+            found = more if found is None else found[:len(more)] * power(size) + more[:len(found)]
+            done += size
+        part, size = part[:-size] * power(size) + part[size:], 2 * size
+    return found
 
 
-def _joined(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarray:
-    """Hashes of strings made of one of ``left`` and the one ``shift`` bytes on in ``right``."""
-    n = len(right) - shift
-    return left[:n] * _power(shift) + right[shift:]
+def smallest_within(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of each ``span`` neighbouring values."""
+    total, reach = len(values) - span + 1, 1
+    while 2 * reach <= span:
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
+    return np.minimum(values[:total], values[span - reach:span - reach + total])
 
 
-def window_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``SHORT`` and of ``LENGTH`` bytes, by their first byte."""
-    one = _plain[raw]
-    two = _joined(one, one, 1)
-    four = _joined(two, two, 2)
-    sixteen = _joined(eight := _joined(four, four, 4), eight, 8)
-    short = sixteen[:len(raw) - SHORT + 1] * _power(4) + four[16:]
-    pair = _joined(sixteen, sixteen, 16)
-    long = _joined(pair, sixteen, 32)
-    return short, long[:len(raw) - LENGTH + 1] * _power(2) + two[48:]
+def runs(raw: np.ndarray, offsets: np.ndarray, short: int, at: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with one representative: its hash, the run's, row and place.
 
-
-def runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one representative: its hash, the run's hash, row, first byte and windows."""
-    none = np.zeros(0, np.int64)
-    if len(raw) < LENGTH:
-        return none, none, none, none, none
-    short, long = window_hashes(raw)
+    ``at`` names the first bytes of the windows to look at, by default all.  A place is the run's
+    first byte in its text times 64, plus its number of windows.
+    """
+    if len(raw) >= LENGTH:
+        long = string_hashes(raw, LENGTH)
+        if at is None:
+            at = np.arange(len(long))
+            at = at[at + LENGTH <= offsets[np.searchsorted(offsets, at, "right")]]
+    if len(raw) < LENGTH or not len(at):
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     low = np.uint64(63)
+    brief = string_hashes(raw, short)
     # places modulo 64 tell the short strings of a window apart
-    best = (mixed(short) & ~low) | (np.arange(len(short), dtype=np.uint64) & low)
-    span = LENGTH - SHORT + 1
-    for step in (1, 2, 4, 8):
-        best = np.minimum(best[:-step], best[step:])
-    best = np.minimum(best[:len(long)], best[span - 16:span - 16 + len(long)])
-    row = np.searchsorted(offsets, np.arange(len(long)), "right") - 1
-    inside = np.arange(len(long)) + LENGTH <= offsets[row + 1]
-    at = np.flatnonzero(inside)
-    if not len(at):
-        return none, none, none, none, none
-    new = np.r_[True, (best[at[1:]] != best[at[:-1]]) | (row[at[1:]] != row[at[:-1]])]
-    first = at[new]
-    last = at[np.r_[np.flatnonzero(new)[1:] - 1, len(at) - 1]]
+    best = smallest_within((mixed(brief) & ~low) | (np.arange(len(brief), dtype=np.uint64) & low), LENGTH - short + 1)[at]
+    row = np.searchsorted(offsets, at, "right") - 1
+    new = np.flatnonzero(np.r_[True, (best[1:] != best[:-1]) | (row[1:] != row[:-1]) | (np.diff(at) != 1)])
+    first, last = at[new], at[np.r_[new[1:] - 1, len(at) - 1]]
     whole = mixed(long[first] + mixed(long[last]) + (last - first).astype(np.uint64))
-    return (best[first] & ~low).view(np.int64), (whole >> np.uint64(32)).astype(np.int64), row[first], first - offsets[row[first]], last - first + 1
+    return (best[new] & ~low).view(np.int64), (whole >> np.uint64(32)).astype(np.int64), row[new], (first - offsets[row[new]]) * 64 + last - first + 1
 
 
 def _read(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
 
 
-def repeated_spans(docs: DataFrame, held_runs: int = 3_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, held_runs: int = 5_000_000) -> DataFrame:
     """doc_id, start and end (bytes) of strings that a smaller doc_id has too; they overlap.
 
-    Runs whose windows need a closer look are held by every task up to ``held_runs``; with more,
-    the texts are shuffled to them.
+    Runs that need a closer look are held by every task up to ``held_runs``; with more, the texts
+    are shuffled to them.
     """
-    def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                key, whole, row, start, windows = runs(*text_buffers(part.column("text")))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(whole.astype(np.uint32).view(np.int32)), part.column("doc_id").take(pa.array(row)),
-                     pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))], names=["key", "whole", "doc_id", "start", "windows"])
+    def represent(short: int):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text", 1 << 20):
+                    raw, offsets = text_buffers(part.column("text"))
+                    at = None
+                    if "places" in part.schema.names:
+                        places = part.column("places")
+                        own = np.repeat(offsets[:-1], pa.compute.list_value_length(places).to_numpy())
+                        places = places.flatten().to_numpy()
+                        counts = places % 64
+                        at = np.repeat(own + places // 64 - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                        at = np.unique(at)
+                    key, whole, row, place = runs(raw, offsets, short, at)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key), pa.array(whole.astype(np.uint32).view(np.int32)), part.column("doc_id").take(pa.array(row)), pa.array(place)],
+                        names=["key", "whole", "doc_id", "place"])
+
+        return find
 
-    found = _read(docs).where("doc_id is not null").mapInArrow(represent, "key long, whole int, doc_id long, start int, windows int")
     by_key, by_run = Window.partitionBy("key"), Window.partitionBy("key", "whole")
-    shared = (found.repartition("key").withColumn("_first", F.min("doc_id").over(by_key)).withColumn("_last", F.max("doc_id").over(by_key))
-              .where("_first < _last").withColumn("_owner", F.min("doc_id").over(by_run))
-              .withColumn("_one", F.min("whole").over(by_key) == F.max("whole").over(by_key)))
-    shared = saved(shared.where("doc_id > _owner or not _one").select("doc_id", "start", "windows", (F.col("doc_id") > F.col("_owner")).alias("settled")))
-    whole = shared.where("settled").select("doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
-    open_ = saved(shared.where("not settled").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
-    count = open_.agg(F.sum(F.size("runs"))).first()[0] or 0
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                raw = np.frombuffer(batch.column("text")[i].as_buffer(), np.uint8)
-                own = batch.column("runs")[i].values
-                start, windows = (own.field(c).to_numpy() for c in ("start", "windows"))
-                places = np.unique(np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum()))
-                hashes = window_hashes(raw)[1][places]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array([doc_id] * len(places), pa.int64()), pa.array(places.astype(np.int32))],
-                                                 names=["hash", "doc_id", "start"])
-
-    single = (_read(docs).join(F.broadcast(open_) if count <= held_runs else open_, "doc_id").mapInArrow(look, "hash long, doc_id long, start int")
-              .withColumn("_owner", F.min("doc_id").over(Window.partitionBy("hash"))).where("doc_id > _owner")
-              .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
-    return whole.union(single)
+    texts, settled = _read(docs).where("doc_id is not null"), []
+    for short in SHORT:
+        found = texts.mapInArrow(represent(short), "key long, whole int, doc_id long, place long")
+        shared = (found.repartition("key").withColumn("_first", F.min("doc_id").over(by_key)).withColumn("_last", F.max("doc_id").over(by_key))
+                  .where("_first < _last").withColumn("_owner", F.min("doc_id").over(by_run))
+                  .withColumn("_one", F.min("whole").over(by_key) == F.max("whole").over(by_key)))
+        shared = saved(shared.where("doc_id > _owner or not _one").select("doc_id", "place", (F.col("doc_id") > F.col("_owner")).alias("settled")))
+        start = F.floor(F.col("place") / 64)
+        settled.append(shared.where("settled").select("doc_id", start.alias("start"), (start + F.col("place") % 64 + LENGTH - 1).alias("end")))
+        left = shared.where("not settled")
+        few = left.count() <= held_runs
+        left = left.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        texts = _read(docs).join(F.broadcast(left) if few else left, "doc_id")
+    return reduce(DataFrame.union, settled)
 
 
 def merged(spans: DataFrame) -> DataFrame:

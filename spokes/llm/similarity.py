@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.common import saved, slices, text_buffers
+from spokes.llm.common import held, saved, slices, text_buffers
 from spokes.llm.components import components
 from spokes.llm.shingles import mixed, shingle_sets
 
@@ -30,6 +30,8 @@ while LIMITS[-1] < 2**40:
 LIMITS = np.array(LIMITS)
 #: Most sets, and most shingles in them, that one comparison holds at a time.
 HELD_SETS, HELD_SHINGLES = 2048, 4_000_000
+#: Up to so many documents with their groups are held by every task; more are shuffled with the texts.
+HELD_SEATS = 1_000_000
 
 
 def alike(overlap, a, b):
@@ -51,11 +53,11 @@ def first_nodes(shingles: np.ndarray) -> np.ndarray:
     for level in range(np.searchsorted(LIMITS, size, "right"), np.searchsorted(LIMITS, size * 5 // 4, "right") + 1):
         largest = int(LIMITS[level]) - 1
         ranges = int(2 * largest // 9 * 1.08) + 3
-        held = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, held[1:] != held[:-1]])
-        keys.append(mixed(np.add.reduceat(mixed(shingles + np.uint64(level)), starts) + held[starts]))
+        range_ = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        starts = np.flatnonzero(np.r_[True, range_[1:] != range_[:-1]])
+        keys.append(mixed(np.add.reduceat(mixed(shingles + np.uint64(level)), starts) + range_[starts]))
         if len(starts) <= (size + min(size * 5 // 4, largest)) // 9:
-            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), held)
+            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), range_)
             keys.append(mixed(mixed(empty + np.uint64(1)) + np.uint64(level)))
     return np.concatenate(keys)
 
@@ -108,6 +110,17 @@ def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
     return shingle_sets(*text_buffers(part.column("text")))
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each hash, which are enough to tell the shingles of a group apart."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    wide = np.zeros((len(raw) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
+    return wide.view(">u8").reshape(-1).astype(np.uint64)
+
+
 def _signed(values) -> pa.Array:
     return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
 
@@ -147,19 +160,8 @@ def similar_links(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Links (a, b) between the nodes of alike sets, enough to connect each component."""
     met = saved(meetings(docs))
     groups = met.union(met.select(F.col("hub").alias("node"), "hub").distinct())
-    wanted = groups.select("node").distinct().join(counts, "node").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    wanted = saved(wanted)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = _sets(part)
-                yield pa.RecordBatch.from_arrays([_signed([mixed(s).sum() for s in found]), pa.array([s.tobytes() for s in found], pa.binary())],
-                                                 names=["node", "shingles"])
-
-    held = (docs.join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
-            .mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]))
+    wanted = saved(groups.select("node").distinct().join(counts, "node").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
     totals = groups.join(wanted, "node").groupBy("hub").agg(F.count("*").alias("sets"), F.sum("size").alias("shingles"))
     parts = F.ceil(F.greatest(F.col("sets") * 2 / HELD_SETS, F.col("shingles") * 2 / HELD_SHINGLES)).cast("int")
     # a large group is cut in parts, and each part meets each other one
@@ -167,7 +169,21 @@ def similar_links(docs: DataFrame, counts: DataFrame) -> DataFrame:
     own = F.pmod(F.hash("node"), F.col("parts"))
     dealt = (groups.join(parts, "hub").withColumn("_own", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("hub", "node", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high")))
+             .select("node", F.struct("hub", "node", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high")).alias("seat"))
+             .join(wanted, "node").groupBy("doc_id").agg(F.collect_list("seat").alias("seats")))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = _sets(part)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("seats"), _signed([mixed(s).sum() for s in found]), pa.array([_packed(s) for s in found], pa.binary())],
+                    names=["seats", "own", "shingles"])
+
+    seated = docs.join(held(saved(dealt), HELD_SEATS), "doc_id").select("seats", "text")
+    kind = "seats array<struct<hub:long,node:long,low:int,high:int>>, own long, shingles binary"
+    members = (seated.mapInArrow(sets, kind).select(F.explode("seats").alias("seat"), "own", "shingles")
+               .select("seat.*", "own", "shingles").where("node = own").drop("own"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, nodes, members = None, [], []
@@ -183,10 +199,10 @@ def similar_links(docs: DataFrame, counts: DataFrame) -> DataFrame:
                     yield links()
                     group, nodes, members = (hub, low, high), [], []
                 nodes.append(node)
-                members.append(np.frombuffer(raw, np.uint64))
+                members.append(_unpacked(raw))
         yield links()
 
-    return (dealt.join(held, "node").repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
+    return (members.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
             .mapInArrow(compare, "a long, b long"))
 
 
