@@ -15,8 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh3_64_hexdigest as hash64
 
 #: A phrase ends at a line's end or with a word that ends in d, l, r, t or an ASCII character that
@@ -85,20 +85,20 @@ def likeness(one: str, other: str) -> float:
     return 2 * shared / (len(only_one) + len(only_other) + 2 * shared)
 
 
-def fingerprints(text: Column | str) -> Column:
-    """The fingerprint of each text of a column."""
-    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([fingerprint(t) for t in texts.to_pylist()], pa.string())
+def fingerprinted(rows: DataFrame, texts: list[str], near: dict[str, tuple[str, str]]) -> DataFrame:
+    """Put fingerprints in place of the columns ``texts``, and add how alike two of them are.
 
-    return F.arrow_udf(each, "string")(text)
-
-
-def likenesses(one: Column | str, other: Column | str) -> Column:
-    """How alike two columns of fingerprints are, row by row; null where either is null."""
-    def each(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in batches:
-            yield pa.array([None if x is None or y is None else likeness(x, y)
-                            for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
-
-    return F.arrow_udf(each, "double")(one, other)
+    ``near`` names each added column and the two text columns that it compares.  Null texts count as
+    empty; other columns are kept.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = {c: [fingerprint(t) for t in part.column(c).to_pylist()] for c in texts}
+                columns = [pa.array(found[c], pa.string()) if c in found else part.column(c) for c in part.schema.names]
+                columns += [pa.array(map(likeness, found[a], found[b]), pa.float64()) for a, b in near.values()]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *near])
+
+    kind = StructType([*rows.schema.fields, *(StructField(name, DoubleType()) for name in near)])
+    return rows.mapInArrow(work, kind)
