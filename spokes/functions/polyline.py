@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from spokes.functions.columns import as_col
 
 VALUE_PATTERN = "[_-~]*[?-^]"
-WHOLE_PATTERN = "^(?:[_-~]*[?-^])+$"
+OUTSIDE_PATTERN = "[^?-~]"
+END_PATTERN = "[?-^]$"
 PRECISION = 1e5
 # 13 groups of 5 bits cover every 64-bit value.
 MAX_GROUPS = 13
@@ -40,7 +41,7 @@ def value_chunks(poly: str | Column) -> Column:
     p = as_col(poly)
     chunks = F.regexp_extract_all(p, F.lit(VALUE_PATTERN), 0)
     too_long = rf"[_-~]{{{MAX_GROUPS},}}"
-    ok = p.rlike(WHOLE_PATTERN) & ~p.rlike(too_long) & (F.size(chunks) % 2 == 0)
+    ok = ~p.rlike(OUTSIDE_PATTERN) & p.rlike(END_PATTERN) & ~p.rlike(too_long) & (F.size(chunks) % 2 == 0)
     return F.when(ok, chunks)
 
 

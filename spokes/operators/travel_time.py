@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,13 +132,16 @@ def _median_of(v: DataFrame, accuracy: int, max_exact: int) -> float | None:
         below, inside = row["below"], row["inside"]
         if not (below <= targets[0] and targets[1] < below + inside) or inside >= size:
             break
+        if lo == hi:
+            return lo
         offset += below
         lo_bound, hi_bound = lo, hi
         subset = v.where((F.col("v") >= lo_bound) & (F.col("v") <= hi_bound))
         size = inside
-    sorted_vals = F.sort_array(F.collect_list("v"))
-    r0, r1 = ranks[0] - offset + 1, ranks[1] - offset + 1
-    a, b = subset.agg(F.element_at(sorted_vals, r0), F.element_at(sorted_vals, r1)).first()
+    # equal values are counted first, so however many share one value, few rows are sorted
+    counts = subset.groupBy("v").agg(F.count("*").alias("n"))
+    upto = counts.withColumn("upto", F.sum("n").over(Window.orderBy("v")))
+    a, b = upto.agg(*[F.min(F.when(F.col("upto") > r - offset, F.col("v"))) for r in ranks]).first()
     if math.isinf(a) and math.isinf(b) and a == b:
         return a
     return (a + b) / 2.0

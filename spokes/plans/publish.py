@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spokes.functions import start_local
 from spokes.operators import flows, isochrones, profile, route_plan, routes, stations, travel_time
 from spokes.operators import trips as trip_ops
 from spokes.session import scratch_dir
 from spokes.sources import sinks
-from spokes.sources.prepared import prepared_scan
+from spokes.sources.prepared import latest_version, prepared_scan
 from spokes.sources.schemas import LANDED_TRIPS
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
 
@@ -33,7 +34,7 @@ def monthly_duration(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = _out(spark, out_dir, "monthly_duration")
     result = profile.monthly_duration(read_trips(spark, data_dir)).orderBy("year", "month")
     sinks.write_envelope(result, f"{out}/avg_trip_time_by_month")
-    return prepared_scan(spark, f"{out}/avg_trip_time_by_month").select(*result.columns)
+    return prepared_scan(spark, f"{out}/avg_trip_time_by_month", schema=result.schema)
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +44,8 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     stamp = sinks.run_stamp()
     report.select(F.lit(stamp).alias("last_execution"), F.struct(*report.columns).alias("data")) \
         .coalesce(1).write.mode("overwrite").json(f"{out}/eda_summary_stats")
-    return report
+    published = StructType([StructField("data", report.schema)])
+    return spark.read.schema(published).json(f"{out}/eda_summary_stats").select("data.*")
 
 
 def station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "station_catalog")
     catalog = stations.station_catalog(read_trips(spark, data_dir))
     sinks.write_envelope(catalog.orderBy(*stations.id_order()), f"{out}/stations")
-    return prepared_scan(spark, f"{out}/stations").select(*catalog.columns)
+    return prepared_scan(spark, f"{out}/stations", schema=catalog.schema)
 
 
 # ---- landing and quarantine -------------------------------------------------
@@ -64,10 +66,10 @@ def land_trips(trips: DataFrame, trip_files: DataFrame) -> tuple[DataFrame, Data
     """
     ok = trip_files.where(F.col("status") == "ok").select("file_path").distinct()
     landed = _landed_columns(trips.join(ok, "file_path", "left_semi"))
-    seen = trips.select("file_path").distinct()
-    rejected = (seen.join(ok, "file_path", "left_anti")
-                .join(trip_files.select("file_path", "status"), "file_path", "left")
-                .select("file_path", F.coalesce("status", F.lit("not_listed")).alias("reason")))
+    unlisted = trips.select("file_path").distinct().join(trip_files, "file_path", "left_anti")
+    rejected = (trip_files.where(F.col("status") != "ok").join(ok, "file_path", "left_anti")
+                .select("file_path", F.col("status").alias("reason")).distinct()
+                .union(unlisted.select("file_path", F.lit("not_listed"))))
     return landed, rejected
 
 
@@ -102,9 +104,8 @@ def land_trip_json(spark: SparkSession, root: str, out_dir: str | None = None) -
     out = _out(spark, out_dir, "trips_land_json")
     manifest = read_trip_manifest(spark, root)
     landed, rejected = land_trips(read_trip_json(spark, root), manifest)
-    files = manifest.where(F.col("status") != "ok").select("file_path", F.col("status").alias("reason"))
     sinks.write_parquet(landed, f"{out}/trips", partition_by=["year", "month"])
-    sinks.write_parquet(rejected.unionByName(files).distinct(), f"{out}/rejected_files")
+    sinks.write_parquet(rejected, f"{out}/rejected_files")
     return read_landed(spark, f"{out}/trips")
 
 
@@ -128,8 +129,8 @@ def flow_counts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The trips are scanned and shuffled once into (day, hour, origin,
     destination) counts, written to the output folder; every published table
-    rolls up from that table.  Daily tables are split by start year with
-    dynamic partition overwrite.  Returns one row per written table with its
+    rolls up from that table.  Daily tables are split by start year and
+    replaced as a whole, so years of an earlier run don't stay.  Returns one row per written table with its
     row count.
     """
     out = _out(spark, out_dir, "flow_counts")
@@ -146,9 +147,9 @@ def flow_counts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
         sinks.write_parquet(flows.route_hourly_counts(base, grains=(grain,)).drop("grain"),
                             f"{out}/route_by_{grain}")
     day = F.substring("period", 1, 4)
-    sinks.write_partitions(flows.station_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
+    sinks.write_parquet(flows.station_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
                            f"{out}/station_by_day", ["year"])
-    sinks.write_partitions(flows.route_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
+    sinks.write_parquet(flows.route_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
                            f"{out}/route_by_day", ["year"])
 
     processed = base.agg(F.sum("count")).first()[0] or 0
@@ -205,14 +206,23 @@ def route_cache_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def route_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        force: bool = False) -> DataFrame:
-    """Merge fetched documents into the cache and write it back, one document per pair."""
+    """Merge fetched documents into the cache and write it back, one document per pair.
+
+    Each run starts from the merged cache that the run before left in ``out_dir`` and writes the
+    next version, which counts once it is complete.
+    """
     out = _out(spark, out_dir, "route_cache_upsert")
-    merged = routes.route_cache_upsert(read_route_cache(spark, data_dir), read_route_fetches(spark, data_dir), force)
+    done = latest_version(spark, f"{out}/route_cache", "version")
+    cache = read_route_cache(spark, data_dir)
+    if done is not None:
+        cache = spark.read.schema(cache.schema).parquet(f"{out}/route_cache/version={done}")
+    merged = routes.route_cache_upsert(cache, read_route_fetches(spark, data_dir), force)
     docs = merged.select(F.concat_ws("_", "origin_id", "dest_id").alias("_stem"), "*").select(
         F.concat(F.col("_stem"), F.lit(".json")).alias("file_name"), "origin_id", "dest_id", "fetched_at",
         "source", "response")
-    sinks.write_parquet(docs, f"{out}/route_cache")
-    return spark.read.parquet(f"{out}/route_cache").select("origin_id", "dest_id", "fetched_at", "source", "response")
+    written = f"{out}/route_cache/version={(done or 0) + 1}"
+    sinks.write_parquet(docs, written)
+    return spark.read.parquet(written).select("origin_id", "dest_id", "fetched_at", "source", "response")
 
 
 def routes_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -220,7 +230,8 @@ def routes_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The route table grows with the cache, so it is written in parallel as
     JSON Lines (one file per partition) rather than as one enveloped
-    document; the run stamp and row count go to ``routes_metadata``.  When
+    document: each line is an envelope of its own with the run stamp and one
+    row.  The row count goes to ``routes_metadata``.  When
     the cache holds no documents the previous export is left in place.
     """
     out = _out(spark, out_dir, "routes_export")
@@ -228,7 +239,8 @@ def routes_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     slim = routes.routes_slim(cache)
     if cache.isEmpty():
         return slim
-    sinks.write_json_lines(slim, f"{out}/routes")
+    row = F.array(F.struct(*slim.columns)).alias("data")
+    sinks.write_json_lines(slim.select(F.lit(sinks.run_stamp()).alias("last_execution"), row), f"{out}/routes")
     published = prepared_scan(spark, f"{out}/routes", schema=slim.schema).select(*slim.columns)
     sinks.write_run_metadata(spark, f"{out}/routes_metadata", rows=published.count())
     return published

@@ -8,7 +8,6 @@ folder when the session runs in local mode and none is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root for ``name``."""
     root = checkpoint_root(spark)
-    path = f"{root}/spokes/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/spokes/{name}-{uuid.uuid4().hex[:12]}"

@@ -26,10 +26,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokes.operators import flows
 from spokes.operators.profile import with_file_month
 from spokes.session import scratch_dir
+from spokes.sources.prepared import file_names, latest_version
 from spokes.sources.schemas import LANDED_TRIPS, TRIPS
 from spokes.sources.tables import read_trip_files
 
@@ -39,10 +41,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def trip_stream(spark: SparkSession, source_dir: str, pattern: str = "trips*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip records of the Parquet files under ``source_dir`` matching ``pattern``."""
-    reader = spark.readStream.schema(TRIPS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TRIPS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # a table is one file or a folder of files; the pattern names either
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -58,22 +61,15 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id of the newest complete snapshot under ``path/snapshot`` (folders ``upto=<id>``)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/snapshot")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
-           if st.isDirectory() and st.getPath().getName().startswith("upto=")
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max(ids) if ids else None
+def current_result(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                   schema: StructType | None = None) -> DataFrame:
+    """The latest value per key: the newest snapshot plus the change-log batches after it.
 
-
-def current_result(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value per key: the newest snapshot plus the change-log batches after it."""
-    upto = _latest_snapshot(spark, path)
+    Before any input has arrived there is no log; the result is then an empty table of ``schema``.
+    """
+    if schema is not None and not file_names(spark, f"{path}/log"):
+        return spark.createDataFrame([], schema).select(*keys, *values)
+    upto = latest_version(spark, f"{path}/snapshot", "upto")
     log = spark.read.parquet(f"{path}/log")
     if upto is not None:
         snap = (spark.read.parquet(f"{path}/snapshot/upto={upto}")
@@ -117,10 +113,6 @@ def _dirs(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str
     return f"{base}/result", f"{base}/_checkpoint"
 
 
-def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
-
 def monthly_duration_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                             pattern: str = "trips*.parquet") -> DataFrame:
     """Per file month: mean duration and count, kept current as trip files arrive."""
@@ -130,7 +122,7 @@ def monthly_duration_stream(spark: SparkSession, source_dir: str, out_dir: str |
                                          F.count("duration").alias("trip_count"))
     keys, values = ["year", "month"], ["total_seconds", "trip_count"]
     run_available(aggregate_to_change_log(agg, result, ckpt, keys, values))
-    cur = current_result(spark, result, keys, values)
+    cur = current_result(spark, result, keys, values, agg.schema)
     avg = F.col("total_seconds") / F.col("trip_count")
     return cur.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("year_month"),
                       avg.alias("avg_trip_seconds"), (avg / 60.0).alias("avg_duration_min"),
@@ -144,7 +136,7 @@ def route_pair_counts_stream(spark: SparkSession, source_dir: str, out_dir: str
     agg = flows.route_pair_counts(trip_stream(spark, source_dir, pattern)).drop("route_key")
     keys = ["origin_id", "dest_id"]
     run_available(aggregate_to_change_log(agg, result, ckpt, keys, ["count"]))
-    cur = current_result(spark, result, keys, ["count"])
+    cur = current_result(spark, result, keys, ["count"], agg.schema)
     return cur.select("origin_id", "dest_id", F.concat_ws("|", "origin_id", "dest_id").alias("route_key"),
                       F.col("count").cast("bigint"))
 
@@ -161,7 +153,12 @@ def station_hourly_counts_stream(spark: SparkSession, source_dir: str, out_dir:
            .drop("grain"))
     keys = ["period", "station_id", "direction", "hour"]
     run_available(aggregate_to_change_log(agg, result, ckpt, keys, ["count"]))
-    return current_result(spark, result, keys, ["count"]).select(*keys, F.col("count").cast("bigint"))
+    return current_result(spark, result, keys, ["count"], agg.schema).select(*keys, F.col("count").cast("bigint"))
+
+
+def trips_ingest_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the folder's new trip files by its manifest."""
+    return ingest_incremental(spark, data_dir, data_dir, out_dir)
 
 
 def ingest_incremental(spark: SparkSession, source_dir: str, trip_files_dir: str,

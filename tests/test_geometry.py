@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokes.functions import decode_polyline
+from spokes.functions.polyline import value_chunks
 from spokes.operators import geometry
 
 
@@ -93,3 +94,9 @@ def test_extents_include_a_total_row(spark):
     total = rows[(None, None)]
     assert (total.min_lat, total.max_lat, total.min_lon, total.max_lon) == (-1.0, 3.0, 2.0, 9.0)
     assert total.first_lat is None
+
+
+def test_very_long_polylines_decode(spark):
+    row = spark.createDataFrame([("??" * 100_000, "??" * 5 + "_")], "long string, cut string").select(
+        F.size(value_chunks("long")).alias("values"), value_chunks("cut").alias("cut")).first()
+    assert row["values"] == 200_000 and row["cut"] is None

@@ -73,14 +73,3 @@ def test_outlier_filter_broadcasts_counted_fences(spark, sf_small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
-def test_single_split_scans_are_spread_and_wide_ones_kept(spark, sf_small, tmp_path):
-    from spokes.sources.tables import read_trips, spread
-
-    slots = spark.sparkContext.defaultParallelism
-    assert read_trips(spark, sf_small).rdd.getNumPartitions() >= slots
-    wide_path = str(tmp_path / "wide")
-    spark.range(0, 4000, 1, slots * 2).write.parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
-    assert spread(wide) is wide

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokes.operators.sql import sql_text
-from spokes.plans import batch, publish, streams
+from spokes.plans import batch, publish
+from spokes.streaming import jobs as streams
 from spokes.sources.prepared import prepared_scan
 
 from helpers import spark_rows
@@ -155,3 +156,27 @@ def test_change_log_snapshots_keep_the_current_result(spark, sf_small, tmp_path)
     got = jobs.current_result(spark, out, keys, ["count"])
     expected = batch.route_pair_counts(spark, sf_small).select(*keys, "count")
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, sf_small, tmp_path):
+    src = str(tmp_path / "src")
+    spark.read.parquet(f"{sf_small}/trips.parquet").repartition(3).write.parquet(f"{src}/trips.parquet")
+    got = streams.route_pair_counts_stream(spark, src, str(tmp_path / "out"))
+    assert spark_rows(got) == spark_rows(batch.route_pair_counts(spark, sf_small).select(*got.columns))
+
+
+def test_a_rerun_replaces_all_years_of_the_daily_tables(spark, sf_small, tmp_path):
+    out, src = str(tmp_path / "out"), str(tmp_path / "src")
+    publish.flow_counts_publish(spark, sf_small, out)
+    spark.read.parquet(f"{sf_small}/trips.parquet").where("started_at like '2024-%'").write.parquet(f"{src}/trips.parquet")
+    names = {r.table_name for r in publish.flow_counts_publish(spark, src, out).collect()}
+    assert {n for n in names if "_day_" in n} == {"station_by_day_2024", "route_by_day_2024"}
+
+
+def test_a_second_merge_starts_from_the_first(spark, sf_small, tmp_path):
+    out, src = str(tmp_path / "out"), str(tmp_path / "src")
+    first = publish.route_cache_upsert(spark, sf_small, out).select("origin_id", "dest_id").collect()
+    for name in ("route_cache", "route_fetches"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{src}/{name}.parquet")
+    again = publish.route_cache_upsert(spark, src, out).select("origin_id", "dest_id").collect()
+    assert sorted(again) == sorted(first)

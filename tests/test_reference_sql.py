@@ -10,7 +10,8 @@ from __future__ import annotations
 import pytest
 
 from spokes.operators.sql import sql_texts
-from spokes.plans import batch, publish, streams
+from spokes.plans import batch, publish
+from spokes.streaming import jobs as streams
 
 from helpers import duckdb_rows, spark_rows
 

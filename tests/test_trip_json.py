@@ -71,3 +71,14 @@ def test_batch_landing_rejects_unparsable_files(spark, tmp_path):
     assert sorted((r.year, r.month, r.src_pos) for r in got.collect()) == [(2024, 1, 0), (2024, 1, 1), (2024, 2, 0)]
     rejected = {(r.file_path, r.reason) for r in spark.read.parquet(f"{out}/rejected_files").collect()}
     assert rejected == {("2024/03/a.json", "truncated")}
+
+
+def test_indented_files_are_read_whole(spark, tmp_path):
+    folder = tmp_path / "2024" / "05"
+    folder.mkdir(parents=True)
+    text = json.dumps([{"duration": 60}, {"duration": 70}], indent=2)
+    (folder / "a.json").write_text("\n" + text + "   \n")
+    (folder / "b.json").write_text(text[:-20])
+    assert [r.duration for r in read_trip_json(spark, str(tmp_path)).orderBy("rec_index").collect()] == [60, 70]
+    status = {r.file_path: r.status for r in read_trip_manifest(spark, str(tmp_path)).collect()}
+    assert status == {"2024/05/a.json": "ok", "2024/05/b.json": "truncated"}
