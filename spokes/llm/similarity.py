@@ -67,13 +67,13 @@ def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     if len(sets) == 2:
         shared = len(sets[0]) + len(sets[1]) - len(np.union1d(*sets))
         return [(0, 1)] if alike(shared, len(sets[0]), len(sets[1])) else []
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int32)  # tables of all pairs are held, so numbers are kept short
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[place] > 1  # what only one set holds adds to no overlap
     owner, place = owner[shared], (np.cumsum(times > 1) - 1)[place[shared]]
     width = int((times > 1).sum())
-    rest = np.bincount(owner, minlength=len(sets))
+    rest = np.bincount(owner, minlength=len(sets)).astype(np.int32)
     need = -(-4 * (sizes[:, None] + sizes[None, :]) // 9)
     open_ = np.minimum.outer(rest, rest) >= need
     np.fill_diagonal(open_, False)
@@ -86,7 +86,7 @@ def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         here = (place >= low) & (place < low + step)
         path = np.zeros((len(sets), step), np.float32)
         path[owner[here], place[here] - low] = 1
-        rest = rest - np.bincount(owner[here], minlength=len(sets))
+        rest -= np.bincount(owner[here], minlength=len(sets)).astype(np.int32)
         nodes, node = np.unique(np.packbits(path[rows].astype(bool), axis=1), axis=0, return_inverse=True)
         node = node.reshape(-1)
         first = np.zeros(len(nodes), np.int64)
