@@ -170,6 +170,24 @@ def flow_summary(trips: DataFrame) -> DataFrame:
     )
 
 
+def like_for_like_growth(trips: DataFrame) -> DataFrame:
+    """Growth of departures per start month against the same month a year earlier.
+
+    Only stations with departures in both months are compared, so new stations don't count as
+    growth.  A month without such stations has zero counts and no growth.
+    """
+    departures = (station_hourly_counts(trips, grains=("month",)).where(F.col("direction") == "out")
+                  .groupBy("period", "station_id").agg(F.sum("count").alias("count")))
+    next_year = F.format_string("%04d%s", F.substring("period", 1, 4).cast("int") + 1, F.substring("period", 5, 3))
+    year_ago = departures.select(next_year.alias("period"), "station_id", F.col("count").alias("year_ago"))
+    both = F.col("year_ago").isNotNull()
+    months = departures.join(year_ago, ["period", "station_id"], "left").groupBy("period").agg(
+        F.sum("count").alias("trips"), F.count_if(both).alias("stations"),
+        F.sum(F.when(both, F.col("count")).otherwise(0)).alias("trips_comparable"),
+        F.sum(F.coalesce("year_ago", F.lit(0))).alias("trips_year_ago"))
+    return months.withColumn("growth", F.when(F.col("stations") > 0, F.col("trips_comparable") / F.col("trips_year_ago") - 1))
+
+
 def route_pairs_distinct_approx(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct directed pairs and active stations per start month.
 

@@ -49,12 +49,15 @@ def scan_report(scanned: DataFrame) -> DataFrame:
 
 
 def route_cache_resolve(plan: DataFrame, cache: DataFrame, force: bool = False) -> DataFrame:
-    """Each planned pair as a hit (with the cached response) or a miss."""
+    """Each planned pair as a hit (with the cached response) or a miss.
+
+    With ``force`` every pair is a miss and the cache isn't read.
+    """
+    if force:
+        return plan.select(*PAIR, F.lit(False).alias("cached"),
+                           F.lit(None).cast(ROUTE_RESPONSE).alias("response"))
     hits = usable_cache(cache).withColumn("_hit", F.lit(True))
     r = plan.select(*PAIR).join(hits, PAIR, "left")
-    if force:
-        return r.select(*PAIR, F.lit(False).alias("cached"),
-                        F.lit(None).cast(ROUTE_RESPONSE).alias("response"))
     return r.select(*PAIR, F.coalesce("_hit", F.lit(False)).alias("cached"), "response")
 
 

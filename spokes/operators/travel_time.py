@@ -76,6 +76,18 @@ def pair_median_duration(kept: DataFrame) -> DataFrame:
             .select(*PAIR, F.col("duration_sec").cast("double")))
 
 
+def route_time_check(kept: DataFrame, routes: DataFrame) -> DataFrame:
+    """Riders' median time against the routed time of the same directed pair.
+
+    ``routes`` has one row per pair with ``duration_sec``; pairs without a routed time are left
+    out, and a routed time of 0 gives no ratio.
+    """
+    observed = kept.groupBy(*PAIR).agg(F.count("*").alias("trips"), F.median("duration").cast("double").alias("observed_sec"))
+    routed = routes.where(F.col("duration_sec").isNotNull()).select(*PAIR, F.col("duration_sec").alias("routed_sec"))
+    ratio = F.when(F.col("routed_sec") != 0, F.col("observed_sec") / F.col("routed_sec"))
+    return observed.join(routed, PAIR).select(*PAIR, "trips", "observed_sec", "routed_sec", ratio.alias("ratio"))
+
+
 def pair_median_duration_approx(kept: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median per pair from a bounded quantile sketch."""
     return (kept.groupBy(*PAIR)

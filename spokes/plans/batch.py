@@ -150,6 +150,10 @@ def flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.flow_summary(read_trips(spark, data_dir))
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.like_for_like_growth(read_trips(spark, data_dir))
+
+
 def route_pairs_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.route_pairs_distinct_approx(read_trips(spark, data_dir))
 
@@ -195,6 +199,11 @@ def pair_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return travel_time.pair_median_duration_approx(travel_time.iqr_kept(read_trips(spark, data_dir)))
 
 
+def route_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel_time.route_time_check(travel_time.iqr_kept(read_trips(spark, data_dir)),
+                                        routes.routes_slim(read_route_cache(spark, data_dir)))
+
+
 def median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_time.median_speed(kept_trips(spark, data_dir))
 

@@ -196,6 +196,22 @@ def route_cache_resolve(spark: SparkSession, data_dir: str, out_dir: str | None
     return result
 
 
+def route_cache_resolve_forced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Request every planned pair anew, whatever the cache holds.
+
+    Writes the request table and the hit and miss counts; returns each pair with its request.
+    """
+    out = _out(spark, out_dir, "route_cache_resolve_forced")
+    trips = read_trips(spark, data_dir)
+    requests = routes.route_requests(route_plan.route_shortlist(trips), read_route_cache(spark, data_dir),
+                                     stations.station_catalog(trips), force=True)
+    sinks.write_parquet(requests, f"{out}/requests")
+    pair, request = requests.columns[:2], requests.columns[2:]
+    result = spark.read.parquet(f"{out}/requests").select(*pair, F.lit(False).alias("cached"), *request)
+    sinks.write_json_lines(routes.resolve_report(result), f"{out}/report")
+    return result
+
+
 def route_cache_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scan the cache with its schema and write the count of documents per status."""
     out = _out(spark, out_dir, "route_cache_scan")
