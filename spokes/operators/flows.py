@@ -115,14 +115,18 @@ def route_hourly_counts(trips: DataFrame, grains: tuple[str, ...] = GRAINS) -> D
                     F.col("hour").cast("int").alias("hour"), "count"))
 
 
-def route_period_counts(trips: DataFrame) -> DataFrame:
-    """Trips per directed pair per year and per month, summed over hours."""
+def pair_period_counts(trips: DataFrame) -> DataFrame:
+    """Trips per directed pair per year and per month, summed over hours, with both ids."""
     p = _pairs(_counted(trips))
     return (p.select("origin_id", "dest_id", "count", _grain_periods(grains=("year", "month")).alias("g"))
             .groupBy(F.col("g.grain").alias("grain"), F.col("g.period").alias("period"),
                      "origin_id", "dest_id")
-            .agg(F.sum("count").alias("count"))
-            .select("grain", "period", route_key().alias("route_key"), "count"))
+            .agg(F.sum("count").alias("count")))
+
+
+def route_period_counts(trips: DataFrame) -> DataFrame:
+    """``pair_period_counts`` with the pair written as ``route_key``."""
+    return pair_period_counts(trips).select("grain", "period", route_key().alias("route_key"), "count")
 
 
 def route_pair_counts(trips: DataFrame) -> DataFrame:

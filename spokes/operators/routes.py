@@ -191,15 +191,14 @@ def route_density_counts(routes: DataFrame, period_counts: DataFrame, all_counts
                          min_trips: int = 0) -> DataFrame:
     """Trips per slim route overall or in one year or month; keeps ``count >= min_trips``.
 
-    ``all_counts`` is the published pair count table; ``period_counts`` is the
-    per-year and per-month pair count table.
+    ``all_counts`` is the published pair count table; ``period_counts`` has the
+    counts per year and month (``flows.pair_period_counts``).
     """
     if grain == "all":
         counts = all_counts.select(*PAIR, "count")
     else:
         counts = (period_counts.where((F.col("grain") == grain) & (F.col("period") == period))
-                  .select(F.split_part("route_key", F.lit("|"), F.lit(1)).alias("origin_id"),
-                          F.split_part("route_key", F.lit("|"), F.lit(2)).alias("dest_id"), "count"))
+                  .select(*PAIR, "count"))
     return (routes.select(*PAIR).join(counts, PAIR, "left")
             .select(*PAIR, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
             .where(F.col("count") >= min_trips))

@@ -297,7 +297,7 @@ def route_density_counts(spark: SparkSession, data_dir: str, grain: str = "all",
                          period: str | None = None, min_trips: int = 0) -> DataFrame:
     t = read_trips(spark, data_dir)
     slim = routes.routes_slim(read_route_cache(spark, data_dir))
-    return routes.route_density_counts(slim, flows.route_period_counts(t), flows.route_pair_counts(t),
+    return routes.route_density_counts(slim, flows.pair_period_counts(t), flows.route_pair_counts(t),
                                        grain, period, min_trips)
 
 
@@ -307,12 +307,9 @@ def route_density_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     t = read_trips(spark, data_dir)
     slim = routes.routes_slim(read_route_cache(spark, data_dir))
-    years = (flows.route_period_counts(t).where(F.col("grain") == "year")
-             .select("period", F.split_part("route_key", F.lit("|"), F.lit(1)).alias("origin_id"),
-                     F.split_part("route_key", F.lit("|"), F.lit(2)).alias("dest_id"), "count"))
+    years = flows.pair_period_counts(t).where("grain = 'year'").select("period", "origin_id", "dest_id", "count")
     return routes.route_density_map(slim, years)
 
 

@@ -1,4 +1,4 @@
-"""Comparisons with the year before and with routed times, on hand-built records."""
+"""Comparisons with the year before and with routed times, and route use, on hand-built records."""
 
 from __future__ import annotations
 
@@ -37,3 +37,10 @@ def test_forced_requests_ignore_the_cache_but_not_unknown_stations(spark):
     assert got == {("1", "2", 59.0, 10.0, 60.0, 11.0, "BICYCLE", "METRIC"), ("2", "1", 60.0, 11.0, 59.0, 10.0, "BICYCLE", "METRIC")}
     with pytest.raises(Exception, match="station not in catalog"):
         routes.route_requests(plan, None, catalog.where("id = '1'"), force=True).collect()
+
+
+def test_yearly_route_use_keeps_ids_that_hold_the_key_separator(spark):
+    t = trips(spark, [("2024-05", "a|b", "2"), ("2024-06", "a|b", "2"), ("2023-05", "a|b", "2")])
+    slim = spark.createDataFrame([("a|b", "2"), ("a", "b")], "origin_id string, dest_id string")
+    counts = routes.route_density_counts(slim, flows.pair_period_counts(t), flows.route_pair_counts(t), "year", "2024")
+    assert {tuple(r) for r in counts.collect()} == {("a|b", "2", 2), ("a", "b", 0)}
