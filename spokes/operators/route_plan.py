@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.operators.stations import station_catalog, top_hubs
-from spokes.operators.trips import between_stations, with_ids
+from spokes.operators.stations import top_hubs
+from spokes.operators.trips import between_stations, has_coordinates, with_ids
+from spokes.session import checkpoint_root
 
 PAIR = ["origin_id", "dest_id"]
 
@@ -74,9 +75,17 @@ def route_fetch_plan(freq: DataFrame, budget: int = 1001) -> DataFrame:
 
 def route_shortlist(trips: DataFrame, hubs_n: int = 50, per_hub: int = 20,
                     budget: int = 1001) -> DataFrame:
-    """The whole planning job from trips to the ranked fetch plan."""
-    catalog = station_catalog(trips)
-    pairs = observed_pair_counts(trips)
+    """The whole planning job from trips to the ranked fetch plan.
+
+    The trips are scanned once, into counts per pair of ids and whether the trip has coordinates;
+    hubs, known stations and pair counts all follow from that table.
+    """
+    counts = with_ids(trips).groupBy(*PAIR, has_coordinates().alias("located")).agg(F.count("*").alias("count"))
+    checkpoint_root(trips.sparkSession)
+    counts = counts.checkpoint()
+    catalog = (counts.where("located").select(F.explode(F.array(*PAIR)).alias("id"), "count")
+               .where("id IS NOT NULL").groupBy("id").agg(F.sum("count").alias("total_trips")))
+    pairs = counts.where(between_stations()).groupBy(*PAIR).agg(F.sum("count").alias("count"))
     hubs = top_hubs(catalog, hubs_n)
     top = top_connections_per_hub(hub_connections(pairs, hubs, catalog), per_hub)
     return route_fetch_plan(pair_two_way_frequency(pairs_both_directions(top), pairs), budget)

@@ -2,8 +2,8 @@
 
 A station's name and location are the first non-null value of each field in
 file order (``file_path``, then ``rec_index``).  That is ``min_by(value,
-position)`` restricted to non-null values: a declarative aggregate, so it is
-combined map-side and a hot station costs one partial row per task.
+position)`` restricted to non-null values, taken from per-file counts so that a
+hot station costs few rows per task.
 """
 
 from __future__ import annotations
@@ -28,22 +28,28 @@ def first_seen(value: str, position: str = "_pos") -> F.Column:
     return F.min_by(F.when(v.isNotNull(), v), F.when(v.isNotNull(), F.col(position)))
 
 
-def side_rows(trips: DataFrame, require_coordinates: bool = True) -> DataFrame:
-    """One row per trip end: ``side, id, name, lat, lon, _pos`` with trimmed ids."""
-    t = trips.where(has_coordinates()) if require_coordinates else trips
-    t = t.withColumn("_pos", F.struct("file_path", "rec_index"))
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """One row per trip end with a known station: ``side, id, name, lat, lon, file_path, rec_index``."""
     ends = F.array(*[
         F.struct(F.lit(side).alias("side"), clean_id(i).alias("id"), F.col(n).alias("name"),
                  F.col(la).alias("lat"), F.col(lo).alias("lon"))
         for side, (i, n, la, lo) in _SIDES.items()])
-    return (t.select("_pos", F.inline(ends)).where(F.col("id").isNotNull()))
+    return trips.select("file_path", "rec_index", F.inline(ends)).where(F.col("id").isNotNull())
 
 
 def station_side_summary(trips: DataFrame, require_coordinates: bool = True) -> DataFrame:
-    """Per side and id: record count and first-seen name, lat and lon."""
-    return (side_rows(trips, require_coordinates).groupBy("side", "id")
+    """Per side and id: record count and first-seen name, lat and lon.
+
+    Picking text by position makes Spark sort its input.  So trip ends are first counted per
+    station, attributes and file, which is hashed, and the first values come from those few rows.
+    """
+    ends = trip_ends(trips.where(has_coordinates()) if require_coordinates else trips)
+    seen = (ends.groupBy("side", "id", "name", "lat", "lon", "file_path")
+            .agg(F.min("rec_index").alias("rec_index"), F.count("*").alias("trips"))
+            .withColumn("_pos", F.struct("file_path", "rec_index")))
+    return (seen.groupBy("side", "id")
             .agg(first_seen("name").alias("name"), first_seen("lat").alias("lat"),
-                 first_seen("lon").alias("lon"), F.count(F.lit(1)).alias("trips"))
+                 first_seen("lon").alias("lon"), F.sum("trips").alias("trips"))
             .select("side", "id", "name", "lat", "lon", "trips"))
 
 
@@ -72,7 +78,7 @@ def station_catalog(trips: DataFrame) -> DataFrame:
 
 def station_ids(trips: DataFrame) -> DataFrame:
     """Distinct trimmed ids at either end of trips with all four coordinates."""
-    return side_rows(trips).select("id").distinct()
+    return trip_ends(trips.where(has_coordinates())).select("id").distinct()
 
 
 def id_order() -> list[F.Column]:
@@ -106,6 +112,6 @@ def station_popularity(catalog: DataFrame, name_counts: DataFrame) -> DataFrame:
             .select("id", "name", "trip_count"))
 
 
-__all__ = ["COORDINATES", "first_seen", "side_rows", "station_side_summary", "merge_sides",
+__all__ = ["COORDINATES", "first_seen", "trip_ends", "station_side_summary", "merge_sides",
            "station_catalog", "station_ids", "id_order", "stations_ordered", "top_hubs",
            "station_popularity"]

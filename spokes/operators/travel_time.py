@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.functions import exact_quantiles, haversine_km, safe_speed
-from spokes.operators.stations import first_seen, merge_sides
+from spokes.operators.stations import station_catalog
 from spokes.operators.trips import between_stations, has_coordinates, with_ids
 from spokes.session import checkpoint_root
 
@@ -173,21 +173,7 @@ def median_speed_approx(kept: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def isochrone_stations(kept: DataFrame) -> DataFrame:
     """Stations of the kept records: first-seen name, lat, lon; origin side wins."""
-    pos = F.struct("file_path", "rec_index")
-    ends = F.array(
-        F.struct(F.lit("origin").alias("side"), F.col("origin_id").alias("id"),
-                 F.col("start_station_name").alias("name"),
-                 F.col("start_station_latitude").alias("lat"),
-                 F.col("start_station_longitude").alias("lon")),
-        F.struct(F.lit("dest").alias("side"), F.col("dest_id").alias("id"),
-                 F.col("end_station_name").alias("name"),
-                 F.col("end_station_latitude").alias("lat"),
-                 F.col("end_station_longitude").alias("lon")))
-    sides = (kept.select(pos.alias("_pos"), F.inline(ends))
-             .groupBy("side", "id")
-             .agg(first_seen("name").alias("name"), first_seen("lat").alias("lat"),
-                  first_seen("lon").alias("lon"), F.count(F.lit(1)).alias("trips")))
-    return merge_sides(sides).select("id", "name", "lat", "lon")
+    return station_catalog(kept).select("id", "name", "lat", "lon")
 
 
 def station_pairs(stations: DataFrame, broadcast_limit: int = 20000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import flows, geometry, isochrones, profile, quality, route_plan, routes, stations, travel_time
+from spokes.operators import flows, geometry, isochrones, profile, quality, route_plan, routes, stations, traffic, travel_time
 from spokes.operators import trips as trip_ops
 from spokes.session import checkpoint_root
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
@@ -325,6 +325,11 @@ def route_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.route_extents(route_vertices(spark, data_dir))
 
 
+def street_traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many routes and trips pass through each small map cell."""
+    return traffic.street_traffic_map(route_vertices(spark, data_dir), route_pair_counts(spark, data_dir))
+
+
 def route_cache_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_cache_scan(read_route_cache(spark, data_dir))
 

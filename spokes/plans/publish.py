@@ -65,7 +65,7 @@ def land_trips(trips: DataFrame, trip_files: DataFrame) -> tuple[DataFrame, Data
     listed in the manifest with status ``ok``.
     """
     ok = trip_files.where(F.col("status") == "ok").select("file_path").distinct()
-    landed = _landed_columns(trips.join(ok, "file_path", "left_semi"))
+    landed = landed_columns(trips.join(ok, "file_path", "left_semi"))
     unlisted = trips.select("file_path").distinct().join(trip_files, "file_path", "left_anti")
     rejected = (trip_files.where(F.col("status") != "ok").join(ok, "file_path", "left_anti")
                 .select("file_path", F.col("status").alias("reason")).distinct()
@@ -73,7 +73,7 @@ def land_trips(trips: DataFrame, trip_files: DataFrame) -> tuple[DataFrame, Data
     return landed, rejected
 
 
-def _landed_columns(trips: DataFrame) -> DataFrame:
+def landed_columns(trips: DataFrame) -> DataFrame:
     """Normalized trip columns plus the parsed start, in the landed table's order."""
     n = trip_ops.trips_normalize(trips).withColumn("started_local", start_local("started_at"))
     return n.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_TRIPS.fields])

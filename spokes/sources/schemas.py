@@ -33,6 +33,12 @@ TRIP_FILES = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# The raw text of each monthly trip file.
+TRIP_DOCUMENTS = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 # The routing answer stored per directed station pair; the first route is used.
 ROUTE_RESPONSE = T.StructType([
     T.StructField("routes", T.ArrayType(T.StructType([

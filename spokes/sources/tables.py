@@ -1,7 +1,7 @@
 """Readers for the input tables, always with an explicit schema.
 
 A data folder holds one Parquet table per name: ``trips``, ``trip_files``,
-``route_cache`` and ``route_fetches``.  Readers take the folder (or a table
+``trip_documents``, ``route_cache`` and ``route_fetches``.  Readers take the folder (or a table
 path) as an argument; nothing here names a fixed location.
 """
 
@@ -14,6 +14,7 @@ from spokes.sources import schemas
 _SCHEMAS = {
     "trips": schemas.TRIPS,
     "trip_files": schemas.TRIP_FILES,
+    "trip_documents": schemas.TRIP_DOCUMENTS,
     "route_cache": schemas.ROUTE_CACHE,
     "route_fetches": schemas.ROUTE_FETCHES,
 }
@@ -36,6 +37,10 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_files")
 
 
+def read_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trip_documents")
+
+
 def read_route_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "route_cache")
 

@@ -6,9 +6,8 @@ progress (offsets and commits) and its aggregation state in a checkpoint
 folder, so stopping and restarting resumes without losing or double-counting
 records.
 
-* ``ingest_incremental`` lands only new files, through the exactly-once file
-  sink, into a table partitioned by file year and month; months already
-  landed are never rewritten.
+* ``ingest_incremental`` lands only new records into a table partitioned by file
+  year and month; months already landed are never rewritten.
 * Count jobs run a stateful streaming aggregation in ``update`` mode.  Each
   micro-batch's changed totals are written as one partition of a change log
   keyed by batch id (a replayed batch overwrites its own partition, so
@@ -23,17 +22,22 @@ running on a processing-time trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spokes.operators import flows
 from spokes.operators.profile import with_file_month
+from spokes.plans.publish import landed_columns, read_landed
 from spokes.session import scratch_dir
 from spokes.sources.prepared import file_names, latest_version
 from spokes.sources.schemas import LANDED_TRIPS, TRIPS
 from spokes.sources.tables import read_trip_files
+from spokes.sources.trip_json import read_trip_json
+
+# Arrived trip records with the Parquet file that brought them.
+DELIVERED = StructType([*TRIPS.fields, StructField("delivery", StringType())])
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -166,26 +170,55 @@ def ingest_incremental(spark: SparkSession, source_dir: str, trip_files_dir: str
                        continuous: bool = False) -> DataFrame:
     """Append records of newly arrived files listed ``ok`` to the landed trip table.
 
-    The manifest is a static table joined to the stream (a semi join on
-    ``file_path``).  The file sink commits each batch's files atomically
-    through its metadata log, so a restart or a rerun with no new files adds
-    nothing; only the partitions of new files are written.
+    The manifest is read anew for each batch.  Records of files that it doesn't list yet wait in a
+    table of their own until it does, also when no further trips arrive.
     """
-    from spokes.plans.publish import _landed_columns, read_landed
-
     base = out_dir.rstrip("/") if out_dir else scratch_dir(spark, "trips_ingest")
-    table, ckpt = f"{base}/trips", f"{base}/_checkpoint"
-    ok = (read_trip_files(spark, trip_files_dir).where(F.col("status") == "ok")
-          .select("file_path").distinct())
-    landed = _landed_columns(trip_stream(spark, source_dir, pattern).join(ok, "file_path", "left_semi"))
-    w = (landed.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", ckpt).partitionBy("year", "month"))
+
+    def land(batch: DataFrame, batch_id: int | None = None) -> None:
+        _land_arrived(batch, read_trip_files(batch.sparkSession, trip_files_dir), base)
+
+    arriving = trip_stream(spark, source_dir, pattern).select("*", F.col("_metadata.file_path").alias("delivery"))
+    w = arriving.writeStream.option("checkpointLocation", f"{base}/_checkpoint").foreachBatch(land)
     w = w.trigger(processingTime="1 minute") if continuous else w.trigger(availableNow=True)
-    q = w.start(table)
-    if continuous:
+    q = w.start()
+    if not continuous:
+        run_available(q)
+        if latest_version(spark, f"{base}/waiting", "version") is not None:
+            land(spark.createDataFrame([], DELIVERED))
+    if file_names(spark, f"{base}/trips") is None:
         return spark.createDataFrame([], LANDED_TRIPS)
-    run_available(q)
-    return read_landed(spark, table)
+    return read_landed(spark, f"{base}/trips")
+
+
+def _land_arrived(arrived: DataFrame, trip_files: DataFrame, base: str) -> None:
+    """Land what is listed ``ok`` of the arrived and waiting records; unlisted ones wait on.
+
+    A record counts as landed by its file and position, so a batch that is run again, or a file that
+    is delivered twice, adds nothing.  Only the months of the new records are looked up.
+    """
+    spark, key = arrived.sparkSession, ["file_path", "rec_index"]
+    version = latest_version(spark, f"{base}/waiting", "version")
+    if version is not None:
+        waiting = spark.read.schema(DELIVERED).parquet(f"{base}/waiting/version={version}")
+        arrived = waiting.unionByName(arrived.join(waiting, key, "left_anti"))
+    # repeated rows within one delivery stay, those of a second delivery go
+    first = F.min("delivery").over(Window.partitionBy(*key))
+    arrived = arrived.withColumn("first", first).where("delivery = first").drop("first")
+
+    listed = trip_files.groupBy("file_path").agg(F.max(F.col("status") == "ok").alias("ok"))
+    ready = landed_columns(arrived.join(listed.where("ok"), "file_path", "left_semi"))
+    months = [f"{r.year}-{r.month}" for r in ready.select("year", "month").distinct().collect()]
+    if months:
+        if file_names(spark, f"{base}/trips") is not None:
+            landed = read_landed(spark, f"{base}/trips").where(F.concat_ws("-", "year", "month").isin(months))
+            ready = ready.join(landed.select("file_path", "src_pos"), ["file_path", "src_pos"], "left_anti")
+        (ready.select(*LANDED_TRIPS.names).hint("rebalance", "year", "month")
+         .write.mode("append").partitionBy("year", "month").parquet(f"{base}/trips"))
+
+    unlisted = arrived.join(listed, "file_path", "left_anti")
+    if version is not None or not unlisted.isEmpty():
+        unlisted.write.mode("overwrite").parquet(f"{base}/waiting/version={(version or 0) + 1}")
 
 
 def ingest_json_incremental(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -197,12 +230,9 @@ def ingest_json_incremental(spark: SparkSession, root: str, out_dir: str | None
     layouts and appended once through the exactly-once file sink; a
     document that does not parse adds no records.  Reruns add nothing.
     """
-    from spokes.plans.publish import _landed_columns, read_landed
-    from spokes.sources.trip_json import read_trip_json
-
     base = out_dir.rstrip("/") if out_dir else scratch_dir(spark, "trips_json_ingest")
     table, ckpt = f"{base}/trips", f"{base}/_checkpoint"
-    landed = _landed_columns(read_trip_json(spark, root, pattern, stream=True))
+    landed = landed_columns(read_trip_json(spark, root, pattern, stream=True))
     w = (landed.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", ckpt).partitionBy("year", "month"))
     w = w.trigger(processingTime="1 minute") if continuous else w.trigger(availableNow=True)

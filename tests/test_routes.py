@@ -76,3 +76,18 @@ def test_slim_routes(spark, cache):
     assert slim[("2", "1")].duration_sec is None and slim[("2", "1")].encodedPolyline is None
     scan = {r.file_name: r.status for r in routes.route_cache_scan(cache).collect()}
     assert scan == {"1_2.json": "ok", "2_1.json": "ok", "1_3.json": "no_response", "3_1.json": "no_routes"}
+
+
+def test_route_documents_keep_unreadable_ones(spark, tmp_path):
+    from spokes.sources.route_json import read_route_json, route_documents
+
+    # Made-up documents: a complete one, one without ids, and one cut off midway.
+    (tmp_path / "1_2.json").write_text(
+        '{\n "origin_id": "1", "dest_id": "2", "fetched_at": "t",\n "response": {"routes": [{"distanceMeters": 5,'
+        ' "duration": "9s", "polyline": {"encodedPolyline": "a\\\\b"}}]}}')
+    (tmp_path / "3_4.json").write_text('{"response": {"routes": []}}')
+    (tmp_path / "5_6.json").write_text('{"origin_id": "5", "fetched_at": "t", "resp')
+    got = {r.file_name: r for r in route_documents(read_route_json(spark, str(tmp_path))).collect()}
+    assert got["1_2.json"].response.routes[0].polyline.encodedPolyline == "a\\b"
+    assert tuple(got["3_4.json"])[1:5] == ("3", "4", None, True) and got["3_4.json"].response.routes == []
+    assert tuple(got["5_6.json"])[1:] == ("5", "6", None, False, None)

@@ -39,7 +39,7 @@ def test_layouts_and_truncation(spark, tmp_path):
     manifest = {r.file_path: (r.layout, r.status) for r in read_trip_manifest(spark, root).collect()}
     assert manifest == {
         "2024/01/a.json": ("array", "ok"), "2024/01/b.json": ("data", "ok"), "2024/02/a.json": ("trips", "ok"),
-        "2024/03/a.json": ("empty", "ok"), "2024/04/a.json": ("other", "ok"), "2024/05/a.json": (None, "truncated")}
+        "2024/03/a.json": ("empty", "ok"), "2024/04/a.json": ("other", "ok"), "2024/05/a.json": ("array", "truncated")}
 
 
 def test_json_files_land_once(spark, tmp_path):
