@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators.stations import top_hubs
 from spokes.operators.trips import between_stations, has_coordinates, with_ids
-from spokes.session import checkpoint_root
+from spokes.session import saved
 
 PAIR = ["origin_id", "dest_id"]
 
@@ -81,8 +81,7 @@ def route_shortlist(trips: DataFrame, hubs_n: int = 50, per_hub: int = 20,
     hubs, known stations and pair counts all follow from that table.
     """
     counts = with_ids(trips).groupBy(*PAIR, has_coordinates().alias("located")).agg(F.count("*").alias("count"))
-    checkpoint_root(trips.sparkSession)
-    counts = counts.checkpoint()
+    counts = saved(counts)
     catalog = (counts.where("located").select(F.explode(F.array(*PAIR)).alias("id"), "count")
                .where("id IS NOT NULL").groupBy("id").agg(F.sum("count").alias("total_trips")))
     pairs = counts.where(between_stations()).groupBy(*PAIR).agg(F.sum("count").alias("count"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from spokes.functions import exact_quantiles, haversine_km, safe_speed
 from spokes.operators.stations import station_catalog
 from spokes.operators.trips import between_stations, has_coordinates, with_ids
-from spokes.session import checkpoint_root
+from spokes.session import saved
 
 PAIR = ["origin_id", "dest_id"]
 
@@ -56,8 +55,7 @@ def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5,
     partitions of hot pairs.
     """
     base = isochrone_input(trips)
-    checkpoint_root(base.sparkSession)
-    fences = pair_fences(base, min_n, k).checkpoint(eager=True)
+    fences = saved(pair_fences(base, min_n, k))
     if fences.count() <= broadcast_rows:
         fences = F.broadcast(fences)
     d = F.col("duration")
@@ -118,12 +116,8 @@ def exact_median_value(values: DataFrame, column: str = "speed", accuracy: int =
     values; only then are they sorted, and the middle ranks read off.  Each
     round is one distributed aggregation returning a handful of scalars.
     """
-    v = (values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-         .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        return _median_of(v, accuracy, max_exact)
-    finally:
-        v.unpersist()
+    v = saved(values.select(F.col(column).alias("v")).where(F.col("v").isNotNull()))
+    return _median_of(v, accuracy, max_exact)
 
 
 def _median_of(v: DataFrame, accuracy: int, max_exact: int) -> float | None:

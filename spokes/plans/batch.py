@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokes.operators import flows, geometry, isochrones, profile, quality, route_plan, routes, stations, traffic, travel_time
 from spokes.operators import trips as trip_ops
-from spokes.session import checkpoint_root
-from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
+from spokes.session import saved
+from spokes.sources.tables import read_route_cache, read_trips
 
 
 def kept_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips kept by the per-pair outlier filter, checkpointed.
+    """Trips kept by the per-pair outlier filter.
 
-    Several steps read the kept trips (station catalog, medians, the
-    eager median-speed passes, the station count behind the broadcast check),
-    so the filter runs once and its result is saved to the session's shared
-    checkpoint folder; later steps start from there.
+    Only the pairs' fences are saved; each step scans the trips anew with the few columns it needs.
     """
-    checkpoint_root(spark)
-    return travel_time.iqr_kept(read_trips(spark, data_dir)).checkpoint(eager=True)
+    return travel_time.iqr_kept(read_trips(spark, data_dir))
 
 
 # ---- trips ---------------------------------------------------------------
@@ -192,15 +188,15 @@ def pair_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.pair_median_duration(travel_time.iqr_kept(read_trips(spark, data_dir)))
+    return travel_time.pair_median_duration(kept_trips(spark, data_dir))
 
 
 def pair_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.pair_median_duration_approx(travel_time.iqr_kept(read_trips(spark, data_dir)))
+    return travel_time.pair_median_duration_approx(kept_trips(spark, data_dir))
 
 
 def route_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.route_time_check(travel_time.iqr_kept(read_trips(spark, data_dir)),
+    return travel_time.route_time_check(kept_trips(spark, data_dir),
                                         routes.routes_slim(read_route_cache(spark, data_dir)))
 
 
@@ -209,16 +205,16 @@ def median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_speed_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.median_speed_approx(travel_time.iqr_kept(read_trips(spark, data_dir)))
+    return travel_time.median_speed_approx(kept_trips(spark, data_dir))
 
 
 def isochrone_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.isochrone_stations(travel_time.iqr_kept(read_trips(spark, data_dir)))
+    return travel_time.isochrone_stations(kept_trips(spark, data_dir))
 
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = kept_trips(spark, data_dir)
-    return travel_time.travel_time_matrix(travel_time.isochrone_stations(kept),
+    return travel_time.travel_time_matrix(saved(travel_time.isochrone_stations(kept)),
                                           travel_time.pair_median_duration(kept),
                                           travel_time.median_speed(kept))
 
@@ -254,11 +250,6 @@ def pair_two_way_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- routes --------------------------------------------------------------
 
-def route_cache_resolve_table(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    plan = route_plan.route_shortlist(read_trips(spark, data_dir))
-    return routes.route_cache_resolve(plan, read_route_cache(spark, data_dir), force)
-
-
 def route_requests(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     t = read_trips(spark, data_dir)
     plan = route_plan.route_shortlist(t)
@@ -330,32 +321,18 @@ def street_traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.street_traffic_map(route_vertices(spark, data_dir), route_pair_counts(spark, data_dir))
 
 
-def route_cache_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.route_cache_scan(read_route_cache(spark, data_dir))
-
-
-def route_cache_upsert_table(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    return routes.route_cache_upsert(read_route_cache(spark, data_dir),
-                                     read_route_fetches(spark, data_dir), force)
-
-
-def trip_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_ops.trip_rejects(read_trips(spark, data_dir), read_trip_files(spark, data_dir))
-
-
 # ---- isochrones ----------------------------------------------------------
 
-def _isochrone_inputs(spark: SparkSession, data_dir: str):
+def _isochrone_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stations and travel-time matrix, saved because the grid reads both several times."""
     kept = kept_trips(spark, data_dir)
-    st = travel_time.isochrone_stations(kept)
-    matrix = travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
-                                            travel_time.median_speed(kept))
-    return st, matrix
+    st = saved(travel_time.isochrone_stations(kept))
+    return st, saved(travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
+                                                    travel_time.median_speed(kept)))
 
 
 def station_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = kept_trips(spark, data_dir)
-    return isochrones.station_triangulation(travel_time.isochrone_stations(kept))
+    return isochrones.station_triangulation(saved(travel_time.isochrone_stations(kept_trips(spark, data_dir))))
 
 
 def travel_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:

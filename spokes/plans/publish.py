@@ -267,14 +267,11 @@ def routes_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def isochrone_precompute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Filter trips, build stations, matrix and grids, contour bands, write the tables.
 
-    The kept trips and the matrix are written to the output folder before
-    the grid stage, so the contouring stage restarts from files rather than
-    from the raw trips.  Returns one row per written table with its row count.
+    The stations and the matrix are written to the output folder before the grid
+    stage, so contouring restarts from files rather than from the trips.  Returns one row per written table with its row count.
     """
     out = _out(spark, out_dir, "isochrones")
     kept = travel_time.iqr_kept(read_trips(spark, data_dir))
-    sinks.write_parquet(kept, f"{out}/_kept_trips")
-    kept = spark.read.parquet(f"{out}/_kept_trips")
     st = travel_time.isochrone_stations(kept)
     sinks.write_parquet(st.orderBy(*stations.id_order()), f"{out}/stations")
     st = spark.read.parquet(f"{out}/stations")
