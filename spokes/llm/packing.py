@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ from spokes.llm.common import saved, slices
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder gives up on runs of a million blanks; runs this long are left to the exact one.
+LONG_BLANKS = re.compile(r"(?<!\s)\s{500000}")
+
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -43,27 +47,38 @@ def token_pieces(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0,
     """Tokenize every text and cut what is longer than a sequence.
 
     ``tokenizer`` is a byte-level BPE file (JSON); by default ``byte_bpe_50k.json`` in the
-    folder that ``TOKENIZER_DIR`` names.  Strings that look like special tokens are ordinary
-    text.  A document is its ids followed by ``end_id``; a null or empty text is that id alone.
+    folder that ``TOKENIZER_DIR`` names.  An added token that a text spells out, such as
+    ``<|endoftext|>``, gets its own id.  A document is its ids followed by ``end_id``; a null or empty text is that id alone.
     Only documents longer than ``max_tokens`` are cut, the first piece taking the remainder.
     Returns doc_id, piece, start (ids of the document before the piece), length and
     token_ids (little-endian unsigned 32-bit ids).
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)
+        source = f.read()
+    model = json.loads(source)
     special = {t["content"] for t in model.get("added_tokens", [])}
     ranks = byte_ranks({t: i for t, i in model["model"]["vocab"].items() if t not in special})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
         encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        exact = None
+
+        def encoded(text: str) -> list[int]:
+            nonlocal exact
+            if not any(token in text for token in special) and not LONG_BLANKS.search(text):
+                return encoder.encode_ordinary(text)
+            exact = exact or Tokenizer.from_str(source)
+            return exact.encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4")
+                    ids = np.array([*encoded(text or ""), end_id], dtype="<u4")
                     first = (len(ids) - 1) % max_tokens + 1
                     bounds = [0, *range(first, len(ids) + 1, max_tokens)]
                     rows += [(doc_id, k, a, b - a, ids[a:b].tobytes())

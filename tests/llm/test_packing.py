@@ -52,6 +52,19 @@ def test_pieces_give_back_the_tokens(spark, sf_small):
         assert all(len(p) == 100 for s, p in pieces[doc_id].items() if s)
 
 
+def test_added_tokens_and_long_blanks_are_encoded_exactly(spark):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made up for this test
+    texts = ["end <|endoftext|> new", "<|endoftext|>" * 3, "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "<|endoftext|"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in token_pieces(docs, 4_000_000).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == plain.encode(text, add_special_tokens=False).ids + [0]
+    assert found[0] == [437, 220, 50256, 649, 0]
+
+
 def test_sequences_are_gapless_and_hold_repeated_rows(spark):
     rows = [(i % 50, 0, 1 + i * 7 % 90, "x") for i in range(500)] * 2
     packed = pack_best_fit(spark.createDataFrame(rows, "doc_id long, piece int, length long, _rank_note string"), 100)
