@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.llm.common import saved
+
 BLOCK = 512
 #: Bytes of each dictionary; with fewer examples than it needs, they are the dictionary themselves.
 DICTIONARY = 112_640
@@ -73,23 +75,28 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_
     """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality: 1 good or 0 bad) cover.
 
     At most ``per_label`` labels of each kind are used, those with the smallest hashes, and of
-    each text the first ``max_chars`` characters.
+    each text the first ``max_chars`` characters.  Scores follow the shares of good and bad among
+    all labelled texts, not those of the sample.
     """
-    picked = [labels.join(docs.select("doc_id"), "doc_id", "left_semi").where(F.col("quality") == label)
-              .orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (1, 0)]
+    usable = saved(labels.join(docs.where("text <> ''").select("doc_id"), "doc_id", "left_semi"))
+    counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
+    each = tuple(max(1.0, counts.get(label, 0) / per_label) for label in (1, 0))
+    picked = [usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (1, 0)]
     examples = docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     rows = examples.where("text <> ''").select("quality", F.substring("text", 1, max_chars).alias("text")).collect()
     rows.sort(key=lambda r: zlib.crc32(r["text"].encode()))
-    return fit_quality(*([r["text"] for r in rows if r["quality"] == label] for label in (1, 0)))
+    return fit_quality(*([r["text"] for r in rows if r["quality"] == label] for label in (1, 0)), each)
 
 
-def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
+def fit_quality(good: list[str], bad: list[str], each: tuple[float, float] = (1.0, 1.0)) -> QualityModel:
     """Dictionaries and calibration from two lists of texts in random order.
 
+    ``each`` says how many texts one good and one bad example stand for.
     Without texts of both kinds, every score is the share of good examples (0.5 without any).
     """
+    n_good, n_bad = len(good) * each[0], len(bad) * each[1]
     if not good or not bad:
-        share = (len(good) + 0.5) / (len(good) + len(bad) + 1)
+        share = (n_good + 0.5) / (n_good + n_bad + 1)
         return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
     # two of three texts build the dictionaries, the others calibrate; a lone text does both
     build = lambda side: [t for i, t in enumerate(side) if i % 3] or side
@@ -97,7 +104,10 @@ def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
     dictionaries = dictionary(build(good)), dictionary(build(bad))
     features = sizes(*dictionaries, hold(good) + hold(bad))
     labels = np.array([1.0] * len(hold(good)) + [0.0] * len(hold(bad)))
-    return QualityModel(*dictionaries, calibrated(features, labels))
+    level, *slopes = calibrated(features, labels)
+    # the calibration knows the odds of its own examples only
+    level += float(np.log(n_good / n_bad) - np.log(len(hold(good)) / len(hold(bad))))
+    return QualityModel(*dictionaries, (level, *slopes))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

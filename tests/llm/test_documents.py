@@ -123,6 +123,15 @@ def test_quality_of_texts_held_out(spark, sf_medium):
     assert score_quality(docs.limit(3), fit_labelled(docs, labels.limit(0))).first().score == 0.5
 
 
+def test_quality_scores_follow_the_shares_of_all_labels(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
+    # made-up labels that no text explains: nine of ten are good
+    labels = docs.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 10 > 0).cast("int").alias("quality"))
+    share, n_bad = labels.agg(F.avg("quality"), F.sum(1 - F.col("quality"))).first()
+    model = fit_labelled(docs, labels, per_label=n_bad)
+    assert abs(score_quality(docs, model).agg(F.avg("score")).first()[0] - share) < 0.1
+
+
 def test_fingerprints_locate_an_edit():
     text = "".join(f"Line {i} holds a few words, and then some more.\n" for i in range(60))
     edited = text.replace("Line 30 holds", "Line 30 had")
