@@ -63,9 +63,32 @@ def mod_97(hit: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(chars, F.lit(0), step) == 1)
 
 
+#: Length of a bank account number by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "CF CG CM DJ BI FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account() -> str:
+    """Matches the country code and check digits; group 1 looks ahead over the whole number.
+
+    What follows a number may look like more of it, so it ends where its country says.  Numbers of
+    other countries go as far as they can.
+    """
+    ends = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items()]
+    known = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join([*ends, other])})\b).{{4}}"
+
+
 class Kind(NamedTuple):
     """``needs``: text without this substring has no match.  ``score`` counts once the validator
-    agrees; ``context`` words nearby add 0.4."""
+    agrees; ``context`` words nearby add 0.4.  With ``ahead``, the pattern matches so many characters
+    and its group 1 is the candidate, so that a wrong candidate hides none that starts within it."""
 
     name: str
     pattern: str
@@ -73,6 +96,7 @@ class Kind(NamedTuple):
     score: float = 1.0
     needs: str = ""
     context: str = ""
+    ahead: int = 0
 
 
 #: Kinds that are always reported, in the order in which equal starts are listed.
@@ -86,8 +110,7 @@ BASE = (
 )
 #: Kinds that need a passed check sum or a telling word nearby.
 SUPPORTED = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", mod_97, score=0.9,
-         context="iban|account|konto|compte|cuenta"),
+    Kind("iban", _account(), mod_97, score=0.9, context="iban|account|konto|compte|cuenta", ahead=4),
     Kind("secret", r"\b[0-9a-f]{32,128}+\b", lambda hit: hit.rlike("[0-9]") & hit.rlike("[a-f]"), score=0.4,
          context="token|secret|key|password|credential"),
 )
@@ -98,7 +121,7 @@ def _spans_of(text: Column, kind: Kind, rank: int, threshold: float) -> Column:
     """Valid matches of one kind.  Splitting at the pattern gives the text between the matches,
     so running lengths give their places."""
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("between"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
+                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead > 0))).alias("hit"))
 
     def step(state, part):
         hit = part["hit"]
@@ -114,7 +137,7 @@ def _spans_of(text: Column, kind: Kind, rank: int, threshold: float) -> Column:
             found = found & (score >= threshold)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         end.alias("end"), score.cast("double").alias("score"))
-        return F.struct(end.alias("at"), F.when(found, F.concat(state["spans"], F.array(span)))
+        return F.struct((start + kind.ahead if kind.ahead else end).alias("at"), F.when(found, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).cast(SPAN).alias("spans"))
 
     none = F.array().cast(SPAN)

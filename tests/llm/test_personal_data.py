@@ -71,6 +71,19 @@ def test_checks_and_context_decide_on_the_other_kinds(spark, text, kinds):
     assert [s.kind for s in row.spans] == kinds
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published example numbers; the words around them are made up for this test
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"]
+    around = [("", ""), ("", " Thanks"), ("to ", " BIC NWBKGB2L"), ("é ", " 2024"), ("SE12 ", ", A"), ("", " " + numbers[0] + " X")]
+    texts = [(a + n + b, len(a), len(a + n)) for n in numbers for a, b in around]
+    docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in personal_spans(docs).collect():
+        text, start, end = texts[row.doc_id]
+        found = [(s.start, s.end) for s in row.spans if s.kind == "iban"]
+        again = text.find(numbers[0], end)
+        assert found == [(start, end)] + [(again, again + len(numbers[0]))] * (again > 0), text
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     docs = spark.createDataFrame(
         [(1, "é a@b.no, +4722225555.", "x"), (2, None, "y"), (3, "clean", None)], "doc_id long, text string, spans_of string")
