@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.common import slices, text_buffers
@@ -112,6 +112,11 @@ def chosen(likelihood: np.ndarray, first: np.ndarray, shares: np.ndarray, penalt
     return 1 + np.argmax(np.array(worth), axis=0)
 
 
+def readable(text: str) -> Column:
+    """True where the column ``text`` has a letter; false for null."""
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 10.0) -> DataFrame:
     """Add lang_pred (the main language), score (its share among the chosen ones) and languages
     (name and share of each chosen one).
@@ -129,12 +134,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
             yield pa.array(found, kind)
 
     shares = F.arrow_udf(infer, "array<struct<lang:string,share:double>>")
-    readable = F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False)) & F.lit(bool(model.names))
+    known = readable("text") & F.lit(bool(model.names))
     main = F.col("languages")[0]
     return (docs.withColumn("languages", shares("text"))
-            .withColumn("languages", F.when(readable, F.col("languages")).otherwise(F.array()))
-            .withColumn("lang_pred", F.when(readable, main["lang"]).otherwise(UNKNOWN))
-            .withColumn("score", F.when(readable, main["share"]).otherwise(0.0)))
+            .withColumn("languages", F.when(known, F.col("languages")).otherwise(F.array()))
+            .withColumn("lang_pred", F.when(known, main["lang"]).otherwise(UNKNOWN))
+            .withColumn("score", F.when(known, main["share"]).otherwise(0.0)))
 
 
 def _infer(texts: pa.Array, model: LanguageModel, penalty: float) -> list[list[dict]]:
