@@ -97,14 +97,14 @@ def mixture(likelihood: np.ndarray, first: np.ndarray, steps: int = 12) -> np.nd
     return shares
 
 
-def chosen(likelihood: np.ndarray, first: np.ndarray, shares: np.ndarray, penalty: float, most: int = 4) -> np.ndarray:
+def chosen(likelihood: np.ndarray, first: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
     """How many of a document's languages, by share, explain it best at ``penalty`` for each."""
     sizes = np.diff(np.append(first, len(likelihood)))
     owner = np.repeat(np.arange(len(first)), sizes)
     order = np.argsort(-shares, axis=1, kind="stable")
     rank = np.argsort(order, axis=1)
     worth = []
-    for k in range(1, min(most, shares.shape[1]) + 1):
+    for k in range(1, shares.shape[1] + 1):
         own = np.where(rank < k, shares, 0) + 1e-30 * (rank < k)
         own /= own.sum(axis=1, keepdims=True)
         fit = np.log((likelihood * own[owner]).sum(axis=1) + 1e-300)

@@ -114,6 +114,14 @@ def test_languages_of_texts_held_out(spark, sf_medium):
     assert {r.lang_pred for r in identify_languages(docs, fit_languages(docs.limit(0))).select("lang_pred").collect()} == {"und"}
 
 
+def test_every_language_of_a_text_is_found(spark):
+    # made-up languages, each of one word
+    words = {f"l{i}": f"{c * 3}{d * 2} " * 100 for i, (c, d) in enumerate(zip("abcdef", "uvwxyz"))}
+    model = fit_languages(spark.createDataFrame([(t, n) for n, t in words.items()], "text string, lang string"))
+    found = identify_languages(spark.createDataFrame([("".join(words.values()),)], "text string"), model).first()
+    assert {x.lang for x in found.languages} == set(words) and abs(found.score - 1 / 6) < 0.02
+
+
 def test_quality_of_texts_held_out(spark, sf_medium):
     docs, labels = (spark.read.parquet(f"{sf_medium}/{t}.parquet") for t in ("documents", "labels"))
     model = fit_labelled(docs.where("doc_id % 5 <> 1"), labels)
