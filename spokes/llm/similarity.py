@@ -1,13 +1,13 @@
 """Documents whose sets of five-word shingles are alike, found exactly.
 
-All sets are kept in one order, that of their hashes, and stored as paths of a prefix tree whose
-levels are ranges of that order.  The join has two steps:
+All sets are kept in one order, that of their hashes.  The join has two steps:
 
 * Two sets of a Jaccard similarity of 0.8 or more differ in few shingles, so with more ranges than
-  that, at least one range holds the same shingles in both.  Each range of each set is a node
-  of the tree's first level, and sets that share none are never compared.
-* Sets that share nodes are compared level by level.  Sets on the same node share the overlaps
-  counted so far, and a branch is left as soon as what remains can't lift it to the similarity.
+  that, at least one range holds the same shingles in both.  Sets that share
+  no such range are never compared.
+* All pairs of the sets that meet are compared block by block of the order.  Sets that are equal in
+  a block are counted there as one, and a pair is left as soon as what remains can't lift it to the
+  similarity.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def shingle_counts(docs: DataFrame) -> DataFrame:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """``hub`` and ``node``: each set together with the smallest one on each tree node that it shares."""
+    """``hub`` and ``node``: each set together with the smallest one that shares each of its ranges."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
