@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import decontamination, language, packing, personal_data, quality, repeats, similarity, url_filter, web_archive
+from spokes.llm import (
+    collocations, decontamination, language, packing, personal_data, quality, repeats, similarity, url_filter, web_archive,
+    window_packing)
 from spokes.llm.common import read_table
 from spokes.session import scratch_dir
 
@@ -93,3 +95,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), max_tokens=2048)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack_best_fit(digests, capacity=2048)
+
+
+def online_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed into training windows of 2048 tokens as the documents come."""
+    return window_packing.pack_online(read_table(spark, data_dir, "documents"), capacity=2048).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
