@@ -5,7 +5,7 @@ are all proposed: the proposals and their border, the phrases that only just wer
 of the border turns out to be frequent, longer phrases may have been passed over.  Further passes count
 those, until no such failure is left.
 
-Tasks know the proposals by a bitmap of fixed size.  Phrases that share a bit with a proposal are counted
+Tasks know the proposals by a bitmap of bounded size.  Phrases that share a bit with a proposal are counted
 too, which costs time but changes no result.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.common import saved, slices, text_buffers
+from spokes.llm.marks import Marks
 from spokes.llm.shingles import BYTE_KEYS, PLACE_KEYS, STEP, mixed
 
 LONGEST = 3
@@ -29,9 +30,6 @@ KINDS[[0x09, 0x20]] = BLANK
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
-#: Bits in a row of the bitmap aggregate.
-ROW_BITS = 32768
-COUNTS = "lang string, phrase string, size int, n long, bit long, known boolean"
 
 
 class Words:
@@ -73,88 +71,86 @@ class Words:
         return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(self.bytes[at]))
 
 
-class Proposals:
-    """A bitmap of phrases, held once by each executor."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """The words of many texts at a time, the languages there and each text's number among them."""
+    for batch in batches:
+        for part in slices(batch, "text", 4 << 20):
+            langs, codes = np.unique(np.array(part.column("lang").to_pylist(), dtype=object), return_inverse=True)
+            salts = np.array([int.from_bytes(name.encode()[:64], "little") % (2**61 - 1) for name in langs], np.uint64)
+            yield Words(*text_buffers(part.column("text")), mixed(salts + np.uint64(1))[codes]), langs, codes
+
+
+def _candidates(words: Words, longest: int, now: Marks | None, before: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size, the hashes and first words of the phrases whose parts are marked ``now``, unless all were ``before``."""
+    hashes, at = words.hashes, np.arange(len(words.hashes))
+    wanted = np.full(len(at), before is None)
+    for size in range(1, longest + 1):
+        yield size, hashes[wanted], at[wanted]
+        if size == longest or not len(at):
+            return
+        proposed = now.has(hashes) if now else np.ones(len(at), bool)
+        counted = before.has(hashes) if before else np.zeros(len(at), bool)
+        # the phrase that begins one word later, if it is in the same piece
+        later = np.minimum(np.searchsorted(at, at + 1), len(at) - 1)
+        kept = (at[later] == at + 1) & words.joined[at] & proposed & proposed[later]
+        wanted = ~(counted & counted[later])[kept]
+        hashes = mixed(hashes[kept] * PLACE_KEYS[0] + hashes[later][kept] * PLACE_KEYS[1])
+        at = at[kept]
+
+
+def key_counts(docs: DataFrame, longest: int = LONGEST, now: Marks | None = None, before: Marks | None = None) -> DataFrame:
+    """How often each phrase of ``docs`` (lang, text) occurs whose parts are marked ``now``, unless all were ``before``.
+
+    Phrases are given by their hash, ``key``.  ``missed`` ones aren't marked but could be part of longer ones.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _, _ in _texts(batches):
+            for size, hashes, _ in _candidates(words, longest, now, before):
+                keys, times = np.unique(hashes, return_counts=True)
+                missed = ~now.has(keys) if now and size < longest else np.zeros(len(keys), bool)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(missed), pa.array(times)], names=["key", "missed", "n"])
 
-    def __init__(self, df: DataFrame, bits: int, earlier: Proposals | None = None):
-        """Mark the ``bit`` of each row of ``df``, besides those marked ``earlier``."""
-        rows = (df.select(F.bitmap_bucket_number(F.col("bit") + 1).alias("row"), F.bitmap_bit_position(F.col("bit") + 1).alias("at"))
-                .groupBy("row").agg(F.bitmap_construct_agg("at").alias("marks")).collect())  # at most ``bits`` in all
-        marks = earlier.shared.value.copy() if earlier else np.zeros(max(bits, ROW_BITS) // 8, np.uint8)
-        for r in rows:
-            marks[(r["row"] - 1) * ROW_BITS // 8:][:ROW_BITS // 8] |= np.frombuffer(r["marks"], np.uint8)
-        self.shared = df.sparkSession.sparkContext.broadcast(marks)
+    found = docs.select("lang", "text").mapInArrow(count, "key long, missed boolean, n long")
+    return found.groupBy("key", "missed").agg(F.sum("n").alias("n"))
 
-    def has(self, bits: np.ndarray) -> np.ndarray:
-        return self.shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
 
+def phrase_counts(docs: DataFrame, marks: Marks) -> DataFrame:
+    """lang, phrase, size and n of the marked phrases, by their words, and of all words of a language as size 0."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, langs, codes in _texts(batches):
+            totals = np.bincount(codes[words.text], minlength=len(langs))
+            yield rows(langs, pa.array([""] * len(langs)), 0, totals)
+            for size, hashes, at in _candidates(words, LONGEST, marks):
+                marked = marks.has(hashes)
+                _, first, times = np.unique(hashes[marked], return_index=True, return_counts=True)
+                first = at[marked][first]
+                yield rows(langs[codes[words.text[first]]], words.phrases(first, size), size, times)
 
-def phrase_counts(docs: DataFrame, bits: int, now: Proposals | None = None, before: Proposals | None = None,
-                  longest: int = LONGEST) -> DataFrame:
-    """How often each phrase of up to ``longest`` words occurs in ``docs`` (lang, text), if its parts are in ``now``.
+    def rows(langs: np.ndarray, phrases: pa.Array, size: int, times: np.ndarray) -> pa.RecordBatch:
+        sizes = pa.array(np.full(len(times), size, np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), phrases, sizes, pa.array(times)], names=["lang", "phrase", "size", "n"])
 
-    Phrases whose parts were in ``before`` are left out, as they are counted already.  ``bit`` is the
-    phrase's place in the bitmap and ``known`` tells whether it is marked there.  The row of size 0 holds a
-    language's number of words; it is there only if nothing was counted ``before``.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
-                langs, codes = np.unique(np.array(part.column("lang").to_pylist(), dtype=object), return_inverse=True)
-                salts = np.array([int.from_bytes(name.encode()[:64], "little") % (2**61 - 1) for name in langs], np.uint64)
-                words = Words(*text_buffers(part.column("text")), mixed(salts + np.uint64(1))[codes])
-                hashes, at = words.hashes, np.arange(len(words.hashes))
-                if before is None:
-                    totals = np.bincount(codes[words.text], minlength=len(langs))
-                    yield batch_of(langs, "", 0, totals, np.zeros(len(langs), np.uint64), np.ones(len(langs), bool))
-                wanted = np.full(len(at), before is None)
-                for size in range(1, longest + 1):
-                    # ``hashes`` belong to the phrases that begin with the words ``at``
-                    keys, first, times = np.unique(hashes[wanted], return_index=True, return_counts=True)
-                    place = keys & np.uint64(bits - 1)
-                    first = at[wanted][first]
-                    if len(keys):
-                        yield batch_of(langs[codes[words.text[first]]], words.phrases(first, size), size, times, place,
-                                       now.has(place) if now else np.zeros(len(keys), bool))
-                    if size == longest:
-                        break
-                    place = hashes & np.uint64(bits - 1)
-                    proposed = now.has(place) if now else np.ones(len(at), bool)
-                    counted = before.has(place) if before else np.zeros(len(at), bool)
-                    # the phrase that begins one word later, if it is in the same piece
-                    later = np.searchsorted(at, at + 1)
-                    later = np.minimum(later, len(at) - 1)
-                    follows = (at[later] == at + 1) & words.joined[at] if len(at) else np.zeros(0, bool)
-                    kept = follows & proposed & proposed[later]
-                    wanted = ~(counted & counted[later])[kept]
-                    hashes = mixed(hashes[kept] * PLACE_KEYS[0] + hashes[later][kept] * PLACE_KEYS[1])
-                    at = at[kept]
-
-    def batch_of(lang, phrase, size, n, bit, known) -> pa.RecordBatch:
-        rows = len(n)
-        columns = [pa.array(lang, pa.string()), phrase if size else pa.array([phrase] * rows), pa.array(np.full(rows, size, np.int32)),
-                   pa.array(n.astype(np.int64)), pa.array(bit.astype(np.int64)), pa.array(known)]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n", "bit", "known"])
-
-    found = docs.select("lang", "text").mapInArrow(count, COUNTS)
-    return found.groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"), F.first("bit").alias("bit"),
-                                               F.first("known").alias("known"))
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, size int, n long")
+    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 10, share: float = 0.1, bits: int = 1 << 28) -> DataFrame:
     """lang, phrase, size and n of all phrases of up to three words that occur ``least`` times, and of size 0 for all words.
 
-    A ``share`` of the documents is the sample.  ``bits``, a power of two, is the size of the bitmap; 16 for
-    each frequent word and pair keep it sharp.
+    A ``share`` of the documents is the sample; it proposes what occurs there twice.  ``bits``, a power of
+    two, is the size that bitmaps may have; 16 for each frequent phrase keep them sharp.  Passes count by hash and
+    the last one, over what was frequent, by the words themselves, so equal hashes change no count.
     """
-    proposed = phrase_counts(docs.sample(share, seed=1), bits, longest=LONGEST - 1).where(F.col("size") > 0)
-    now, before, found = Proposals(proposed.where(F.col("n") >= max(1, least * share)), bits), None, []
+    sampled = key_counts(docs.sample(share, seed=1), LONGEST - 1)
+    now, before, found = Marks(sampled.where("n > 1"), bits), None, []
     while True:
-        found.append(saved(phrase_counts(docs, bits, now, before).where((F.col("n") >= least) | (F.col("size") == 0))))
-        failures = found[-1].where((F.col("size") < LONGEST) & ~F.col("known"))
-        if failures.isEmpty():
-            return reduce(DataFrame.union, found).select("lang", "phrase", "size", "n")
-        now, before = Proposals(failures, bits, now), now
+        found.append(saved(key_counts(docs, LONGEST, now, before).where(F.col("n") >= least)))
+        missed = found[-1].where("missed")
+        if missed.isEmpty():
+            break
+        now, before = Marks(missed, bits, now), now
+    frequent = Marks(reduce(DataFrame.union, found), bits)
+    return phrase_counts(docs, frequent).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _some_words(phrase: Column, count: int) -> Column:

@@ -1,13 +1,12 @@
 """Documents whose sets of five-word shingles are alike, found exactly.
 
-All sets are kept in one order, that of their hashes.  The join has two steps:
-
-* Two sets of a Jaccard similarity of 0.8 or more differ in few shingles, so with more ranges than
-  that, at least one range holds the same shingles in both.  Sets that share
-  no such range are never compared.
-* All pairs of the sets that meet are compared block by block of the order.  Sets that are equal in
-  a block are counted there as one, and a pair is left as soon as what remains can't lift it to the
-  similarity.
+All shingles have one order, in which those that only one document holds come first.  Two sets of a
+Jaccard similarity of 0.8 or more share a shingle among the first fifth (and one) of each, so most
+documents, whose first fifth is theirs alone, meet no other at all.
+
+The sets that meet are put into a prefix tree, common shingles first.  Going down level by level, the
+overlap of two branches is counted once for all sets below them, and a pair of branches is left as soon as
+what remains below can't lift it to the similarity.
 """
 
 from __future__ import annotations
@@ -21,15 +20,15 @@ from pyspark.sql import functions as F
 
 from spokes.llm.common import held, saved, slices, text_buffers
 from spokes.llm.components import components
+from spokes.llm.marks import Marks
 from spokes.llm.shingles import mixed, shingle_sets
 
-#: Sizes are classed by these limits; sets that can be alike are in one class or neighbours.
-LIMITS = [4]
-while LIMITS[-1] < 2**40:
-    LIMITS.append(max(LIMITS[-1] + 1, LIMITS[-1] * 3 // 2))
-LIMITS = np.array(LIMITS)
+#: Shingles are counted in this part of the hash range: twice a set's first fifth.
+COUNTED = np.uint64(int(0.4 * 2**64))
+#: Largest bitmap of shingles that several documents hold; 16 bits for each keep it sharp.
+MARK_BITS = 1 << 28
 #: Most sets, and most shingles in them, that one comparison holds at a time.
-HELD_SETS, HELD_SHINGLES = 2048, 4_000_000
+HELD_SETS, HELD_SHINGLES = 2048, 2_000_000
 #: Up to so many documents with their groups are held by every task; more are shuffled with the texts.
 HELD_SEATS = 1_000_000
 
@@ -39,27 +38,19 @@ def alike(overlap, a, b):
     return 9 * overlap >= 4 * (a + b)
 
 
-def first_nodes(shingles: np.ndarray) -> np.ndarray:
-    """Keys of a set's ranges.  Alike but different sets have at least one key in common.
-
-    At most (a + b) / 9 shingles are in only one of two alike sets of a and b.  A class has a few
-    more ranges than that, for those that hold nothing.  Should a set still have too many
-    empty ranges, these count as nodes too.
-    """
-    size = len(shingles)
-    if size < LIMITS[0]:
-        return np.zeros(0, np.uint64)  # only equal sets are alike
-    keys = []
-    for level in range(np.searchsorted(LIMITS, size, "right"), np.searchsorted(LIMITS, size * 5 // 4, "right") + 1):
-        largest = int(LIMITS[level]) - 1
-        ranges = int(2 * largest // 9 * 1.08) + 3
-        range_ = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, range_[1:] != range_[:-1]])
-        keys.append(mixed(np.add.reduceat(mixed(shingles + np.uint64(level)), starts) + range_[starts]))
-        if len(starts) <= (size + min(size * 5 // 4, largest)) // 9:
-            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), range_)
-            keys.append(mixed(mixed(empty + np.uint64(1)) + np.uint64(level)))
-    return np.concatenate(keys)
+def first_shingles(sets: list[np.ndarray], repeated: Marks) -> list[np.ndarray]:
+    """Those of the first fifth (and one) of each set that another set may hold."""
+    if not sets:
+        return []
+    shingles = np.concatenate(sets)
+    alone = (shingles < COUNTED) & ~repeated.has(shingles)
+    found, start = [], 0
+    for one in sets:
+        own = alone[start:start + len(one)]
+        length = len(one) - -(-4 * len(one) // 5) + 1
+        found.append(one[~own][:max(0, length - int(own.sum()))])
+        start += len(one)
+    return found
 
 
 def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -67,42 +58,52 @@ def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     if len(sets) == 2:
         shared = len(sets[0]) + len(sets[1]) - len(np.union1d(*sets))
         return [(0, 1)] if alike(shared, len(sets[0]), len(sets[1])) else []
-    sizes = np.array([len(s) for s in sets], np.int32)  # tables of all pairs are held, so numbers are kept short
+    sizes = np.array([len(s) for s in sets], np.int32)
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[place] > 1  # what only one set holds adds to no overlap
-    owner, place = owner[shared], (np.cumsum(times > 1) - 1)[place[shared]]
+    depth = np.empty(len(times), np.int64)
+    depth[np.argsort(-times, kind="stable")] = np.arange(len(times))  # common shingles first
+    owner, place = owner[shared], depth[place[shared]]
     width = int((times > 1).sum())
     rest = np.bincount(owner, minlength=len(sets)).astype(np.int32)
-    need = -(-4 * (sizes[:, None] + sizes[None, :]) // 9)
-    open_ = np.minimum.outer(rest, rest) >= need
-    np.fill_diagonal(open_, False)
-    overlap = np.zeros(open_.shape, np.int32)
-    rows = np.flatnonzero(open_.any(axis=1))
+    live = np.flatnonzero(5 * rest >= 4 * sizes)  # the others have too few in common with any set
+    node = np.zeros(len(live), np.int64)  # where each live set is in the tree
+    overlap, open_ = np.zeros((1, 1), np.int32), np.ones((1, 1), bool)
     step = max(64, min(2048, width // 8 + 1))
+    row = np.full(len(sets), -1)
     for low in range(0, width, step):
-        if not len(rows):
+        if len(live) < 2:
             return []
-        here = (place >= low) & (place < low + step)
-        path = np.zeros((len(sets), step), np.float32)
-        path[owner[here], place[here] - low] = 1
-        rest -= np.bincount(owner[here], minlength=len(sets)).astype(np.int32)
-        nodes, node = np.unique(np.packbits(path[rows].astype(bool), axis=1), axis=0, return_inverse=True)
-        node = node.reshape(-1)
-        first = np.zeros(len(nodes), np.int64)
-        first[node] = rows
-        common = (path[first] @ path[first].T).astype(np.int32)
-        at = np.ix_(rows, rows)
-        overlap[at] += common[np.ix_(node, node)]
-        open_[at] &= overlap[at] + np.minimum.outer(rest[rows], rest[rows]) >= need[at]
-        rows = rows[open_[at].any(axis=1)]
-    label = np.arange(len(sets))
+        row[:] = -1
+        row[live] = np.arange(len(live))
+        here = (place >= low) & (place < low + step) & (row[owner] >= 0)
+        path = np.zeros((len(live), step), bool)
+        path[row[owner[here]], place[here] - low] = True
+        rest[live] -= path.sum(axis=1, dtype=np.int32)
+        # children are told apart by their parent and what follows it
+        keys = np.hstack([node.astype(np.int32).view(np.uint8).reshape(len(live), 4), np.packbits(path, axis=1)])
+        _, first, child = np.unique(keys.view(f"V{keys.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        parent, steps = node[first], path[first].astype(np.float32)
+        overlap = overlap[np.ix_(parent, parent)] + (steps @ steps.T).astype(np.int32)
+        most, least = np.zeros(len(first), np.int32), np.full(len(first), np.iinfo(np.int32).max // 16, np.int32)
+        np.maximum.at(most, child, rest[live])
+        np.minimum.at(least, child, sizes[live])
+        open_ = open_[np.ix_(parent, parent)] & (9 * (overlap + np.minimum.outer(most, most)) >= 4 * np.add.outer(least, least))
+        single = np.bincount(child) == 1
+        open_[single, single] = False
+        kept = open_.any(axis=1)
+        node = (np.cumsum(kept) - 1)[child[kept[child]]]
+        live = live[kept[child]]
+        overlap, open_ = overlap[np.ix_(kept, kept)], open_[np.ix_(kept, kept)]
+    linked = open_[np.ix_(node, node)] & alike(overlap[np.ix_(node, node)], sizes[live][:, None], sizes[live][None, :])
+    label = np.arange(len(live))
     while True:
-        best = np.where(open_, label[None, :], len(sets)).min(axis=1)
+        best = np.where(linked, label[None, :], len(live)).min(axis=1, initial=len(live))
         lower = np.minimum(label, best)
         lower = lower[lower]
         if (lower == label).all():
-            return [(int(r), i) for i, r in enumerate(label) if r != i]
+            return [(int(live[r]), int(live[i])) for i, r in enumerate(label) if r != i]
         label = lower
 
 
@@ -140,12 +141,20 @@ def shingle_counts(docs: DataFrame) -> DataFrame:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """``hub`` and ``node``: each set together with the smallest one that shares each of its ranges."""
+    """``hub`` and ``node``: each set together with the smallest one that has one of its first shingles among its own."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate([s[s < COUNTED] for s in _sets(part)]))], names=["key"])
+
+    several = docs.select("text").mapInArrow(counted, "key long").groupBy("key").count().where("count > 1")
+    repeated = Marks(several, MARK_BITS)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = _sets(part)
-                found = [first_nodes(s) for s in sets]
+                found = first_shingles(sets, repeated)
                 nodes = np.repeat(np.array([mixed(s).sum() for s in sets], np.uint64), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([_signed(np.concatenate(found)), _signed(nodes)], names=["key", "node"])
 
