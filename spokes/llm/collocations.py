@@ -83,17 +83,17 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarra
 def _candidates(words: Words, longest: int, now: Marks | None, before: Marks | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each size, the hashes and first words of the phrases whose parts are marked ``now``, unless all were ``before``."""
     hashes, at = words.hashes, np.arange(len(words.hashes))
-    wanted = np.full(len(at), before is None)
+    seen = np.full(len(at), before is not None)  # by the pass before
     for size in range(1, longest + 1):
-        yield size, hashes[wanted], at[wanted]
+        yield size, hashes[~seen], at[~seen]
         if size == longest or not len(at):
             return
         proposed = now.has(hashes) if now else np.ones(len(at), bool)
-        counted = before.has(hashes) if before else np.zeros(len(at), bool)
+        seen = seen & before.has(hashes) if before else seen
         # the phrase that begins one word later, if it is in the same piece
         later = np.minimum(np.searchsorted(at, at + 1), len(at) - 1)
         kept = (at[later] == at + 1) & words.joined[at] & proposed & proposed[later]
-        wanted = ~(counted & counted[later])[kept]
+        seen = (seen & seen[later])[kept]
         hashes = mixed(hashes[kept] * PLACE_KEYS[0] + hashes[later][kept] * PLACE_KEYS[1])
         at = at[kept]
 
