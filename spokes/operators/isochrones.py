@@ -12,10 +12,11 @@ Pipeline (all per network of stations):
    network; a triangle found from its three corners is kept once.
 2. ``travel_time_grid`` -- each grid point is located in its triangle with a
    bounding-box bucket join, giving three barycentric weights per point,
-   computed once for all origins.  Each origin's grid is then a join of those
-   weights with its row of the travel-time matrix and a sum.
-3. ``isochrone_polygons`` -- marching squares on each origin's grid (one
-   grouped-map call per origin, 100 x 100 values), one ring per band.
+   computed once for all origins.  The weights are a sparse matrix of the grid's
+   size, sent to every task once and applied to each origin's travel times.
+3. ``isochrones_of_matrix`` -- the same, followed by marching squares on the
+   origin's grid in one grouped-map call, so that only travel times are
+   shuffled; one ring per band.  ``isochrone_polygons`` does it for given grids.
 4. ``isochrone_bands`` and ``isochrones_by_station`` -- reshape the rings.
 """
 
@@ -320,39 +321,40 @@ def grid_weights(triangles: DataFrame, points: DataFrame, grid: DataFrame,
         F.struct(F.col("t.c_id").alias("vertex_id"), F.col("t.l3").alias("w")))))
 
 
+class GridInterpolation:
+    """Barycentric weights of all grid points as arrays: at most three stations for each of the ``n * n`` points."""
+
+    def __init__(self, stations: DataFrame, n: int, lat: tuple[float, float], lon: tuple[float, float]):
+        self.n, self.lat, self.lon = n, lat, lon
+        grid = grid_points(stations.sparkSession, n, lat, lon)
+        weights = grid_weights(station_triangulation(stations), merged_points(stations), grid, n, lat, lon).toPandas()
+        weights = weights.sort_values(["iy", "ix", "vertex_id"])
+        self.cell = (weights["iy"] * n + weights["ix"]).to_numpy(dtype=np.int64)
+        self.vertex_ids, self.vertex = np.unique(weights["vertex_id"].to_numpy(dtype=str), return_inverse=True)
+        self.weight = weights["w"].to_numpy(dtype=float)
+
+    def minutes(self, dest_ids: pd.Series, minutes: pd.Series, fill: float) -> np.ndarray:
+        """The grid ``[iy, ix]`` of one origin; ``fill`` outside the hull and next to unknown times."""
+        at_vertex = pd.Series(minutes.to_numpy(dtype=float), index=dest_ids).reindex(self.vertex_ids).to_numpy()
+        z = np.bincount(self.cell, self.weight * at_vertex[self.vertex], self.n * self.n)
+        known = np.bincount(self.cell, minlength=self.n * self.n) > 0
+        return np.where(known & ~np.isnan(z), z, fill).reshape(self.n, self.n)
+
+
 def travel_time_grid(matrix: DataFrame, stations: DataFrame, n: int = GRID_N,
                      fill: float = FILL_MINUTES, lat: tuple[float, float] = GRID_LAT,
                      lon: tuple[float, float] = GRID_LON) -> DataFrame:
-    """Each origin's minutes interpolated onto the grid: ``origin_id, ix, iy, lon, lat, minutes``.
+    """Each origin's minutes interpolated onto the grid: ``origin_id, ix, iy, lon, lat, minutes``."""
+    weights = matrix.sparkSession.sparkContext.broadcast(GridInterpolation(stations, n, lat, lon))
+    x, y = np.tile(np.arange(n), n), np.repeat(np.arange(n), n)
+    dx, dy = (lon[1] - lon[0]) / (n - 1), (lat[1] - lat[0]) / (n - 1)
 
-    The barycentric weights (at most three per grid point, shared by all
-    origins) are joined to the matrix on the vertex (destination) id and
-    summed per origin and grid point.  Each origin's full grid is generated
-    from the origin row itself (``explode`` of the cell numbers), so points
-    outside the hull get the fill value without joining a grid table.
-    """
-    spark = matrix.sparkSession
-    pts = merged_points(stations)
-    tri = station_triangulation(stations)
-    grid = grid_points(spark, n, lat, lon)
-    weights = grid_weights(tri, pts, grid, n, lat, lon)
-    m = matrix.select("origin_id", F.col("dest_id").alias("vertex_id"), "minutes")
-    vals = (weights.join(m, "vertex_id")
-            .groupBy("origin_id", "ix", "iy")
-            .agg(F.sum(F.col("w") * F.col("minutes")).alias("_v"),
-                 F.count_if(F.col("minutes").isNull()).alias("_nulls")))
-    dx = (lon[1] - lon[0]) / (n - 1)
-    dy = (lat[1] - lat[0]) / (n - 1)
-    full = (matrix.select("origin_id").distinct()
-            .select("origin_id", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("_cell"))
-            .select("origin_id", (F.col("_cell") % n).cast("int").alias("ix"),
-                    (F.col("_cell") / n).cast("int").alias("iy"))
-            .select("origin_id", "ix", "iy", (F.lit(lon[0]) + F.col("ix") * dx).alias("lon"),
-                    (F.lit(lat[0]) + F.col("iy") * dy).alias("lat")))
-    return (full.join(vals, ["origin_id", "ix", "iy"], "left")
-            .select("origin_id", "ix", "iy", "lon", "lat",
-                    F.when(F.col("_v").isNotNull() & (F.col("_nulls") == 0), F.col("_v"))
-                    .otherwise(F.lit(fill)).alias("minutes")))
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        z = weights.value.minutes(pdf["dest_id"], pdf["minutes"], fill)
+        return pd.DataFrame({"origin_id": pdf["origin_id"].iloc[0], "ix": x, "iy": y, "lon": lon[0] + x * dx, "lat": lat[0] + y * dy, "minutes": z.ravel()})
+
+    return (matrix.select("origin_id", "dest_id", "minutes").groupBy("origin_id")
+            .applyInPandas(run, "origin_id string, ix int, iy int, lon double, lat double, minutes double"))
 
 
 # ---- contours -----------------------------------------------------------
@@ -459,27 +461,32 @@ def _canonical(ring: list[tuple[float, float]]) -> list[tuple[float, float]]:
 POLYGON_SCHEMA = "station_id string, time_band_min int, coordinates string"
 
 
-def _polygons_for_origin(bands, n, lat, lon):
-    dx = (lon[1] - lon[0]) / (n - 1)
-    dy = (lat[1] - lat[0]) / (n - 1)
+def _polygons(origin: str, z: np.ndarray, bands: tuple[int, ...], lat: tuple[float, float], lon: tuple[float, float]) -> pd.DataFrame:
+    """The largest ring around the grid values ``z`` below each band, as GeoJSON."""
+    dx, dy = (lon[1] - lon[0]) / (len(z) - 1), (lat[1] - lat[0]) / (len(z) - 1)
+    out = []
+    for band in bands:
+        rings = _contour_rings(z, float(band))
+        if not rings:
+            continue
+        best = max(rings, key=lambda r: (len(r), abs(_ring_area(r)), tuple(-c for c in min(r))))
+        ring = _canonical(best)
+        coords = [[round(lon[0] + x * dx, 7), round(lat[0] + y * dy, 7)] for x, y in ring]
+        coords.append(coords[0])
+        out.append((origin, int(band), json.dumps({"type": "Polygon", "coordinates": [coords]})))
+    return pd.DataFrame(out, columns=["station_id", "time_band_min", "coordinates"])
+
+
+def isochrones_of_matrix(matrix: DataFrame, stations: DataFrame, bands: tuple[int, ...] = BANDS, n: int = GRID_N,
+                         lat: tuple[float, float] = GRID_LAT, lon: tuple[float, float] = GRID_LON) -> DataFrame:
+    """The polygons of ``isochrone_polygons`` straight from the travel times, without a table of grids."""
+    weights = matrix.sparkSession.sparkContext.broadcast(GridInterpolation(stations, n, lat, lon))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        origin = pdf["origin_id"].iloc[0]
-        z = np.full((n, n), FILL_MINUTES)
-        z[pdf["iy"].to_numpy(), pdf["ix"].to_numpy()] = pdf["minutes"].to_numpy(dtype=float)
-        out = []
-        for band in bands:
-            rings = _contour_rings(z, float(band))
-            if not rings:
-                continue
-            best = max(rings, key=lambda r: (len(r), abs(_ring_area(r)), tuple(-c for c in min(r))))
-            ring = _canonical(best)
-            coords = [[round(lon[0] + x * dx, 7), round(lat[0] + y * dy, 7)] for x, y in ring]
-            coords.append(coords[0])
-            out.append((origin, int(band), json.dumps({"type": "Polygon", "coordinates": [coords]})))
-        return pd.DataFrame(out, columns=["station_id", "time_band_min", "coordinates"])
+        z = weights.value.minutes(pdf["dest_id"], pdf["minutes"], FILL_MINUTES)
+        return _polygons(pdf["origin_id"].iloc[0], z, bands, lat, lon)
 
-    return run
+    return matrix.select("origin_id", "dest_id", "minutes").groupBy("origin_id").applyInPandas(run, POLYGON_SCHEMA)
 
 
 def isochrone_polygons(grid: DataFrame, bands: tuple[int, ...] = BANDS, n: int = GRID_N,
@@ -490,9 +497,12 @@ def isochrone_polygons(grid: DataFrame, bands: tuple[int, ...] = BANDS, n: int =
     The largest contour is the one with the most vertices (ties: larger
     area, then lower first vertex).  No contour means no row.
     """
-    return (grid.select("origin_id", "ix", "iy", "minutes")
-            .groupBy("origin_id")
-            .applyInPandas(_polygons_for_origin(bands, n, lat, lon), POLYGON_SCHEMA))
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        z = np.full((n, n), FILL_MINUTES)
+        z[pdf["iy"].to_numpy(), pdf["ix"].to_numpy()] = pdf["minutes"].to_numpy(dtype=float)
+        return _polygons(pdf["origin_id"].iloc[0], z, bands, lat, lon)
+
+    return grid.select("origin_id", "ix", "iy", "minutes").groupBy("origin_id").applyInPandas(run, POLYGON_SCHEMA)
 
 
 # ---- reshaping ------------------------------------------------------------

@@ -4,23 +4,24 @@ Steps: trips with a duration and coordinates between two different stations
 -> per-pair Tukey filter -> per-pair median duration and network median speed
 -> complete origin x destination matrix.
 
-The per-pair filter aggregates quartiles by pair (one row per pair, bounded by
-the station pairs, not by trips) and joins them back to the trips, broadcast
-when their counted size allows; quartiles are exact ``percentile`` aggregates
-over whole-second durations.
+All of it comes from one table of counts, with a row per pair, duration and
+place of the two stations: quartiles and medians are exact ``percentile``
+aggregates weighted by the counts.  The table is bounded by the pairs and by how
+long trips take, not by how many there are, and counts of several months add up.
+Only what needs single trips reads them again, filtered by the pairs' fences.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokes.functions import exact_quantiles, haversine_km, safe_speed
+from spokes.functions import haversine_km, safe_speed
 from spokes.operators.stations import station_catalog
-from spokes.operators.trips import between_stations, has_coordinates, with_ids
+from spokes.operators.trips import COORDINATES, between_stations, has_coordinates, with_ids
 from spokes.session import saved
 
 PAIR = ["origin_id", "dest_id"]
@@ -31,10 +32,18 @@ def isochrone_input(trips: DataFrame) -> DataFrame:
     return with_ids(trips).where(F.col("duration").isNotNull() & has_coordinates() & between_stations())
 
 
-def pair_fences(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
+def duration_counts(trips: DataFrame) -> DataFrame:
+    """How many isochrone input trips (``n``) took how long, per pair and the two stations' places."""
+    return isochrone_input(trips).groupBy(*PAIR, "duration", *COORDINATES).agg(F.count("*").alias("n"))
+
+
+def _weighted_quantiles(probs: list[float]) -> F.Column:
+    return F.percentile("duration", F.array(*[F.lit(p) for p in probs]), F.col("n"))
+
+
+def pair_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
     """Per pair: fences when the pair has ``min_n`` trips and a positive IQR, else none."""
-    q = exact_quantiles("duration", [0.25, 0.75])
-    stats = trips.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    stats = counts.groupBy(*PAIR).agg(F.sum("n").alias("n"), _weighted_quantiles([0.25, 0.75]).alias("_q"))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     applies = (F.col("n") >= min_n) & (q3 > q1)
     return stats.select(*PAIR,
@@ -42,25 +51,36 @@ def pair_fences(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
                         F.when(applies, q3 + k * (q3 - q1)).alias("upper"))
 
 
-def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5,
-             broadcast_rows: int = 1_000_000) -> DataFrame:
+def within_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
+    """The trips, or counts of trips, whose duration lies within their pair's fences."""
+    d = F.col("duration")
+    keep = F.col("lower").isNull() | ((d >= F.col("lower")) & (d <= F.col("upper")))
+    return rows.join(fences, PAIR, "inner").where(keep).drop("lower", "upper")
+
+
+def held_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The saved ``pair_fences``, sent to every task while there are at most ``broadcast_rows`` pairs.
+
+    There is one row per directed pair, bounded by the square of the station count rather than by trips.
+    Beyond the limit, joins are partitioned by pair, where adaptive execution splits the partitions of hot pairs.
+    """
+    fences = saved(pair_fences(counts, min_n, k))
+    return F.broadcast(fences) if fences.count() <= broadcast_rows else fences
+
+
+def kept_counts(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
+    """The ``duration_counts`` that survive the per-pair filter."""
+    return within_fences(counts, held_fences(counts, min_n, k))
+
+
+def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
     """All columns of the isochrone input rows that survive the per-pair filter.
 
-    The fences have one row per directed pair, bounded by the square of the
-    station count rather than by trips.  They are computed once (an
-    aggregation of per-value counts, checkpointed to the shared folder) and
-    counted: up to ``broadcast_rows`` pairs they are broadcast, so the trips
-    are filtered where they are read and never shuffled; beyond that the
-    join is partitioned by pair, where adaptive execution splits the
-    partitions of hot pairs.
+    The fences come from a first scan; the trips are then filtered where they are read.
     """
     base = isochrone_input(trips)
-    fences = saved(pair_fences(base, min_n, k))
-    if fences.count() <= broadcast_rows:
-        fences = F.broadcast(fences)
-    d = F.col("duration")
-    keep = F.col("lower").isNull() | ((d >= F.col("lower")) & (d <= F.col("upper")))
-    return base.join(fences, PAIR, "inner").where(keep).drop("lower", "upper")
+    counts = base.groupBy(*PAIR, "duration").agg(F.count("*").alias("n"))
+    return within_fences(base, held_fences(counts, min_n, k, broadcast_rows))
 
 
 def pair_iqr_filter(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
@@ -69,18 +89,17 @@ def pair_iqr_filter(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFra
 
 
 def pair_median_duration(kept: DataFrame) -> DataFrame:
-    """Exact median duration per directed pair of kept records."""
-    return (kept.groupBy(*PAIR).agg(F.median("duration").alias("duration_sec"))
-            .select(*PAIR, F.col("duration_sec").cast("double")))
+    """Exact median duration per directed pair of kept counts."""
+    return kept.groupBy(*PAIR).agg(_weighted_quantiles([0.5])[0].cast("double").alias("duration_sec"))
 
 
 def route_time_check(kept: DataFrame, routes: DataFrame) -> DataFrame:
-    """Riders' median time against the routed time of the same directed pair.
+    """Riders' median time, from kept counts, against the routed time of the same directed pair.
 
     ``routes`` has one row per pair with ``duration_sec``; pairs without a routed time are left
     out, and a routed time of 0 gives no ratio.
     """
-    observed = kept.groupBy(*PAIR).agg(F.count("*").alias("trips"), F.median("duration").cast("double").alias("observed_sec"))
+    observed = kept.groupBy(*PAIR).agg(F.sum("n").alias("trips"), _weighted_quantiles([0.5])[0].cast("double").alias("observed_sec"))
     routed = routes.where(F.col("duration_sec").isNotNull()).select(*PAIR, F.col("duration_sec").alias("routed_sec"))
     ratio = F.when(F.col("routed_sec") != 0, F.col("observed_sec") / F.col("routed_sec"))
     return observed.join(routed, PAIR).select(*PAIR, "trips", "observed_sec", "routed_sec", ratio.alias("ratio"))
@@ -93,10 +112,10 @@ def pair_median_duration_approx(kept: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def trip_speeds(kept: DataFrame) -> DataFrame:
-    """Straight-line speed per kept record (km/s); 0/0 is null and skipped."""
+    """Straight-line speed (km/s) per kept record, or per kept count with its ``n``; 0/0 is null and skipped."""
     dist = haversine_km("start_station_latitude", "start_station_longitude",
                         "end_station_latitude", "end_station_longitude")
-    return kept.select(safe_speed(dist, "duration").alias("speed")).where(F.col("speed").isNotNull())
+    return kept.select(safe_speed(dist, "duration").alias("speed"), *[c for c in kept.columns if c == "n"]).where(F.col("speed").isNotNull())
 
 
 def _one_value(spark: SparkSession, name: str, value: float | None) -> DataFrame:
@@ -104,53 +123,46 @@ def _one_value(spark: SparkSession, name: str, value: float | None) -> DataFrame
     return spark.createDataFrame([(value,)], schema)
 
 
-def exact_median_value(values: DataFrame, column: str = "speed", accuracy: int = 100000,
-                       max_exact: int = 1_000_000) -> float | None:
-    """Exact median (mean of the two middle values) of a double column.
+def exact_median_value(values: DataFrame, column: str = "speed", ranges: int = 4096) -> float | None:
+    """Exact median (mean of the two middle values) of a double column, each row counting ``n`` times if it has an ``n``.
 
-    An exact ``percentile`` keeps every distinct value of the group in one
-    task, which does not scale to billions of distinct speeds.  Instead the
-    median is bracketed with ``percentile_approx`` (rank error about
-    ``n / accuracy``), the values below the bracket are counted, and the
-    bracket is narrowed the same way until it holds at most ``max_exact``
-    values; only then are they sorted, and the middle ranks read off.  Each
-    round is one distributed aggregation returning a handful of scalars.
+    Values are counted in up to ``ranges`` equal ranges between the least and the greatest, then again
+    within the range that holds the middle rank, until that range holds one value.  Each round is one
+    aggregation with a few rows as its result; values are neither stored nor sorted.
     """
-    v = saved(values.select(F.col(column).alias("v")).where(F.col("v").isNotNull()))
-    return _median_of(v, accuracy, max_exact)
-
-
-def _median_of(v: DataFrame, accuracy: int, max_exact: int) -> float | None:
-    n = v.count()
-    if n == 0:
+    weight = F.col("n") if "n" in values.columns else F.lit(1)
+    v = values.select(F.col(column).alias("v"), weight.alias("n")).where(F.col("v").isNotNull())
+    rows = _ranges(v, F.when(F.abs("v") == math.inf, F.col("v")))
+    total = sum(r["n"] for r in rows)
+    if not total:
         return None
-    ranks = [(n - 1) // 2, n // 2]
-    lo_bound, hi_bound, offset = None, None, 0
-    subset = v
-    size = n
-    while size > max_exact:
-        targets = [r - offset for r in ranks]
-        p_lo = max(0.0, targets[0] / size - 2.0 / accuracy)
-        p_hi = min(1.0, targets[1] / size + 2.0 / accuracy)
-        lo, hi = subset.agg(F.percentile_approx("v", [p_lo, p_hi], accuracy)).first()[0]
-        row = subset.agg(F.count_if(F.col("v") < lo).alias("below"),
-                         F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside")).first()
-        below, inside = row["below"], row["inside"]
-        if not (below <= targets[0] and targets[1] < below + inside) or inside >= size:
-            break
-        if lo == hi:
-            return lo
-        offset += below
-        lo_bound, hi_bound = lo, hi
-        subset = v.where((F.col("v") >= lo_bound) & (F.col("v") <= hi_bound))
-        size = inside
-    # equal values are counted first, so however many share one value, few rows are sorted
-    counts = subset.groupBy("v").agg(F.count("*").alias("n"))
-    upto = counts.withColumn("upto", F.sum("n").over(Window.orderBy("v")))
-    a, b = upto.agg(*[F.min(F.when(F.col("upto") > r - offset, F.col("v"))) for r in ranks]).first()
-    if math.isinf(a) and math.isinf(b) and a == b:
-        return a
-    return (a + b) / 2.0
+    rank = (total - 1) // 2
+    low = _value_at(v, rank, rows, ranges)
+    if total % 2:
+        return low
+    upto, above = v.agg(F.sum(F.when(F.col("v") <= low, F.col("n"))), F.min(F.when(F.col("v") > low, F.col("v")))).first()
+    high = low if upto > rank + 1 else above
+    return low if low == high else (low + high) / 2.0
+
+
+def _ranges(v: DataFrame, place: F.Column) -> list[Row]:
+    """For each ``place``, how many values there are, the least and the greatest."""
+    return v.groupBy(place.alias("place")).agg(F.sum("n").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+
+
+def _value_at(v: DataFrame, rank: int, rows: list[Row], ranges: int) -> float:
+    """The value of ``v`` (v, n) with ``rank`` smaller or equal ones before it; ``rows`` are its first ranges."""
+    while True:
+        for row in sorted(rows, key=lambda r: r["low"]):
+            if rank < row["n"]:
+                break
+            rank -= row["n"]
+        low, high = row["low"], row["high"]
+        if low == high:
+            return low
+        # halves first, so that the width of the widest range is finite
+        place = F.floor(F.try_divide(F.col("v") / 2 - low / 2, F.lit(high / 2 - low / 2)) * ranges)
+        rows = _ranges(v.where(F.col("v").between(low, high)), F.when(F.col("v") == high, ranges).otherwise(place))
 
 
 def median_speed(kept: DataFrame) -> DataFrame:
@@ -187,6 +199,18 @@ def station_pairs(stations: DataFrame, broadcast_limit: int = 20000) -> DataFram
     return o.crossJoin(d)
 
 
+def matrix_of_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The kept trips' stations, saved, and their travel-time matrix.
+
+    Trips are read once for the counts and once more for the stations' first names and places.
+    """
+    counts = saved(duration_counts(trips))
+    fences = held_fences(counts)
+    stations = saved(isochrone_stations(within_fences(isochrone_input(trips), fences)))
+    kept = saved(within_fences(counts, fences))
+    return stations, travel_time_matrix(stations, pair_median_duration(kept), median_speed(kept))
+
+
 def travel_time_matrix(stations: DataFrame, medians: DataFrame, speed: DataFrame) -> DataFrame:
     """Minutes for every ordered pair: 0 to itself, observed median, else distance / speed."""
     pairs = station_pairs(stations)

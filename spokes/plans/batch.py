@@ -24,6 +24,11 @@ def kept_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_time.iqr_kept(read_trips(spark, data_dir))
 
 
+def kept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips took how long, of those kept by the per-pair outlier filter; saved, as jobs read them several times."""
+    return saved(travel_time.kept_counts(saved(travel_time.duration_counts(read_trips(spark, data_dir)))))
+
+
 # ---- trips ---------------------------------------------------------------
 
 def trips_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +193,7 @@ def pair_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.pair_median_duration(kept_trips(spark, data_dir))
+    return travel_time.pair_median_duration(kept_counts(spark, data_dir))
 
 
 def pair_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +201,12 @@ def pair_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def route_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.route_time_check(kept_trips(spark, data_dir),
+    return travel_time.route_time_check(kept_counts(spark, data_dir),
                                         routes.routes_slim(read_route_cache(spark, data_dir)))
 
 
 def median_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel_time.median_speed(kept_trips(spark, data_dir))
+    return travel_time.median_speed(kept_counts(spark, data_dir))
 
 
 def median_speed_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,10 +218,7 @@ def isochrone_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = kept_trips(spark, data_dir)
-    return travel_time.travel_time_matrix(saved(travel_time.isochrone_stations(kept)),
-                                          travel_time.pair_median_duration(kept),
-                                          travel_time.median_speed(kept))
+    return travel_time.matrix_of_trips(read_trips(spark, data_dir))[1]
 
 
 # ---- route planning ------------------------------------------------------
@@ -325,10 +327,8 @@ def street_traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _isochrone_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stations and travel-time matrix, saved because the grid reads both several times."""
-    kept = kept_trips(spark, data_dir)
-    st = saved(travel_time.isochrone_stations(kept))
-    return st, saved(travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
-                                                    travel_time.median_speed(kept)))
+    st, matrix = travel_time.matrix_of_trips(read_trips(spark, data_dir))
+    return st, saved(matrix)
 
 
 def station_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def travel_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isochrone_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     st, matrix = _isochrone_inputs(spark, data_dir)
-    return isochrones.isochrone_polygons(isochrones.travel_time_grid(matrix, st))
+    return isochrones.isochrones_of_matrix(matrix, st)
 
 
 def isochrone_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,5 +351,5 @@ def isochrone_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isochrones_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     st, matrix = _isochrone_inputs(spark, data_dir)
-    polygons = isochrones.isochrone_polygons(isochrones.travel_time_grid(matrix, st))
+    polygons = isochrones.isochrones_of_matrix(matrix, st)
     return isochrones.isochrones_by_station(polygons, st)

@@ -271,15 +271,12 @@ def isochrone_precompute(spark: SparkSession, data_dir: str, out_dir: str | None
     stage, so contouring restarts from files rather than from the trips.  Returns one row per written table with its row count.
     """
     out = _out(spark, out_dir, "isochrones")
-    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
-    st = travel_time.isochrone_stations(kept)
+    st, matrix = travel_time.matrix_of_trips(read_trips(spark, data_dir))
     sinks.write_parquet(st.orderBy(*stations.id_order()), f"{out}/stations")
     st = spark.read.parquet(f"{out}/stations")
-    matrix = travel_time.travel_time_matrix(st, travel_time.pair_median_duration(kept),
-                                            travel_time.median_speed(kept))
     sinks.write_parquet(matrix, f"{out}/_matrix")
     matrix = spark.read.parquet(f"{out}/_matrix")
-    polygons = isochrones.isochrone_polygons(isochrones.travel_time_grid(matrix, st))
+    polygons = isochrones.isochrones_of_matrix(matrix, st)
     sinks.write_parquet(polygons, f"{out}/polygons")
     sinks.write_run_metadata(spark, f"{out}/_metadata", bands=list(isochrones.BANDS),
                              grid=isochrones.GRID_N)

@@ -90,14 +90,22 @@ def test_median_speed_approx_is_near_exact(spark, sf_medium):
 
 
 def test_exact_median_narrows_in_rounds(spark):
-    # Forces the bracketing rounds by allowing only a few values in the final sort.
+    # Few ranges force many rounds.
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.normal(0.004, 0.001, 5000), [np.inf] * 40, [-0.002] * 7])
     df = spark.createDataFrame([(float(x),) for x in values], "speed double")
-    got = travel_time.exact_median_value(df, accuracy=200, max_exact=300)
+    got = travel_time.exact_median_value(df, ranges=8)
     assert got == float(np.median(values))
 
 
+def test_exact_median_weighs_counts_and_bears_with_outliers(spark):
+    rng = np.random.default_rng(4)
+    values = [*rng.normal(0.004, 1e-9, 300), 1e300, -1e300, 0.0, 5e-324]
+    counts = [int(n) for n in rng.integers(1, 9, len(values))]
+    df = spark.createDataFrame([(float(v), n) for v, n in zip(values, counts)] + [(None, 5)], "speed double, n long")
+    assert travel_time.exact_median_value(df) == float(np.median(np.repeat(values, counts)))
+
+
 @pytest.mark.parametrize("values,expected", [
     ([1.0], 1.0), ([1.0, 3.0], 2.0), ([math.inf, math.inf], math.inf), ([2.0, math.inf], math.inf), ([], None)])
 def test_exact_median_edge_cases(spark, values, expected):

@@ -191,3 +191,12 @@ def test_lattice_gives_one_valid_triangulation(spark):
             if k not in (a, b, c):
                 assert (x - ux) ** 2 + (y - uy) ** 2 >= r2 * (1 - 1e-6)
     assert math.isclose(area, 0.04 * 0.03, rel_tol=1e-6)
+
+
+def test_polygons_need_no_table_of_grids(spark):
+    rng = random.Random(6)
+    pts = {str(i): (10.648 + rng.random() * 0.17, 59.898 + rng.random() * 0.057) for i in range(25)}
+    rows = [(o, d, None if rng.random() < 0.03 else 300 * math.dist(pts[o], pts[d])) for o in list(pts)[:6] for d in pts]
+    matrix, stations = spark.createDataFrame(rows, "origin_id string, dest_id string, minutes double"), stations_df(spark, pts)
+    through_grid = iso.isochrone_polygons(iso.travel_time_grid(matrix, stations)).collect()
+    assert through_grid and sorted(iso.isochrones_of_matrix(matrix, stations).collect()) == sorted(through_grid)
