@@ -24,10 +24,10 @@ GRAINS = ("year", "month", "day")
 _FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def flow_base(trips: DataFrame) -> DataFrame:
-    """Records with a usable start: ``origin_id, dest_id, day, hour``."""
+def flow_base(trips: DataFrame, *more: str) -> DataFrame:
+    """Records with a usable start: ``origin_id, dest_id, day, hour``, and ``more`` of their columns."""
     t = with_start(with_ids(trips)).where(F.col("started_local").isNotNull())
-    return t.select("origin_id", "dest_id",
+    return t.select(*more, "origin_id", "dest_id",
                     F.date_format("started_local", "yyyy-MM-dd").alias("day"),
                     F.hour("started_local").alias("hour"))
 
@@ -59,9 +59,8 @@ def _legs(counts: DataFrame) -> DataFrame:
 
 
 def _counted(trips_or_counts: DataFrame) -> DataFrame:
-    if "count" in trips_or_counts.columns:
-        return trips_or_counts
-    return flow_base(trips_or_counts).withColumn("count", F.lit(1).cast("bigint"))
+    """Counts by day, hour and pair, so that fewer rows than trips are expanded into legs and periods."""
+    return trips_or_counts if "count" in trips_or_counts.columns else day_hour_pair_counts(trips_or_counts)
 
 
 def station_hourly_counts(trips: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:

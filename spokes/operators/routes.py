@@ -95,10 +95,11 @@ def route_cache_upsert(cache: DataFrame, fetches: DataFrame, force: bool = False
     without a response are ignored.  Without ``force`` a usable cached
     document is kept; with ``force`` the winning fetch replaces it.  Done as a
     union and one aggregation by pair, so rerunning with the same fetches
-    gives the same result.
+    gives the same result.  A cache that was merged before keeps its ``source``.
     """
+    source = F.col("source") if "source" in cache.columns else F.lit("cache")
     c = cache_pairs(cache).select(
-        *PAIR, "fetched_at", F.lit("cache").alias("source"), "response",
+        *PAIR, "fetched_at", source.alias("source"), "response",
         F.when(F.col("response").isNotNull(), F.lit(2 if not force else 0)).otherwise(F.lit(0)).alias("_prio"),
         F.lit(None).cast("bigint").alias("_fetch_id"), "file_name")
     f = (fetches.where(F.col("response").isNotNull())

@@ -231,7 +231,7 @@ def route_cache_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     done = latest_version(spark, f"{out}/route_cache", "version")
     cache = read_route_cache(spark, data_dir)
     if done is not None:
-        cache = spark.read.schema(cache.schema).parquet(f"{out}/route_cache/version={done}")
+        cache = spark.read.parquet(f"{out}/route_cache/version={done}")
     merged = routes.route_cache_upsert(cache, read_route_fetches(spark, data_dir), force)
     docs = merged.select(F.concat_ws("_", "origin_id", "dest_id").alias("_stem"), "*").select(
         F.concat(F.col("_stem"), F.lit(".json")).alias("file_name"), "origin_id", "dest_id", "fetched_at",

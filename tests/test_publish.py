@@ -180,3 +180,10 @@ def test_a_second_merge_starts_from_the_first(spark, sf_small, tmp_path):
         spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{src}/{name}.parquet")
     again = publish.route_cache_upsert(spark, src, out).select("origin_id", "dest_id").collect()
     assert sorted(again) == sorted(first)
+
+
+def test_merging_the_same_fetches_again_changes_nothing(spark, sf_small, odd_dir, out_dir):
+    for name, data in (("small", sf_small), ("odd", odd_dir)):
+        first = publish.route_cache_upsert(spark, data, f"{out_dir}/{name}").collect()
+        assert {r.source for r in first} == {"cache", "fetch"}
+        assert sorted(map(str, publish.route_cache_upsert(spark, data, f"{out_dir}/{name}").collect())) == sorted(map(str, first))
