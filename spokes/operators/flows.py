@@ -59,8 +59,15 @@ def _legs(counts: DataFrame) -> DataFrame:
 
 
 def _counted(trips_or_counts: DataFrame) -> DataFrame:
-    """Counts by day, hour and pair, so that fewer rows than trips are expanded into legs and periods."""
-    return trips_or_counts if "count" in trips_or_counts.columns else day_hour_pair_counts(trips_or_counts)
+    """Counts by day, hour and pair, so that fewer rows than trips are expanded into legs and periods.
+
+    A stream can be aggregated only once, so its trips count one by one.
+    """
+    if "count" in trips_or_counts.columns:
+        return trips_or_counts
+    if trips_or_counts.isStreaming:
+        return flow_base(trips_or_counts).withColumn("count", F.lit(1).cast("bigint"))
+    return day_hour_pair_counts(trips_or_counts)
 
 
 def station_hourly_counts(trips: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
