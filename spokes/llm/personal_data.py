@@ -114,34 +114,74 @@ SUPPORTED = (
     Kind("secret", r"\b[0-9a-f]{32,128}+\b", lambda hit: hit.rlike("[0-9]") & hit.rlike("[a-f]"), score=0.4,
          context="token|secret|key|password|credential"),
 )
+#: Characters before and after a candidate in which a telling word counts.
 NEARBY = 40
+PAGE = 1024
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used, also for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, joined: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it.  The reach doubles each time, so many values take few passes."""
+    def wider(found, step):
+        return F.transform(found, lambda x, i: F.when(i >= step, joined(x, F.get(found, i - step))).otherwise(x))
+
+    def passes(values):
+        steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(steps, values, wider)
+
+    return _once(values, passes)
+
+
+def _pages(text: Column) -> Column:
+    """``text`` in parts of ``PAGE`` code points, so that a passage is found without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def _passage(pages: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, which may lie behind its last character."""
+    def on_page(k):
+        first = F.greatest(start - k * PAGE, F.lit(0))
+        return F.substring(F.coalesce(F.get(pages, k), F.lit("")), first + 1, F.least(end - k * PAGE, F.lit(PAGE)) - first)
+
+    numbers = F.sequence((start / PAGE).cast("int"), ((end - 1) / PAGE).cast("int"))
+    return F.when(end > start, F.array_join(F.transform(numbers, on_page), "")).otherwise("")
 
 
 def _spans_of(text: Column, kind: Kind, rank: int, threshold: float) -> Column:
     """Valid matches of one kind.  Splitting at the pattern gives the text between the matches,
     so running lengths give their places."""
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("between"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead > 0))).alias("hit"))
-
-    def step(state, part):
-        hit = part["hit"]
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(hit), F.lit(0))
-        score = F.lit(kind.score)
-        if kind.context:
-            first = F.greatest(start - NEARBY, F.lit(0))
-            near = F.lower(F.substring(text, first + 1, end - first + NEARBY))
-            score = score + F.when(near.rlike(kind.context), 0.4).otherwise(0.0)
-        found = hit.isNotNull() & kind.valid(hit)
-        if kind.context:
-            found = found & (score >= threshold)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                        end.alias("end"), score.cast("double").alias("score"))
-        return F.struct((start + kind.ahead if kind.ahead else end).alias("at"), F.when(found, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).cast(SPAN).alias("spans"))
+    def matched(hit):
+        return F.lit(kind.ahead) if kind.ahead else F.length(hit)
+
+    def span(hit, score):
+        return F.struct(hit["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+                        (hit["start"] + F.length(hit["text"])).alias("end"), score.cast("double").alias("score"))
+
+    def with_context(hits):
+        def scored(pages):
+            def near(hit):
+                end = hit["start"] + F.length(hit["text"]) + NEARBY
+                return F.lower(_passage(pages, F.greatest(hit["start"] - NEARBY, F.lit(0)), end))
+
+            spans = F.transform(hits, lambda hit: span(hit, kind.score + F.when(near(hit).rlike(kind.context), 0.4).otherwise(0.0)))
+            return F.filter(spans, lambda s: s["score"] >= threshold).cast(SPAN)
+
+        return F.when(F.size(hits) > 0, _once(_pages(text), scored)).otherwise(none)
+
+    def placed(hits):
+        lengths = F.zip_with(F.split(text, kind.pattern, -1), hits, lambda gap, hit: F.length(gap) + F.coalesce(matched(hit), F.lit(0)))
+        ends = _running(lengths, lambda x, y: x + y)
+        places = F.zip_with(hits, ends, lambda hit, end: F.struct((end - matched(hit)).alias("start"), hit.alias("text")))
+        valid = F.filter(places, lambda hit: hit["text"].isNotNull() & kind.valid(hit["text"]))
+        spans = _once(valid, with_context) if kind.context else F.transform(valid, lambda hit: span(hit, F.lit(kind.score))).cast(SPAN)
+        return F.when(F.size(hits) > 0, spans).otherwise(none)
 
     none = F.array().cast(SPAN)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    spans = _once(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead > 0))), placed)
     return F.when(F.contains(text, F.lit(kind.needs)), spans).otherwise(none) if kind.needs else spans
 
 
@@ -171,16 +211,17 @@ def mask_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
     Overlapping spans become one, named after the first.  Texts without spans, nulls included,
     stay as they are; the other columns are kept.
     """
-    def step(state, span):
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"],
-                   F.concat(state["parts"], F.array(gap, F.concat(F.lit("<"), span["kind"], F.lit(">")))))
-            .otherwise(state["parts"]).cast("array<string>").alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("spans", start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
+    spans, text = F.col("spans"), F.col("text")
+
+    def masked(pages):
+        def joined(ends):
+            def part(span, i):
+                before = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+                return F.when(span["start"] >= before, F.concat(_passage(pages, before, span["start"]), F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+
+            return F.concat(F.array_join(F.transform(spans, part), ""), _passage(pages, F.element_at(ends, -1), F.length(text)))
+
+        return _once(_running(F.transform(spans, lambda s: s["end"]), F.greatest), joined)
+
     return personal_spans(docs, threshold).withColumn(
-        "text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")
+        "text", F.when(F.size(spans) > 0, _once(_pages(text), masked)).otherwise(text)).drop("spans")

@@ -91,3 +91,22 @@ def test_masking_keeps_the_rest_of_the_text(spark):
     assert rows[1].text == "é <email>, <phone>." and rows[1].spans_of == "x"
     assert rows[2].text is None and rows[3].text == "clean"
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_many_spans_in_one_long_text(spark):
+    # made-up addresses, numbers and keys, spread over a text of characters of one to four bytes
+    key = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    text = "".join(f"é{i}😀 user{i}@mail.example.com " + "x y " * (i % 7 * 50) + (f"token {key}, " if i % 3 else f"{key} ") for i in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_spans(docs).first().spans
+    addresses = [m.span() for m in re.finditer(PLAIN["email"], text)]
+    assert [(s.start, s.end) for s in spans if s.kind == "email"] == addresses and len(addresses) == 3000
+    near = re.compile("token|secret|key|password|credential")
+    keys = [m.span() for m in re.finditer(key, text) if near.search(text[max(0, m.start() - 40):m.end() + 40])]
+    assert [(s.start, s.end) for s in spans if s.kind == "secret"] == keys and len(keys) >= 2000
+    masked, at = "", 0
+    for s in spans:
+        if s.start >= at:
+            masked += text[at:s.start] + f"<{s.kind}>"
+        at = max(at, s.end)
+    assert mask_personal_data(docs).first().text == masked + text[at:]
