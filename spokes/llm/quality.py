@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spokes.llm.common import saved
 
 BLOCK = 512
-#: Bytes of each dictionary; with fewer examples than it needs, they are the dictionary themselves.
+#: Bytes of a dictionary trained from examples; too few to train one are the dictionary themselves.
 DICTIONARY = 112_640
 
 
@@ -37,7 +37,7 @@ def dictionary(texts: list[str]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY, blocks).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(blocks)[:DICTIONARY]
+        return b"".join(blocks)
 
 
 def _blocks(raw: bytes) -> list[bytes]:
@@ -71,11 +71,11 @@ def calibrated(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3,
     return tuple(weights)
 
 
-def fit_labelled(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: int = 20_000) -> QualityModel:
+def fit_labelled(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel:
     """Learn from the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality: 1 good or 0 bad) cover.
 
-    At most ``per_label`` labels of each kind are used, those with the smallest hashes, and of
-    each text the first ``max_chars`` characters.  Scores follow the shares of good and bad among
+    At most ``per_label`` labels of each kind are used, those with the smallest hashes, with their
+    whole texts.  Scores follow the shares of good and bad among
     all labelled texts, not those of the sample.
     """
     usable = saved(labels.join(docs.where("text <> ''").select("doc_id"), "doc_id", "left_semi"))
@@ -83,7 +83,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_
     each = tuple(max(1.0, counts.get(label, 0) / per_label) for label in (1, 0))
     picked = [usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (1, 0)]
     examples = docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = examples.where("text <> ''").select("quality", F.substring("text", 1, max_chars).alias("text")).collect()
+    rows = examples.where("text <> ''").select("quality", "text").collect()
     rows.sort(key=lambda r: zlib.crc32(r["text"].encode()))
     return fit_quality(*([r["text"] for r in rows if r["quality"] == label] for label in (1, 0)), each)
 

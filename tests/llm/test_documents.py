@@ -124,13 +124,26 @@ def test_every_language_of_a_text_is_found(spark):
 
 def test_quality_of_texts_held_out(spark, sf_medium):
     docs, labels = (spark.read.parquet(f"{sf_medium}/{t}.parquet") for t in ("documents", "labels"))
-    model = fit_labelled(docs.where("doc_id % 5 <> 1"), labels)
-    rows = score_quality(docs.where("doc_id % 5 = 1"), model).join(labels, "doc_id").select("quality", "score").collect()
-    good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
-    assert np.mean([[g > b for b in bad] for g in good]) > 0.95
+    ordered = []
+    for fold in range(5):  # each holds about ten bad texts only
+        model = fit_labelled(docs.where(F.col("doc_id") % 5 != fold), labels)
+        rows = score_quality(docs.where(F.col("doc_id") % 5 == fold), model).join(labels, "doc_id").select("quality", "score").collect()
+        good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
+        ordered.append(np.mean([[g > b for b in bad] for g in good]))
+    assert np.mean(ordered) > 0.95, ordered
     assert score_quality(docs.limit(3), fit_labelled(docs, labels.limit(0))).first().score == 0.5
 
 
+def test_quality_learns_from_whole_texts(spark):
+    # made-up texts that differ only far behind their beginning
+    same = "the same beginning " * 2000
+    tails = {1: "calm rivers carry boats", 0: "CLICK cheap $$$ offers"}
+    rows = [(i, same + f"{tails[i % 2]} {i} " * 400, i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = score_quality(docs.where("doc_id >= 40"), fit_labelled(docs.where("doc_id < 40").drop("quality"), docs.select("doc_id", "quality")))
+    assert scored.where("(score > 0.5) = (quality = 1)").count() == 20
+
+
 def test_quality_scores_follow_the_shares_of_all_labels(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
     # made-up labels that no text explains: nine of ten are good
