@@ -154,29 +154,38 @@ def best_fit_placements(counts: dict[int, int], capacity: int) -> list[tuple[int
     return placed
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int = 2048, rank_groups: int = 64) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000) -> DataFrame:
     """Give every row of ``pieces`` a sequence_id and its offset there.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns are kept.  Rows are
-    numbered within ``rank_groups`` random groups per length, so no length lands in one task
-    as a whole.  An empty input gives an empty result.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns are kept.  A piece of
+    ``capacity`` is a sequence by itself.  The others are numbered within random groups of about
+    ``group_rows`` equally long ones, so no length lands in one task as a whole.  An empty input
+    gives an empty result.
     """
     spark = pieces.sparkSession
     kept = pieces.columns
-    rows = saved(pieces.withColumn("_group", F.pmod(F.xxhash64(*kept), F.lit(rank_groups))))
-    sizes = rows.groupBy("length", "_group").agg(F.count("*").alias("_n"))
+    rows = saved(pieces.withColumn("_hash", F.xxhash64(*kept)))
+    shorter = rows.where(F.col("length") < capacity)
+    counts = {r["length"]: r["count"] for r in shorter.groupBy("length").count().collect()}
+    placed = best_fit_placements(counts, capacity)
+    # both tables are bounded by the number of lengths, not by the corpus: see best_fit_placements
+    placements = spark.createDataFrame(placed, "length long, _from long, _to long, _first long, offset long")
+    groups = spark.createDataFrame([(length, n // group_rows + 1) for length, n in counts.items()], "length long, _groups long")
+
+    grouped = shorter.join(F.broadcast(groups), "length").withColumn("_group", F.pmod("_hash", "_groups"))
+    sizes = grouped.groupBy("length", "_group").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = saved(sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    counts = {r["length"]: r["n"] for r in starts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
-    placements = spark.createDataFrame(
-        best_fit_placements(counts, capacity),
-        "length long, _from long, _to long, _first long, offset long")
+    # one row for each length and group_rows pieces
+    starts = saved(sizes.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
     order = Window.partitionBy("length", "_group").orderBy(*[c for c in ("doc_id", "piece") if c in kept] or kept)
-    ranked = (rows.withColumn("_row", F.row_number().over(order) - 1)
-              .join(F.broadcast(starts.drop("_n")), ["length", "_group"])
+    ranked = (grouped.withColumn("_row", F.row_number().over(order) - 1)
+              .join(F.broadcast(starts), ["length", "_group"])
               .withColumn("_rank", F.col("_row") + F.col("_before")))
-    # bounded by the number of lengths, not by the corpus: see best_fit_placements
     fits = (ranked["length"] == placements["length"]) & ranked["_rank"].between(placements["_from"], placements["_to"] - 1)
-    return ranked.join(F.broadcast(placements), fits).select(
+    shared = ranked.join(F.broadcast(placements), fits).select(
         *[ranked[c] for c in kept],
         (F.col("_first") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset")
+    used = max((first + end - begin for _, begin, end, first, _ in placed), default=0)
+    full = rows.where(F.col("length") == capacity).select(
+        *kept, (F.monotonically_increasing_id() + used).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return shared.union(full)

@@ -79,3 +79,18 @@ def test_sequences_are_gapless_and_hold_repeated_rows(spark):
             at += length
         assert at <= 100
     assert pack_best_fit(packed.limit(0).select("doc_id", "length"), 100).count() == 0
+
+
+def test_every_group_size_packs_alike(spark):
+    lengths = [8] * 40 + [5] * 30 + [3] * 50 + [1] * 7
+    pieces = spark.createDataFrame([(i, n, "mine") for i, n in enumerate(lengths)], "doc_id long, length long, _groups_of string").repartition(3)
+    for group_rows in (1, 7, 1000):
+        rows = pack_best_fit(pieces, 8, group_rows).collect()
+        assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+        sequences = {}
+        for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+            assert r.offset == sequences.get(r.sequence_id, 0)
+            sequences[r.sequence_id] = r.offset + r.length
+        # 40 of 8, 30 of 5 + 3, and 10 of 3 + 3, which have room for the single tokens
+        assert max(sequences.values()) == 8 and len(sequences) == 80
+    assert pack_best_fit(pieces.limit(0), 8).count() == 0
