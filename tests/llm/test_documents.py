@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokes.llm import repeats
+from spokes.llm.common import saved
 from spokes.llm.components import components
 from spokes.llm.decontamination import contamination
 from spokes.llm.fingerprints import differences, fingerprint, likeness
 from spokes.llm.language import fit_languages, identify_languages
 from spokes.llm.quality import fit_labelled, score_quality
 from spokes.llm.repeats import remove_repeats
-from spokes.llm.similarity import similar_documents, tree_links
+from spokes.llm.similarity import shingle_counts, similar_documents, similar_links, tree_links
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -47,6 +50,11 @@ def test_similar_documents(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_no_table_of_documents_is_sent_to_every_task(docs, capsys):
+    similar_links(docs, saved(shingle_counts(docs))).explain("extended")
+    assert "strategy=broadcast" not in capsys.readouterr().out
+
+
 def test_tree_links_agree_with_all_pairs():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 2**63, 300, dtype=np.uint64))
@@ -85,6 +93,33 @@ def test_remove_repeats(docs):
         assert (bytes(row.kept), row.n_removed, row.n_spans) == (kept, gone.sum(), (gone[:-1] & ~np.r_[False, gone[:-2]]).sum() if text else 0)
 
 
+def test_repeats_are_found_without_moving_texts(docs, capsys):
+    plans = []
+
+    def noted(df):
+        df.explain("extended")
+        plans.append(capsys.readouterr().out)
+        return saved(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repeats, "saved", noted)
+        repeats.repeated_spans(docs)
+    assert len(plans) == len(repeats.SHORT) and not any("Join" in p for p in plans)
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def files():
+        root = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {str(f) for f in root.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before = files()
+    table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    end = time.monotonic() + 10
+    while files() - before and time.monotonic() < end:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not files() - before and table.count() == 7
+
+
 def test_contamination(spark, docs, sf_small):
     items = spark.read.parquet(f"{sf_small}/benchmark.parquet").union(
         spark.createDataFrame([(901, "Word"), (902, None), (903, "..."), (904, "no no no")], "item_id long, text string"))
