@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow as pa
+
+from spokes.sources import trip_json
 from spokes.sources.trip_json import read_trip_json, read_trip_manifest
 
 
@@ -82,3 +85,13 @@ def test_indented_files_are_read_whole(spark, tmp_path):
     assert [r.duration for r in read_trip_json(spark, str(tmp_path)).orderBy("rec_index").collect()] == [60, 70]
     status = {r.file_path: r.status for r in read_trip_manifest(spark, str(tmp_path)).collect()}
     assert status == {"2024/05/a.json": "ok", "2024/05/b.json": "truncated"}
+
+
+def test_records_of_a_large_document_come_in_small_batches():
+    # a made-up document: every third entry of its list isn't a record
+    text = "[" + ", ".join("7" if i % 3 == 2 else f'{{"duration": {i}}}' for i in range(5000)) + "]"
+    documents = pa.RecordBatch.from_pydict({"file_path": ["2024/01/a.json"], "text": [text]})
+    batches = list(trip_json._record_texts(iter([documents])))
+    assert len(batches) == 3 and max(b.num_rows for b in batches) <= 2000
+    found = [tuple(r.values()) for b in batches for r in b.to_pylist()]
+    assert found == [("2024/01/a.json", True, i, f'{{"duration": {i}}}') for i in range(5000) if i % 3 != 2]
