@@ -94,11 +94,12 @@ def pair_median_duration(kept: DataFrame) -> DataFrame:
 
 
 def route_time_check(kept: DataFrame, routes: DataFrame) -> DataFrame:
-    """Riders' median time, from kept counts, against the routed time of the same directed pair.
+    """Riders' median time, from kept trips or their counts, against the routed time of the same directed pair.
 
     ``routes`` has one row per pair with ``duration_sec``; pairs without a routed time are left
     out, and a routed time of 0 gives no ratio.
     """
+    kept = kept if "n" in kept.columns else kept.withColumn("n", F.lit(1))
     observed = kept.groupBy(*PAIR).agg(F.sum("n").alias("trips"), _weighted_quantiles([0.5])[0].cast("double").alias("observed_sec"))
     routed = routes.where(F.col("duration_sec").isNotNull()).select(*PAIR, F.col("duration_sec").alias("routed_sec"))
     ratio = F.when(F.col("routed_sec") != 0, F.col("observed_sec") / F.col("routed_sec"))
