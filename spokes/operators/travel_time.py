@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.functions import haversine_km, safe_speed
-from spokes.operators.stations import station_catalog
+from spokes.operators.stations import first_trips, merge_sides, station_catalog, station_side_summary
 from spokes.operators.trips import COORDINATES, between_stations, has_coordinates, with_ids
 from spokes.session import saved
 
@@ -51,11 +51,11 @@ def pair_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
                         F.when(applies, q3 + k * (q3 - q1)).alias("upper"))
 
 
-def within_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
-    """The trips, or counts of trips, whose duration lies within their pair's fences."""
+def within_fences(rows: DataFrame, fences: DataFrame, inside: bool = True) -> DataFrame:
+    """The trips, or counts of trips, whose duration lies within their pair's fences, or else outside."""
     d = F.col("duration")
     keep = F.col("lower").isNull() | ((d >= F.col("lower")) & (d <= F.col("upper")))
-    return rows.join(fences, PAIR, "inner").where(keep).drop("lower", "upper")
+    return rows.join(fences, PAIR, "inner").where(keep if inside else ~keep).drop("lower", "upper")
 
 
 def held_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -73,14 +73,18 @@ def kept_counts(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
     return within_fences(counts, held_fences(counts, min_n, k))
 
 
+def trip_fences(trips: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The ``held_fences`` of the isochrone input rows."""
+    counts = isochrone_input(trips).groupBy(*PAIR, "duration").agg(F.count("*").alias("n"))
+    return held_fences(counts, min_n, k, broadcast_rows)
+
+
 def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
     """All columns of the isochrone input rows that survive the per-pair filter.
 
     The fences come from a first scan; the trips are then filtered where they are read.
     """
-    base = isochrone_input(trips)
-    counts = base.groupBy(*PAIR, "duration").agg(F.count("*").alias("n"))
-    return within_fences(base, held_fences(counts, min_n, k, broadcast_rows))
+    return within_fences(isochrone_input(trips), trip_fences(trips, min_n, k, broadcast_rows))
 
 
 def pair_iqr_filter(trips: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
@@ -183,6 +187,29 @@ def isochrone_stations(kept: DataFrame) -> DataFrame:
     return station_catalog(kept).select("id", "name", "lat", "lon")
 
 
+def kept_stations(trips: DataFrame, fences: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``isochrone_stations`` of the isochrone input rows within ``fences``.
+
+    Fences of more than ``broadcast_rows`` pairs have to be joined by a shuffle, which would move every
+    trip.  But a station is known from the first trips that have its name and place; where these
+    are within their fences, no other trip matters.  Only the trips of the other stations are moved.
+    """
+    base = isochrone_input(trips)
+    if fences.count() <= broadcast_rows:
+        return isochrone_stations(within_fences(base, fences))
+    position = ["file_path", "rec_index"]
+    firsts = saved(first_trips(base))
+    seen = firsts.select("side", "id", F.inline("seen"))
+    rows = base.select(*position, *PAIR, "duration").join(F.broadcast(seen.select(*position).distinct()), position, "left_semi")
+    open_ = saved(seen.join(within_fences(rows, fences, inside=False), position, "left_semi").select("side", "id").distinct())
+    for side, column in (("origin", "origin_id"), ("dest", "dest_id")):
+        ids = open_.where(F.col("side") == side).select(F.col("id").alias(column), F.lit(True).alias(f"_{side}"))
+        base = base.join(F.broadcast(ids), column, "left")
+    rest = station_side_summary(within_fences(base.where("_origin or _dest"), fences)).join(open_, ["side", "id"], "left_semi")
+    settled = firsts.join(open_, ["side", "id"], "left_anti").drop("seen").withColumn("trips", F.lit(1))
+    return merge_sides(settled.unionByName(rest)).select("id", "name", "lat", "lon")
+
+
 def station_pairs(stations: DataFrame, broadcast_limit: int = 20000) -> DataFrame:
     """Every ordered pair of stations, self pairs included.
 
@@ -207,7 +234,7 @@ def matrix_of_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     counts = saved(duration_counts(trips))
     fences = held_fences(counts)
-    stations = saved(isochrone_stations(within_fences(isochrone_input(trips), fences)))
+    stations = saved(kept_stations(trips, fences))
     kept = saved(within_fences(counts, fences))
     return stations, travel_time_matrix(stations, pair_median_duration(kept), median_speed(kept))
 

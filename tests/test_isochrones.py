@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 
 from spokes.operators import isochrones as iso
+from spokes.operators import travel_time
+from spokes.sources.schemas import TRIPS
 
 
 def brute_delaunay(points: dict[str, tuple[float, float]]) -> set[tuple[str, str, str]]:
@@ -200,3 +202,17 @@ def test_polygons_need_no_table_of_grids(spark):
     matrix, stations = spark.createDataFrame(rows, "origin_id string, dest_id string, minutes double"), stations_df(spark, pts)
     through_grid = iso.isochrone_polygons(iso.travel_time_grid(matrix, stations)).collect()
     assert through_grid and sorted(iso.isochrones_of_matrix(matrix, stations).collect()) == sorted(through_grid)
+
+
+def test_stations_of_many_pairs_come_from_few_moved_trips(spark, monkeypatch):
+    # made-up trips: station 1 is first seen, under another name, in a trip of 9,000 s that is an outlier
+    rows = [("2024/01/a.json", i, "2024-01-03 08:00:00", None, 9000 if i == 0 else 60 + i, o, f"{o} old" if i == 0 else o, 59.9, 10.0 + int(o) / 100,
+             d, d if i % 2 else None, 59.9, 10.0 + int(d) / 100) for o, d in (("1", "2"), ("3", "4"), ("4", "1")) for i in range(o != "1", 12)]
+    rows = [(r[0], at, *r[2:]) for at, r in enumerate(rows)]
+    trips = spark.createDataFrame(rows, TRIPS)
+    fences = travel_time.trip_fences(trips, broadcast_rows=0)
+    expected = {tuple(r) for r in travel_time.isochrone_stations(travel_time.iqr_kept(trips)).collect()}
+    moved, within = [], travel_time.within_fences
+    monkeypatch.setattr(travel_time, "within_fences", lambda rows, *more, **named: moved.append(rows) or within(rows, *more, **named))
+    assert {tuple(r) for r in travel_time.kept_stations(trips, fences, broadcast_rows=0).collect()} == expected
+    assert ("1", "1", 59.9, 10.01) in expected and moved[-1].count() < trips.count()
