@@ -293,6 +293,6 @@ def prepared_station_catalog(spark: SparkSession, data_dir: str, out_dir: str |
     map pages do.
     """
     out = _out(spark, out_dir, "prepared")
-    kept = travel_time.iqr_kept(read_trips(spark, data_dir))
-    sinks.write_parquet(travel_time.isochrone_stations(kept), f"{out}/isochrones/stations")
+    trips = read_trips(spark, data_dir)
+    sinks.write_parquet(travel_time.kept_stations(trips, travel_time.trip_fences(trips)), f"{out}/isochrones/stations")
     return prepared_scan(spark, f"{out}/stations", fallback=f"{out}/isochrones/stations")
