@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.functions import haversine_km, safe_speed
-from spokes.operators.stations import first_trips, merge_sides, station_catalog, station_side_summary
+from spokes.operators.stations import file_numbers, first_trips, merge_sides, station_catalog, station_side_summary
 from spokes.operators.trips import COORDINATES, between_stations, has_coordinates, with_ids
 from spokes.session import saved
 
@@ -182,9 +182,9 @@ def median_speed_approx(kept: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.percentile_approx("speed", 0.5, accuracy).alias("median_speed_km_per_sec")))
 
 
-def isochrone_stations(kept: DataFrame) -> DataFrame:
+def isochrone_stations(kept: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Stations of the kept records: first-seen name, lat, lon; origin side wins."""
-    return station_catalog(kept).select("id", "name", "lat", "lon")
+    return station_catalog(kept, files).select("id", "name", "lat", "lon")
 
 
 def kept_stations(trips: DataFrame, fences: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -194,18 +194,18 @@ def kept_stations(trips: DataFrame, fences: DataFrame, broadcast_rows: int = 1_0
     trip.  But a station is known from the first trips that have its name and place; where these
     are within their fences, no other trip matters.  Only the trips of the other stations are moved.
     """
-    base = isochrone_input(trips)
+    base, files = isochrone_input(trips), file_numbers(trips)
     if fences.count() <= broadcast_rows:
-        return isochrone_stations(within_fences(base, fences))
+        return isochrone_stations(within_fences(base, fences), files)
     position = ["file_path", "rec_index"]
-    firsts = saved(first_trips(base))
+    firsts = saved(first_trips(base, files))
     seen = firsts.select("side", "id", F.inline("seen"))
     rows = base.select(*position, *PAIR, "duration").join(F.broadcast(seen.select(*position).distinct()), position, "left_semi")
     open_ = saved(seen.join(within_fences(rows, fences, inside=False), position, "left_semi").select("side", "id").distinct())
     for side, column in (("origin", "origin_id"), ("dest", "dest_id")):
         ids = open_.where(F.col("side") == side).select(F.col("id").alias(column), F.lit(True).alias(f"_{side}"))
         base = base.join(F.broadcast(ids), column, "left")
-    rest = station_side_summary(within_fences(base.where("_origin or _dest"), fences)).join(open_, ["side", "id"], "left_semi")
+    rest = station_side_summary(within_fences(base.where("_origin or _dest"), fences), files=files).join(open_, ["side", "id"], "left_semi")
     settled = firsts.join(open_, ["side", "id"], "left_anti").drop("seen").withColumn("trips", F.lit(1))
     return merge_sides(settled.unionByName(rest)).select("id", "name", "lat", "lon")
 
