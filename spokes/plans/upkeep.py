@@ -67,10 +67,18 @@ def _next_version(spark: SparkSession, out: str, fresh: DataFrame, files: DataFr
         fresh = fresh.unionByName(old).groupBy("file_path", *LEG).agg(F.sum("count").alias("count")).where(F.col("count") != 0)
     sinks.write_parquet(fresh, f"{out}/file_counts/version={version}")
 
-    differences = saved(flow_entries(spark.read.parquet(f"{out}/file_counts/version={version}")))
+    entries = flow_entries(spark.read.parquet(f"{out}/file_counts/version={version}"))
+    if before is None:  # nothing to compare with, so the entries are the tables
+        tables = f"{out}/tables/version={version}"
+        sinks.write_parquet(entries, tables, ["table_name"])
+        report = spark.read.schema(entries.schema).parquet(tables).groupBy("table_name").agg(F.count("*").alias("rows")).select(
+            "table_name", "rows", F.col("rows").alias("added"), *[F.lit(0).cast("long").alias(c) for c in REPORT[3:]], F.lit(version).alias("version"))
+        sinks.write_parquet(report.withColumn("documents", F.lit(documents)).coalesce(1), f"{out}/report/version={version}")
+        return
+    differences = saved(entries)
     touched = [r.table_name for r in differences.select("table_name").distinct().collect()]  # a few, and two more a year
     rows = differences.withColumn("was", F.lit(0))
-    published = None if before is None else read_flow_tables(spark, out, before.where(F.col("table_name").isin(touched)))
+    published = read_flow_tables(spark, out, before.where(F.col("table_name").isin(touched)))
     if published is not None:
         rows = rows.unionByName(published.withColumn("was", F.lit(1)))
     merged = rows.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("was").alias("was"), F.min("was").alias("same"))
@@ -82,9 +90,8 @@ def _next_version(spark: SparkSession, out: str, fresh: DataFrame, files: DataFr
         F.count_if("there").alias("rows"), F.count_if(F.expr("there and was = 0")).alias("added"),
         F.count_if(F.expr("there and was = 1 and same = 0")).alias("changed"), F.count_if(F.expr("not there and was = 1")).alias("removed"))
     report = report.withColumn("version", F.lit(version))
-    if before is not None:
-        untouched = before.where(~F.col("table_name").isin(touched) & (F.col("rows") > 0))
-        report = report.unionByName(untouched.select("table_name", "rows", *[F.lit(0).cast("long").alias(c) for c in REPORT[2:]], "version"))
+    untouched = before.where(~F.col("table_name").isin(touched) & (F.col("rows") > 0))
+    report = report.unionByName(untouched.select("table_name", "rows", *[F.lit(0).cast("long").alias(c) for c in REPORT[2:]], "version"))
     sinks.write_parquet(report.withColumn("documents", F.lit(documents)).coalesce(1), f"{out}/report/version={version}")
 
 

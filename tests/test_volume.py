@@ -25,3 +25,12 @@ def test_stations_are_counted_once_and_not_per_file(spark):
     seen = stations._seen(t).where("side = 'origin'").orderBy(F.col("name").asc_nulls_first()).collect()
     assert [(r.name, tuple(r._pos), r.trips) for r in seen] == [
         (None, ("2024/01/f00.json", 3), 6), ("A", ("2024/01/f03.json", 3), 34)]
+
+
+def test_first_flow_tables_are_written_without_a_comparison(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "saved", None)
+    t = trips(spark, [("a", 0, "1", "A", 59.0), ("b", 0, "1", "A", 59.0)])
+    upkeep._next_version(spark, out_dir, upkeep.file_counts(t), None, "")
+    report = {r.table_name: (r.rows, r.added, r.changed, r.removed) for r in spark.read.parquet(f"{out_dir}/report/version=1").collect()}
+    assert report["station_totals"] == (2, 2, 0, 0)
+    assert report["route_by_day_2024"] == (1, 1, 0, 0)
