@@ -39,13 +39,16 @@ def repeated_records(trips: DataFrame) -> DataFrame:
     """Per file month: records, and records repeating an earlier record of their file.
 
     Two records are the same when every field but the record position is
-    equal (nulls equal to nulls).  Grouping by all fields collapses copies
-    map-side, so only distinct records travel; a group of ``n`` copies holds
-    ``n - 1`` repeats.
+    equal (nulls equal to nulls).  Records are grouped by the SHA-256 digest of
+    these fields, so only 32 bytes and the file month of each distinct record are held
+    and travel; a group of ``n`` copies holds ``n - 1`` repeats.
     """
-    fields = [c for c in trips.columns if c != "rec_index"]
-    copies = trips.groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
-    return (with_file_month(copies).groupBy("year", "month")
+    # adding 0.0 makes -0.0 and 0.0, which are equal, the same text
+    fields = [F.col(c) + F.lit(0.0) if t == "double" else F.col(c) for c, t in trips.dtypes if c != "rec_index"]
+    text = F.to_json(F.struct(*[f.alias(f"f{i}") for i, f in enumerate(fields)]))
+    copies = (with_file_month(trips).groupBy("year", "month", F.unhex(F.sha2(text, 256)).alias("record"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return (copies.groupBy("year", "month")
             .agg(F.sum("_n").cast("bigint").alias("records"),
                  F.sum(F.col("_n") - 1).cast("bigint").alias("repeated"))
             .select("year", "month", "records", "repeated"))

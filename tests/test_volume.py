@@ -34,3 +34,11 @@ def test_first_flow_tables_are_written_without_a_comparison(spark, out_dir, monk
     report = {r.table_name: (r.rows, r.added, r.changed, r.removed) for r in spark.read.parquet(f"{out_dir}/report/version=1").collect()}
     assert report["station_totals"] == (2, 2, 0, 0)
     assert report["route_by_day_2024"] == (1, 1, 0, 0)
+
+
+def test_repeated_records_are_found_without_moving_their_texts(spark):
+    t = trips(spark, [("a", 0, "1", "A", 0.0), ("a", 1, "1", "A", -0.0), ("a", 2, "1", None, 0.0), ("a", 3, "1", "null", 0.0),
+                      ("b", 0, "1", "A", 0.0)])
+    repeated = quality.repeated_records(t)
+    assert [tuple(r) for r in repeated.collect()] == [(2024, 1, 5, 1)]
+    assert not any("start_station_name" in line.split("], [")[0] for line in plan(repeated).splitlines() if "Aggregate [" in line)
