@@ -42,3 +42,10 @@ def test_repeated_records_are_found_without_moving_their_texts(spark):
     repeated = quality.repeated_records(t)
     assert [tuple(r) for r in repeated.collect()] == [(2024, 1, 5, 1)]
     assert not any("start_station_name" in line.split("], [")[0] for line in plan(repeated).splitlines() if "Aggregate [" in line)
+
+
+def test_hourly_counts_are_grouped_by_numbers(spark):
+    t = trips(spark, [("a", 0, "1", "A", 59.0)])
+    for counts in (flows.station_hourly_counts(t), flows.route_hourly_counts(t)):
+        assert "Aggregate [slot" in plan(counts)
+        assert {tuple(r)[:2] for r in counts.collect()} == {("year", "2024"), ("month", "2024-01"), ("day", "2024-01-03")}
