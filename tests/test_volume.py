@@ -49,3 +49,9 @@ def test_hourly_counts_are_grouped_by_numbers(spark):
     for counts in (flows.station_hourly_counts(t), flows.route_hourly_counts(t)):
         assert "Aggregate [slot" in plan(counts)
         assert {tuple(r)[:2] for r in counts.collect()} == {("year", "2024"), ("month", "2024-01"), ("day", "2024-01-03")}
+
+
+def test_route_periods_are_grouped_by_numbers(spark):
+    counts = flows.route_period_counts(trips(spark, [("a", 0, "1", "A", 59.0), ("b", 0, "1", "A", 59.0)]))
+    assert "Aggregate [slot" in plan(counts)
+    assert {tuple(r) for r in counts.collect()} == {("year", "2024", "1|2", 2), ("month", "2024-01", "1|2", 2)}
