@@ -5,9 +5,10 @@ Steps: trips with a duration and coordinates between two different stations
 -> complete origin x destination matrix.
 
 All of it comes from one table of counts, with a row per pair, duration and
-place of the two stations: quartiles and medians are exact ``percentile``
-aggregates weighted by the counts.  The table is bounded by the pairs and by how
-long trips take, not by how many there are, and counts of several months add up.
+distance: quartiles and medians are exact ``percentile`` aggregates weighted by the
+counts.  The table is bounded by the pairs and by how long trips take, not by how
+many there are, and counts of several months add up.  It is filtered before it is
+stored, once, as a Parquet table that every later step reads.
 Only what needs single trips reads them again, filtered by the pairs' fences.
 """
 
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.functions import haversine_km, safe_speed
 from spokes.operators.stations import file_numbers, first_trips, merge_sides, station_catalog, station_side_summary
 from spokes.operators.trips import COORDINATES, between_stations, has_coordinates, with_ids
-from spokes.session import saved
+from spokes.session import saved, stored
 
 PAIR = ["origin_id", "dest_id"]
 
@@ -33,50 +34,61 @@ def isochrone_input(trips: DataFrame) -> DataFrame:
 
 
 def duration_counts(trips: DataFrame) -> DataFrame:
-    """How many isochrone input trips (``n``) took how long, per pair and the two stations' places."""
-    return isochrone_input(trips).groupBy(*PAIR, "duration", *COORDINATES).agg(F.count("*").alias("n"))
+    """How many isochrone input trips (``n``) took how long, per pair and straight-line distance ``km``."""
+    rows = isochrone_input(trips).select(*PAIR, "duration", haversine_km(*COORDINATES).alias("km"))
+    return rows.groupBy(*PAIR, "duration", "km").agg(F.count("*").alias("n"))
 
 
 def _weighted_quantiles(probs: list[float]) -> F.Column:
     return F.percentile("duration", F.array(*[F.lit(p) for p in probs]), F.col("n"))
 
 
+def _fences(trips: str, quartiles: str, min_n: int, k: float) -> list[F.Column]:
+    """``lower`` and ``upper`` of a pair with at least ``min_n`` trips and a positive IQR, else nulls."""
+    q1, q3 = F.col(quartiles)[0], F.col(quartiles)[1]
+    applies = (F.col(trips) >= min_n) & (q3 > q1)
+    return [F.when(applies, q1 - k * (q3 - q1)).alias("lower"), F.when(applies, q3 + k * (q3 - q1)).alias("upper")]
+
+
 def pair_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
     """Per pair: fences when the pair has ``min_n`` trips and a positive IQR, else none."""
     stats = counts.groupBy(*PAIR).agg(F.sum("n").alias("n"), _weighted_quantiles([0.25, 0.75]).alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    applies = (F.col("n") >= min_n) & (q3 > q1)
-    return stats.select(*PAIR,
-                        F.when(applies, q1 - k * (q3 - q1)).alias("lower"),
-                        F.when(applies, q3 + k * (q3 - q1)).alias("upper"))
+    return stats.select(*PAIR, *_fences("n", "_q", min_n, k))
+
+
+def _inside() -> F.Column:
+    return F.col("lower").isNull() | F.col("duration").between(F.col("lower"), F.col("upper"))
 
 
 def within_fences(rows: DataFrame, fences: DataFrame, inside: bool = True) -> DataFrame:
     """The trips, or counts of trips, whose duration lies within their pair's fences, or else outside."""
-    d = F.col("duration")
-    keep = F.col("lower").isNull() | ((d >= F.col("lower")) & (d <= F.col("upper")))
-    return rows.join(fences, PAIR, "inner").where(keep if inside else ~keep).drop("lower", "upper")
+    return rows.join(fences, PAIR, "inner").where(_inside() if inside else ~_inside()).drop("lower", "upper")
 
 
-def held_fences(counts: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The saved ``pair_fences``, sent to every task while there are at most ``broadcast_rows`` pairs.
+def held_fences(fences: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The pairs' ``fences``, saved, and sent to every task while there are at most ``broadcast_rows`` pairs.
 
     There is one row per directed pair, bounded by the square of the station count rather than by trips.
     Beyond the limit, joins are partitioned by pair, where adaptive execution splits the partitions of hot pairs.
     """
-    fences = saved(pair_fences(counts, min_n, k))
+    fences = saved(fences)
     return F.broadcast(fences) if fences.count() <= broadcast_rows else fences
 
 
 def kept_counts(counts: DataFrame, min_n: int = 5, k: float = 1.5) -> DataFrame:
-    """The ``duration_counts`` that survive the per-pair filter."""
-    return within_fences(counts, held_fences(counts, min_n, k))
+    """The ``duration_counts`` that survive the per-pair filter, with their pair's fences.
+
+    Counts are brought together by pair and compared with its quartiles there, without a join.
+    """
+    pair = Window.partitionBy(*PAIR)
+    measured = counts.select("*", F.sum("n").over(pair).alias("_trips"), _weighted_quantiles([0.25, 0.75]).over(pair).alias("_q"))
+    return measured.select(*counts.columns, *_fences("_trips", "_q", min_n, k)).where(_inside())
 
 
 def trip_fences(trips: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
     """The ``held_fences`` of the isochrone input rows."""
     counts = isochrone_input(trips).groupBy(*PAIR, "duration").agg(F.count("*").alias("n"))
-    return held_fences(counts, min_n, k, broadcast_rows)
+    return held_fences(pair_fences(counts, min_n, k), broadcast_rows)
 
 
 def iqr_kept(trips: DataFrame, min_n: int = 5, k: float = 1.5, broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -118,8 +130,7 @@ def pair_median_duration_approx(kept: DataFrame, accuracy: int = 10000) -> DataF
 
 def trip_speeds(kept: DataFrame) -> DataFrame:
     """Straight-line speed (km/s) per kept record, or per kept count with its ``n``; 0/0 is null and skipped."""
-    dist = haversine_km("start_station_latitude", "start_station_longitude",
-                        "end_station_latitude", "end_station_longitude")
+    dist = F.col("km") if "km" in kept.columns else haversine_km(*COORDINATES)
     return kept.select(safe_speed(dist, "duration").alias("speed"), *[c for c in kept.columns if c == "n"]).where(F.col("speed").isNotNull())
 
 
@@ -232,10 +243,10 @@ def matrix_of_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Trips are read once for the counts and once more for the stations' first names and places.
     """
-    counts = saved(duration_counts(trips))
-    fences = held_fences(counts)
+    kept = stored(kept_counts(duration_counts(trips)))
+    # at least the middle trips of each pair are kept, so no pair's fences are missing
+    fences = held_fences(kept.groupBy(*PAIR).agg(F.max("lower").alias("lower"), F.max("upper").alias("upper")))
     stations = saved(kept_stations(trips, fences))
-    kept = saved(within_fences(counts, fences))
     return stations, travel_time_matrix(stations, pair_median_duration(kept), median_speed(kept))
 
 

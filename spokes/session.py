@@ -64,6 +64,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table to a new shared folder and read back.
+
+    For tables that grow with the trips and are read several times: columns take less room than the rows
+    of ``saved`` and are read much faster.
+    """
+    path = scratch_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root for ``name``."""
     root = checkpoint_root(spark)

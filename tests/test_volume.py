@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from spokes.operators import flows, quality, stations
-from spokes.plans import upkeep
+from spokes.functions import clean_id
+from spokes.operators import flows, isochrones, quality, stations, travel_time
+from spokes.plans import batch, upkeep
 from spokes.sources.schemas import TRIPS
 
 
@@ -55,3 +56,10 @@ def test_route_periods_are_grouped_by_numbers(spark):
     counts = flows.route_period_counts(trips(spark, [("a", 0, "1", "A", 59.0), ("b", 0, "1", "A", 59.0)]))
     assert "Aggregate [slot" in plan(counts)
     assert {tuple(r) for r in counts.collect()} == {("year", "2024", "1|2", 2), ("month", "2024-01", "1|2", 2)}
+
+
+def test_kept_counts_need_no_join_with_their_fences(spark):
+    t = trips(spark, [("a", i, "1", "A", 59.0) for i in range(6)]).withColumn("duration", F.when(F.col("rec_index") == 5, 9000).otherwise(60 + F.col("rec_index")))
+    kept = travel_time.kept_counts(travel_time.duration_counts(t))
+    assert "Join" not in plan(kept)
+    assert sorted((r.origin_id, r.dest_id, r.duration, r.n, r.lower, r.upper) for r in kept.collect()) == [("1", "2", d, 1, 57.5, 67.5) for d in range(60, 65)]
