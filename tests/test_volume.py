@@ -65,5 +65,9 @@ def test_kept_counts_need_no_join_with_their_fences(spark):
     assert sorted((r.origin_id, r.dest_id, r.duration, r.n, r.lower, r.upper) for r in kept.collect()) == [("1", "2", d, 1, 57.5, 67.5) for d in range(60, 65)]
 
 
+def test_bands_do_not_draw_each_polygon_twice(spark, sf_small):
+    assert "FlatMapGroups" not in plan(batch.isochrone_bands(spark, sf_small))
+
+
 def test_the_grid_reads_a_table_of_travel_times(spark, sf_small):
     assert batch._isochrone_inputs(spark, sf_small)[1].inputFiles()
