@@ -51,6 +51,11 @@ FILL_MINUTES = 60.0
 BANDS = (5, 10, 15, 20)
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` over all cores: few bytes may mean much work, and by size they would go to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 # ---- triangulation ------------------------------------------------------
 
 def merged_points(stations: DataFrame) -> DataFrame:
@@ -243,7 +248,7 @@ def station_triangulation(stations: DataFrame, neighbours: float = 9.0) -> DataF
         centres = pending.select("cid", "cx", "cy",
                                  F.floor((F.col("cx") - ext["x0"]) / radius).cast("long").alias("gx"),
                                  F.floor((F.col("cy") - ext["y0"]) / radius).cast("long").alias("gy"))
-        stars = (centres.join(cand, ["gx", "gy"]).select("cid", "cx", "cy", "id", "x", "y")
+        stars = (_spread(centres.join(cand, ["gx", "gy"]).select("cid", "cx", "cy", "id", "x", "y"), "cid")
                  .groupBy("cid").applyInPandas(_stars(radius, final), STAR_SCHEMA)
                  .checkpoint(eager=True))
         found.append(stars.where(F.col("certain") & F.col("a_id").isNotNull()).select("a_id", "b_id", "c_id"))
@@ -486,7 +491,7 @@ def isochrones_of_matrix(matrix: DataFrame, stations: DataFrame, bands: tuple[in
         z = weights.value.minutes(pdf["dest_id"], pdf["minutes"], FILL_MINUTES)
         return _polygons(pdf["origin_id"].iloc[0], z, bands, lat, lon)
 
-    return matrix.select("origin_id", "dest_id", "minutes").groupBy("origin_id").applyInPandas(run, POLYGON_SCHEMA)
+    return _spread(matrix.select("origin_id", "dest_id", "minutes"), "origin_id").groupBy("origin_id").applyInPandas(run, POLYGON_SCHEMA)
 
 
 def isochrone_polygons(grid: DataFrame, bands: tuple[int, ...] = BANDS, n: int = GRID_N,
@@ -538,7 +543,7 @@ def isochrone_bands(polygons: DataFrame, bands: tuple[int, ...] = BANDS) -> Data
 def isochrones_by_station(polygons: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations with a map from band (minutes) to polygon GeoJSON; empty map when none."""
     nested = (polygons.groupBy(F.col("station_id").alias("id"))
-              .agg(F.map_from_entries(F.collect_list(F.struct("time_band_min", "coordinates"))).alias("isochrones")))
+              .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("time_band_min", "coordinates")))).alias("isochrones")))
     return (stations.select("id", "name", "lat", "lon").join(nested, "id", "left")
             .select("id", "name", "lat", "lon",
                     F.coalesce("isochrones", F.create_map().cast("map<int,string>")).alias("isochrones")))
