@@ -65,6 +65,12 @@ def test_kept_counts_need_no_join_with_their_fences(spark):
     assert sorted((r.origin_id, r.dest_id, r.duration, r.n, r.lower, r.upper) for r in kept.collect()) == [("1", "2", d, 1, 57.5, 67.5) for d in range(60, 65)]
 
 
+def test_ids_keep_their_inner_blanks_and_lose_outer_ones(spark):
+    ids = {"7": "7", " 7": "7", "7\u00a0": "7", "a b": "a b", "\u2003é": "é", "é7": "é7", "\x7f": "\x7f", "\x1f": None, "": None, None: None}
+    found = spark.createDataFrame([(i,) for i in ids], "id string").select("id", clean_id("id").alias("clean")).collect()
+    assert {r.id: r.clean for r in found} == ids
+
+
 def test_stations_and_contours_are_dealt_over_all_cores(spark):
     points = spark.createDataFrame([(str(i), f"{i}", 59.9 + i * i / 1000, 10.7 + i / 100) for i in range(6)], "id string, name string, lat double, lon double")
     matrix = points.select(F.col("id").alias("origin_id")).crossJoin(points.select(F.col("id").alias("dest_id"))).withColumn("minutes", F.lit(4.0))
