@@ -23,6 +23,9 @@ from spokes.sources.schemas import LANDED_TRIPS
 from spokes.sources.tables import read_route_cache, read_route_fetches, read_trip_files, read_trips
 
 
+STATION_COUNTS = "period string, station_id string, direction string, hour int, count bigint"
+
+
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_dir(spark, name)
 
@@ -129,7 +132,7 @@ def flow_counts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The trips are scanned and shuffled once into (day, hour, origin,
     destination) counts, written to the output folder; every published table
-    rolls up from that table.  Daily tables are split by start year and
+    rolls up from that table or from a finer published one.  Daily tables are split by start year and
     replaced as a whole, so years of an earlier run don't stay.  Returns one row per written table with its
     row count.
     """
@@ -138,19 +141,20 @@ def flow_counts_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     sinks.write_parquet(flows.day_hour_pair_counts(trips), f"{out}/_day_hour_pairs")
     base = spark.read.parquet(f"{out}/_day_hour_pairs")
 
-    # Each table rolls up only its own grain from the pre-aggregate.
-    sinks.write_parquet(flows.station_totals(base), f"{out}/station_totals")
+    # Station tables shrink from grain to grain, so each is summed from the one before.
+    year = F.substring("period", 1, 4)
+    sinks.write_parquet(flows.station_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", year),
+                        f"{out}/station_by_day", ["year"])
+    for finer, grain in (("day", "month"), ("month", "year")):
+        counts = spark.read.schema(STATION_COUNTS).parquet(f"{out}/station_by_{finer}")
+        sinks.write_parquet(flows.coarser_station_counts(counts, grain), f"{out}/station_by_{grain}")
+    sinks.write_parquet(flows.leg_totals(spark.read.parquet(f"{out}/station_by_year")), f"{out}/station_totals")
+
+    # Route tables hardly shrink, and a route key doesn't tell its two ids apart for sure.
     sinks.write_parquet(flows.route_pair_counts(base).select("route_key", "count"), f"{out}/route_pair_counts")
     for grain in ("year", "month"):
-        sinks.write_parquet(flows.station_hourly_counts(base, grains=(grain,)).drop("grain"),
-                            f"{out}/station_by_{grain}")
-        sinks.write_parquet(flows.route_hourly_counts(base, grains=(grain,)).drop("grain"),
-                            f"{out}/route_by_{grain}")
-    day = F.substring("period", 1, 4)
-    sinks.write_parquet(flows.station_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
-                           f"{out}/station_by_day", ["year"])
-    sinks.write_parquet(flows.route_hourly_counts(base, grains=("day",)).drop("grain").withColumn("year", day),
-                           f"{out}/route_by_day", ["year"])
+        sinks.write_parquet(flows.route_hourly_counts(base, grains=(grain,)).drop("grain"), f"{out}/route_by_{grain}")
+    sinks.write_parquet(flows.route_daily_counts(base).withColumn("year", year), f"{out}/route_by_day", ["year"])
 
     processed = base.agg(F.sum("count")).first()[0] or 0
     sinks.write_run_metadata(spark, f"{out}/_metadata", trips_processed=int(processed))

@@ -83,3 +83,10 @@ def test_bands_do_not_draw_each_polygon_twice(spark, sf_small):
 
 def test_the_grid_reads_a_table_of_travel_times(spark, sf_small):
     assert batch._isochrone_inputs(spark, sf_small)[1].inputFiles()
+
+
+def test_daily_route_counts_are_not_grouped_again(spark):
+    counts = flows.day_hour_pair_counts(trips(spark, [("a", 0, "1|2", "A", 59.0), ("b", 0, "1|2", "A", 59.0), ("b", 1, "2", "B", 59.0), ("b", 2, None, "B", 59.0)]))
+    daily = flows.route_daily_counts(counts)
+    assert plan(daily).count("Aggregate [") == plan(counts).count("Aggregate [")
+    assert sorted(daily.collect()) == sorted(flows.route_hourly_counts(counts, grains=("day",)).drop("grain").collect())
