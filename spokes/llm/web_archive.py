@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.common import held, saved, text_buffers
+from spokes.llm.common import held, saved, shuffles_cleaned, text_buffers
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 #: Shorter payloads are stored each time.
 REVISIT_BYTES = 100
+#: So many parts of the pages are written in turn where they have to be shuffled, so that few wait on disk at once.
+SHUFFLED_PARTS = 4
 
 
 def first_copies(pages: DataFrame) -> DataFrame:
@@ -32,15 +34,29 @@ def first_copies(pages: DataFrame) -> DataFrame:
     return digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """One record per row of ``pages`` (page_id, url, html), in as many files as it has partitions.
+def write_archives(pages: DataFrame, path: str, held_records: int = 1_000_000) -> None:
+    """One record per row of ``pages`` (page_id, url, html), in a file for each partition that writes some.
 
     Of equal payloads of at least ``REVISIT_BYTES``, the page with the smallest page_id is stored and
     the others are revisits of it.  A null html is an empty payload, a null url leaves its header out;
     control characters in a url are written as %XX.
+
+    Every task holds the list of revisits up to ``held_records``, so pages are written where they are read.
+    With more, pages are shuffled to their revisits, ``SHUFFLED_PARTS`` parts one after the other.
     """
-    copies = first_copies(pages).withColumnRenamed("page_id", "_page")
-    rows = pages.join(copies, F.col("page_id") == F.col("_page"), "left")
+    copies = saved(first_copies(pages).withColumnRenamed("page_id", "_page"))
+    if copies.count() <= held_records:
+        _records(pages.join(F.broadcast(copies), F.col("page_id") == F.col("_page"), "left")).write.text(path, lineSep=END)
+        return
+    for part in range(SHUFFLED_PARTS):
+        own = lambda df, page: df.where(F.pmod(F.xxhash64(page), F.lit(SHUFFLED_PARTS)) == part)
+        rows = own(pages, "page_id").join(own(copies, "_page"), F.col("page_id") == F.col("_page"), "left")
+        with shuffles_cleaned(pages.sparkSession):
+            _records(rows).write.mode("append" if part else "error").text(path, lineSep=END)
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    """The text of each page's record; those with refers_to are revisits."""
     payload = F.coalesce("html", F.lit(""))
     url = F.col("url")
     for code in (*range(32), 127):
@@ -58,7 +74,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit("WARC-Payload-Digest: sha256:"), F.sha2(payload, 256),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), size, F.lit(END),
         http, F.when(response, payload).otherwise(""))
-    rows.select(record).write.text(path, lineSep=END)
+    return rows.select(record)
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
@@ -139,14 +155,14 @@ def read_archives(spark: SparkSession, path: str, held_records: int = 1_000_000)
     starts = placed.where("offset >= 0")
     true = _follow(starts.where("length is not null").select("file", "offset", (F.col("offset") + F.col("length")).alias("next")))
     true = saved(true.select("file", "offset", "next"))
-    owner = F.last(F.when(F.col("next").isNotNull(), F.col("offset")), ignorenulls=True)
-    by_place = Window.partitionBy("file").orderBy("offset")
-    owned = (starts.join(true, ["file", "offset"], "left")
-             .withColumn("record", owner.over(by_place)))
-    several = owned.where("next is null").select("file", "record").distinct()
-    parts = saved(owned.join(several, ["file", "record"], "left_semi").select("file", "split", "at", "offset", "record"))
     whole = segments.where(F.octet_length("value") > 0).withColumn("complete", size == F.octet_length(header) + len(MAGIC) + 2 * len(END) + declared)
-    if not parts.isEmpty():
+    if starts.count() > true.count():  # some lie within a payload
+        owner = F.last(F.when(F.col("next").isNotNull(), F.col("offset")), ignorenulls=True)
+        by_place = Window.partitionBy("file").orderBy("offset")
+        owned = (starts.join(true, ["file", "offset"], "left")
+                 .withColumn("record", owner.over(by_place)))
+        several = owned.where("next is null").select("file", "record").distinct()
+        parts = saved(owned.join(several, ["file", "record"], "left_semi").select("file", "split", "at", "offset", "record"))
         near = held(parts, held_records)
         pieces = (segments.join(near, ["file", "split", "at"]).groupBy("file", "record")
                   .agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))

@@ -28,6 +28,23 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert all(hashlib.sha256(bytes(r.payload)).hexdigest() == r.payload_digest for r in found if r.record_type == "response")
 
 
+def test_pages_are_written_where_they_are_read(spark, tmp_path):
+    # made-up pages in four partitions of ten; the last ten repeat the first
+    pages = spark.range(0, 40, 1, 4).selectExpr("id AS page_id", "string(id div 10) AS url", "repeat(string(id % 30), 100) AS html")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        write_archives(pages, f"{tmp_path}/here")
+        here = read_archives(spark, f"{tmp_path}/here").collect()
+        write_archives(pages, f"{tmp_path}/moved", held_records=9)
+        moved = read_archives(spark, f"{tmp_path}/moved").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({r.file for r in here}) == len({(r.file, r.url) for r in here}) == 4
+    assert {r.record_id: r.refers_to for r in here if r.record_type == "revisit"} == {i: i - 30 for i in range(30, 40)}
+    assert sorted(tuple(r)[2:] for r in here) == sorted(tuple(r)[2:] for r in moved)
+
+
 def test_the_longest_rule_decides(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = ["http://WWW.example.com/en/1?q", "http://m.example.com/en/", "http://example.com/fr", "http://notexample.com/en/", "http://x.org/en/", None, "plain"]
