Group only later changes when reading stream results (station_hourly_counts_stream)

Symptom: Reading the current counts shuffled and sorted the whole change log, as many bytes as the counting itself.
Evidence: With 2.6 million trips, 63 of 127 MB shuffled came from looking for the latest of 3.6 million counts that were all there once.
Fix: The newest snapshot, or the first batch without one, has each key once. Its rows are passed on as they are, except those that a later batch replaces, and only the later batches are grouped. The streams of pair counts and monthly durations read their results the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 1053 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7216 -> 5781 s, shuffle 8.09 -> 4.12 GB, spill 2.03 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 1980 -> 805 MB; with hot keys, at 1 GB of input CPU 1241 -> 1110 s, shuffle 1.30 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -22,6 +22,8 @@ running on a processing-time trigger instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,18 +71,23 @@ def current_result(spark: SparkSession, path: str, keys: list[str], values: list
                    schema: StructType | None = None) -> DataFrame:
     """The latest value per key: the newest snapshot plus the change-log batches after it.
 
-    Before any input has arrived there is no log; the result is then an empty table of ``schema``.
+    A snapshot, or a first batch, has each key once.  Its rows are passed on unless a later batch replaces them,
+    so only the later changes are grouped.  Before any input has arrived there is no log; the result is then an
+    empty table of ``schema``.
     """
-    if schema is not None and not file_names(spark, f"{path}/log"):
+    batches = [int(name.split("=", 1)[1]) for name in file_names(spark, f"{path}/log") or [] if name.startswith("batch_id=")]
+    if schema is not None and not batches:
         return spark.createDataFrame([], schema).select(*keys, *values)
     upto = latest_version(spark, f"{path}/snapshot", "upto")
-    log = spark.read.parquet(f"{path}/log")
-    if upto is not None:
-        snap = (spark.read.parquet(f"{path}/snapshot/upto={upto}")
-                .withColumn("batch_id", F.lit(upto).cast("bigint")))
-        log = snap.unionByName(log.where(F.col("batch_id") > upto))
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    first = min(batches) if upto is None else upto
+    base = spark.read.parquet(f"{path}/log/batch_id={first}" if upto is None else f"{path}/snapshot/upto={upto}").select(*keys, *values)
+    if max(batches) <= first:
+        return base
+    later = spark.read.parquet(f"{path}/log").where(F.col("batch_id") > first)
+    later = (later.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    replaced = reduce(lambda a, b: a & b, [base[k].eqNullSafe(later[k]) for k in keys])
+    return base.join(later, replaced, "left_anti").unionByName(later)
 
 
 def _change_log_writer(path: str, keys: list[str], values: list[str], snapshot_every: int):

@@ -158,6 +158,24 @@ def test_change_log_snapshots_keep_the_current_result(spark, sf_small, tmp_path)
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_only_later_changes_are_grouped(spark, out_dir):
+    def log(batch, *rows):
+        spark.createDataFrame(rows, "year int, month int, trips long").write.parquet(f"{out_dir}/log/batch_id={batch}")
+
+    current = lambda: streams.current_result(spark, out_dir, ["year", "month"], ["trips"])
+    log(0, (2024, 1, 5), (2024, None, 2), (None, None, 1))
+    assert "Exchange" not in current()._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, current().collect())) == {(2024, 1, 5), (2024, None, 2), (None, None, 1)}
+    log(1, (2024, None, 3), (2024, 2, 1))
+    log(2, (2024, 2, 4))
+    expected = [(2024, 1, 5), (2024, 2, 4), (2024, None, 3), (None, None, 1)]
+    assert sorted(map(tuple, current().collect()), key=str) == expected
+    current().write.parquet(f"{out_dir}/snapshot/upto=2")
+    assert sorted(map(tuple, current().collect()), key=str) == expected
+    log(3, (None, None, 6))
+    assert sorted(map(tuple, current().collect()), key=str) == [*expected[:3], (None, None, 6)]
+
+
 def test_streams_read_a_table_that_is_a_folder(spark, sf_small, tmp_path):
     src = str(tmp_path / "src")
     spark.read.parquet(f"{sf_small}/trips.parquet").repartition(3).write.parquet(f"{src}/trips.parquet")
