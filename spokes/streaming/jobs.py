Read arrived trips once to land them (trips_ingest_incremental)

Symptom: Landing new trips read and shuffled all arrived records three times: to find their months, to write them, and to see whether any had to wait.
Evidence: With 2.6 million trips, 10.4 million rows were read and 520 MB shuffled; each pass first compared all records in a window, in case one had been delivered twice.
Fix: One pass over file names and positions tells for each file whether it is listed, which month it belongs to, and whether its deliveries overlap. Records are then read only to write them, and only those of files with overlapping deliveries are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 661 s, shuffle 5.94 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.48 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 370 -> 268 MB; at 6 GB of input CPU 4821 -> 2741 s, shuffle 34.75 -> 14.85 GB, spill 1.33 -> 0.00 GB, read 20.72 -> 14.91 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1311 -> 302 MB; with hot keys, at 1 GB of input CPU 916 -> 629 s, shuffle 5.91 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.47 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 370 -> 268 MB.

@@ -32,7 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spokes.operators import flows
 from spokes.operators.profile import with_file_month
 from spokes.plans.publish import landed_columns, read_landed
-from spokes.session import scratch_dir
+from spokes.session import scratch_dir, stored
 from spokes.sources.prepared import file_names, latest_version
 from spokes.sources.schemas import LANDED_TRIPS, TRIPS
 from spokes.sources.tables import read_trip_files
@@ -198,6 +198,31 @@ def ingest_incremental(spark: SparkSession, source_dir: str, trip_files_dir: str
     return read_landed(spark, f"{base}/trips")
 
 
+def _arrived_files(arrived: DataFrame) -> DataFrame:
+    """The files of the records, and whether a record of each may have come in ``several`` deliveries.
+
+    It can't have if the positions in one delivery end before those in the next begin, as in a file that was cut in parts.
+    """
+    start = F.min(F.coalesce("rec_index", F.lit(-2**63)))
+    parts = arrived.groupBy("file_path", "delivery").agg(start.alias("start"), F.max("rec_index").alias("end"))
+    earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.greatest("start", "end")).over(earlier)
+    return (parts.withColumn("again", F.coalesce(F.col("start") <= reached, F.lit(False)))
+            .groupBy("file_path").agg(F.bool_or("again").alias("several")))
+
+
+def _first_deliveries(arrived: DataFrame, files: DataFrame) -> DataFrame:
+    """The records without those that an earlier delivery has too; repeated rows within one delivery stay.
+
+    Only the records of ``files`` marked ``several`` are compared.
+    """
+    key = ["file_path", "rec_index"]
+    several = files.where("several").select(F.col("file_path").alias("path"))
+    compared = arrived.join(several, F.col("file_path").eqNullSafe(F.col("path")), "left_semi")
+    compared = compared.withColumn("first", F.min("delivery").over(Window.partitionBy(*key))).where("delivery = first").drop("first")
+    return arrived.join(several, F.col("file_path").eqNullSafe(F.col("path")), "left_anti").unionByName(compared)
+
+
 def _land_arrived(arrived: DataFrame, trip_files: DataFrame, base: str) -> None:
     """Land what is listed ``ok`` of the arrived and waiting records; unlisted ones wait on.
 
@@ -209,22 +234,26 @@ def _land_arrived(arrived: DataFrame, trip_files: DataFrame, base: str) -> None:
     if version is not None:
         waiting = spark.read.schema(DELIVERED).parquet(f"{base}/waiting/version={version}")
         arrived = waiting.unionByName(arrived.join(waiting, key, "left_anti"))
-    # repeated rows within one delivery stay, those of a second delivery go
-    first = F.min("delivery").over(Window.partitionBy(*key))
-    arrived = arrived.withColumn("first", first).where("delivery = first").drop("first")
 
-    listed = trip_files.groupBy("file_path").agg(F.max(F.col("status") == "ok").alias("ok"))
-    ready = landed_columns(arrived.join(listed.where("ok"), "file_path", "left_semi"))
-    months = [f"{r.year}-{r.month}" for r in ready.select("year", "month").distinct().collect()]
+    # a row per file tells what there is to do, so that the records themselves are read only to write them
+    listed = trip_files.groupBy("file_path").agg(F.coalesce(F.max(F.col("status") == "ok"), F.lit(False)).alias("ok"))
+    files = stored(with_file_month(_arrived_files(arrived)).join(listed, "file_path", "left"))
+    found = files.groupBy("year", "month").agg(
+        F.bool_or("ok").alias("ready"), F.bool_or(F.col("ok").isNull()).alias("unlisted"), F.bool_or("several").alias("several")).collect()
+    if any(r.several for r in found):
+        arrived = _first_deliveries(arrived, files)
+
+    months = [f"{r.year}-{r.month}" for r in found if r.ready]
     if months:
+        ready = landed_columns(arrived.join(files.where("ok"), "file_path", "left_semi"))
         if file_names(spark, f"{base}/trips") is not None:
             landed = read_landed(spark, f"{base}/trips").where(F.concat_ws("-", "year", "month").isin(months))
             ready = ready.join(landed.select("file_path", "src_pos"), ["file_path", "src_pos"], "left_anti")
         (ready.select(*LANDED_TRIPS.names).hint("rebalance", "year", "month")
          .write.mode("append").partitionBy("year", "month").parquet(f"{base}/trips"))
 
-    unlisted = arrived.join(listed, "file_path", "left_anti")
-    if version is not None or not unlisted.isEmpty():
+    if version is not None or any(r.unlisted for r in found):
+        unlisted = arrived.join(listed, "file_path", "left_anti")
         unlisted.write.mode("overwrite").parquet(f"{base}/waiting/version={(version or 0) + 1}")
 
 

@@ -122,3 +122,29 @@ def test_late_manifests_and_second_deliveries_end_like_a_full_landing(spark, tmp
     for _ in range(2):
         assert durations(streams.trips_ingest_incremental(spark, data, out)) == expected
     assert durations(streams.trips_ingest_incremental(spark, data, str(tmp_path / "anew"))) == expected
+
+
+def test_records_are_read_once_to_list_their_files_and_once_to_land_them(spark, tmp_path):
+    a, b, cut = "2024/01/a.json", "2024/02/b.json", "2024/02/cut.json"
+    recorded(spark, str(tmp_path), [], {a: "ok", b: "ok", cut: "truncated"})
+    listed = spark.read.schema(TRIP_FILES).parquet(f"{tmp_path}/trip_files.parquet")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    def land(name, *rows):
+        records = [(path, i, None, None, duration, *[None] * 8, delivery) for path, i, duration, delivery in rows]
+        arrived = spark.createDataFrame(spark.sparkContext.parallelize(records, 2).map(counted), streams.DELIVERED)
+        streams._land_arrived(arrived, listed, f"{tmp_path}/{name}")
+        landed = publish.read_landed(spark, f"{tmp_path}/{name}/trips").collect()
+        return sorted(((r.file_path, r.src_pos, r.duration) for r in landed), key=str)
+
+    # a file in two parts, and rows repeated within one delivery
+    assert land("parts", (a, 0, 1, "x"), (a, 1, 2, "x"), (a, 1, 2, "x"), (a, 2, 3, "y"), (b, 0, 4, "y"), (cut, 0, 5, "y")) == [
+        (a, 0, 1), (a, 1, 2), (a, 1, 2), (a, 2, 3), (b, 0, 4)]
+    assert reads.value == 2 * 6
+    # deliveries that overlap: of a record in both, the first delivery counts, also without a position
+    assert land("twice", (a, 0, 1, "x"), (a, 2, 3, "x"), (a, 1, 2, "y"), (a, 2, 9, "y"), (b, None, 4, "x"), (b, None, 5, "y")) == [
+        (a, 0, 1), (a, 1, 2), (a, 2, 3), (b, None, 4)]
